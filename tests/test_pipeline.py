@@ -1,0 +1,68 @@
+"""Staged loads, change streams and the daily cycle."""
+
+import pytest
+
+from tests.helpers import assert_same_bag, bag, duck
+from warestar.plans import pipeline
+from warestar.plans import reference_sql as R
+from warestar.sources.tables import Warehouse, new_run_root
+from warestar.specs import ENTITIES
+from warestar.streaming.change_stream import read_core, read_quarantine
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def raw_dir(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
+@pytest.mark.parametrize("job,sql", [
+    (pipeline.validate_staged_files, R.VALIDATE_STAGED_FILES_SQL),
+    (pipeline.load_staged_files, R.LOAD_STAGED_FILES_SQL),
+    (pipeline.cleanse_lineitem, R.CORE_LINEITEM_SQL),
+    (pipeline.cleanse_customer, R.CORE_CUSTOMER_SQL),
+    (pipeline.ingest_orders, R.INGEST_ORDERS_SQL),
+    (pipeline.ingest_nation, R.INGEST_NATION_SQL),
+    (pipeline.run_daily_cycle, R.RUN_DAILY_CYCLE_SQL),
+])
+def test_pipeline_jobs_match_reference(spark, raw_dir, job, sql):
+    assert_same_bag(job(spark, raw_dir), duck(raw_dir), sql)
+
+
+def test_streams_account_for_every_insert(spark, raw_dir):
+    report = {r.entity: r for r in pipeline.cleanse_all_streams(spark, raw_dir).collect()}
+    assert set(report) == set(ENTITIES)
+    for r in report.values():
+        assert r.raw_rows == r.core_rows + r.quarantined
+
+
+def test_rerun_adds_nothing_twice(spark, raw_dir):
+    """A second run of the same daily job loads and cleans nothing again."""
+    warehouse = Warehouse(new_run_root(spark, "test_rerun"))
+    first = pipeline.daily_entity_job(spark, raw_dir, warehouse, "lineitem")
+    core_first = bag(read_core(spark, warehouse, ENTITIES["lineitem"]).collect())
+    second = pipeline.daily_entity_job(spark, raw_dir, warehouse, "lineitem")
+    core_second = bag(read_core(spark, warehouse, ENTITIES["lineitem"]).collect())
+    assert core_first == core_second
+    assert {r.status for r in second.collect()} <= {"skipped", "rejected"}
+    loaded = [r for r in first.collect() if r.status == "loaded"]
+    assert all(r.rows_loaded > 0 for r in loaded)
+
+
+def test_quarantine_rows_have_first_reason(spark, raw_dir):
+    rows = pipeline.quarantined_lineitem_rows(spark, raw_dir).collect()
+    con = duck(raw_dir)
+    inserts = con.execute(
+        "SELECT count(*) FROM raw_lineitem WHERE change_action = 'INSERT'").fetchall()[0][0]
+    core = con.execute(f"SELECT count(*) FROM ({R.CORE_LINEITEM_SQL})").fetchall()[0][0]
+    assert len(rows) == inserts - core
+    reasons = {"invalid_number", "invalid_date", "too_long", "missing_required"}
+    assert all(r.reason in reasons for r in rows)
+    assert all(r.change_action == "INSERT" for r in rows)
+
+
+def test_quarantine_keeps_raw_text(spark, raw_dir):
+    warehouse = Warehouse(new_run_root(spark, "test_quarantine"))
+    pipeline.cleanse_streams(spark, raw_dir, warehouse, ["supplier"])
+    for r in read_quarantine(spark, warehouse, ENTITIES["supplier"]).collect():
+        value = getattr(r, r.column_name)
+        assert value is None or isinstance(value, str)

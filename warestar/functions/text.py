@@ -55,19 +55,15 @@ def short_date(c: Column) -> tuple[Column, Column]:
     """A ``d.M.yy`` date; years 70-99 are 19yy and 00-69 are 20yy.
 
     Returns ``(value, valid)``.  Impossible calendar dates (``31.02.96``) and
-    four-digit years are invalid and give a NULL value.
+    four-digit years are invalid and give a NULL value.  The strict parser
+    reads ``yy`` as 20yy; dates from 2070 on move back a century, which keeps
+    29 February because 2072-2096 and 1972-1996 share their leap years.
     """
-    shaped = c.rlike(SHORT_DATE_PATTERN)
-    day = F.regexp_extract(c, SHORT_DATE_PATTERN, 1).try_cast("int")
-    month = F.regexp_extract(c, SHORT_DATE_PATTERN, 2).try_cast("int")
-    yy = F.regexp_extract(c, SHORT_DATE_PATTERN, 3).try_cast("int")
-    year = F.when(yy >= CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000)
-    month_ok = shaped & month.between(1, 12)
-    first_of_month = F.when(month_ok, F.make_date(year, month, F.lit(1)))
-    days_in_month = F.dayofmonth(F.last_day(first_of_month))
-    valid_value = month_ok & (day >= 1) & (day <= days_in_month)
-    value = F.when(valid_value, F.make_date(year, month, day))
-    return value, c.isNull() | F.coalesce(valid_value, F.lit(False))
+    parsed = F.to_date(F.try_to_timestamp(c, F.lit("d.M.yy")))
+    parsed = F.when(c.rlike(SHORT_DATE_PATTERN), parsed)
+    value = (F.when(F.year(parsed) >= 2000 + CENTURY_PIVOT, F.add_months(parsed, -1200))
+             .otherwise(parsed))
+    return value, c.isNull() | value.isNotNull()
 
 
 def integer_text(c: Column) -> tuple[Column, Column]:

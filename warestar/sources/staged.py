@@ -52,33 +52,44 @@ def _fields(line: Column, entity: Column) -> Column:
             .otherwise(F.split(line, r"\|", -1)))
 
 
-def _entity_reason(fields: Column, e: Entity) -> Column:
-    n = len(e.columns)
-    bad_int = [
-        ~integer_text(nullif_empty(fields.getItem(i)))[1]
-        for i, c in enumerate(e.columns) if c.raw_type == "long"
-    ]
-    missing = [
-        nullif_empty(fields.getItem(i)).isNull()
-        for i, c in enumerate(e.columns) if c.required
-    ]
-    any_of = (lambda cs: reduce(lambda a, b: a | b, cs) if cs else F.lit(False))
-    return (F.when(F.size(fields) != F.lit(n), F.lit(FIELD_COUNT))
-            .when(any_of(bad_int), F.lit(BAD_INTEGER))
-            .when(any_of(missing), F.lit(MISSING_REQUIRED)))
+def _per_entity(values: dict[str, Column]) -> Column:
+    """A literal map from entity name to a value, looked up by ``entity``."""
+    pairs = []
+    for name, v in values.items():
+        pairs += [F.lit(name), v]
+    return F.element_at(F.create_map(*pairs), F.col("entity"))
+
+
+def _positions(pred) -> Column:
+    """Per entity, the field positions of the columns satisfying ``pred``."""
+    return _per_entity({
+        e.name: F.array(*[F.lit(i) for i, c in enumerate(e.columns) if pred(c)])
+        .cast("array<int>")
+        for e in ENTITIES.values()
+    })
 
 
 def parse_lines(staged: DataFrame) -> DataFrame:
     """Staged data lines with ``entity``, split ``fields`` and the ``reason``
-    a line is malformed (NULL when it is fine).  Header lines are dropped."""
-    entity = entity_of_path(F.col("file_path"))
+    a line is malformed (NULL when it is fine).  Header lines are dropped.
+
+    A line is malformed when its field count differs from the entity's RAW
+    column count (``field_count``), else when an integer field is not a
+    number (``bad_integer``), else when a required field is empty
+    (``missing_required``).  A file of unknown name has no column count.
+    """
     with_entity = (staged.filter(F.col("line_no") > F.lit(1))
-                   .withColumn("entity", entity)
+                   .withColumn("entity", entity_of_path(F.col("file_path")))
                    .withColumn("fields", _fields(F.col("line"), F.col("entity"))))
-    reason = F.lit(FIELD_COUNT)  # an unknown file name has no column count
-    for e in ENTITIES.values():
-        reason = F.when(F.col("entity") == F.lit(e.name),
-                        _entity_reason(F.col("fields"), e)).otherwise(reason)
+    expected = _per_entity({e.name: F.lit(len(e.columns)) for e in ENTITIES.values()})
+    fields = F.col("fields")
+    bad_int = F.exists(_positions(lambda c: c.raw_type == "long"),
+                       lambda i: ~integer_text(nullif_empty(F.get(fields, i)))[1])
+    missing = F.exists(_positions(lambda c: c.required),
+                       lambda i: nullif_empty(F.get(fields, i)).isNull())
+    reason = (F.when(expected.isNull() | (F.size(fields) != expected), F.lit(FIELD_COUNT))
+              .when(bad_int, F.lit(BAD_INTEGER))
+              .when(missing, F.lit(MISSING_REQUIRED)))
     return with_entity.withColumn("reason", reason)
 
 

@@ -282,3 +282,19 @@ def rerun_daily_cycle_empty(spark: SparkSession, raw_dir: str) -> DataFrame:
     ])
     return spark.createDataFrame(
         [(t, int(first[t]), int(second[t])) for t in MART_TABLES], schema)
+
+
+def watch_stage_and_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Watch the stage as a stream and load each new file version into RAW;
+    one row per version seen with its status and rows loaded."""
+    from warestar.streaming.stage_watch import read_status, start_stage_watch
+    from warestar.sources.tables import stream_glob
+
+    warehouse = Warehouse(new_run_root(spark, "watch_stage_and_load"))
+    landed = {n: read_raw(spark, raw_table_path(raw_dir, n), e) for n, e in ENTITIES.items()}
+    status_path = warehouse.path("stage_watch_status")
+    query = start_stage_watch(spark, stream_glob(staged_lines_path(raw_dir)), landed,
+                              {n: warehouse.raw(n) for n in ENTITIES}, status_path,
+                              warehouse.checkpoint("stage_watch"))
+    query.awaitTermination()
+    return read_status(spark, status_path)

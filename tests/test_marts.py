@@ -58,3 +58,8 @@ def test_approx_dashboard_within_bound(spark, raw_dir):
     for (n1, c1), (n2, c2) in zip(by_name_exact, by_name_approx):
         assert n1 == n2
         assert abs(c1 - c2) <= -(-c1 * 5 // 100)
+
+
+def test_order_line_fanout_matches_reference(spark, raw_dir):
+    assert_same_bag(marts.order_line_fanout(spark, raw_dir), duck(raw_dir),
+                    R.ORDER_LINE_FANOUT_SQL)

@@ -51,3 +51,8 @@ def test_dashboard_during_refresh_counts_new_fact_rows(spark, raw_dir):
     rows = reports.dashboard_during_refresh(spark, raw_dir).collect()
     counts = [r.customer_number for r in rows]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_file_load_outcome_matches_reference(spark, raw_dir):
+    assert_same_bag(reports.file_load_outcome(spark, raw_dir), duck(raw_dir),
+                    R.FILE_LOAD_OUTCOME_SQL)

@@ -59,10 +59,10 @@ def short_date(c: Column) -> tuple[Column, Column]:
     reads ``yy`` as 20yy; dates from 2070 on move back a century, which keeps
     29 February because 2072-2096 and 1972-1996 share their leap years.
     """
-    parsed = F.to_date(F.try_to_timestamp(c, F.lit("d.M.yy")))
-    parsed = F.when(c.rlike(SHORT_DATE_PATTERN), parsed)
-    value = (F.when(F.year(parsed) >= 2000 + CENTURY_PIVOT, F.add_months(parsed, -1200))
-             .otherwise(parsed))
+    parsed = F.when(c.rlike(SHORT_DATE_PATTERN),
+                    F.to_date(F.try_to_timestamp(c, F.lit("d.M.yy"))))
+    shift = F.when(F.year(parsed) >= 2000 + CENTURY_PIVOT, F.lit(-1200)).otherwise(F.lit(0))
+    value = F.add_months(parsed, shift)
     return value, c.isNull() | value.isNotNull()
 
 

@@ -1,7 +1,6 @@
 """RAW to CORE cleansing with quarantine.
 
-One projection computes every cleansed value and, next to it, the faults of the
-row: a required field that is NULL, money or date text that does not parse, or
+One projection computes every cleansed value and, next to each, its fault: a required field that is NULL, money or date text that does not parse, or
 a cleansed text longer than its CORE width.  Valid rows go to CORE; failing
 rows go to quarantine with the first fault in RAW column order.  The functions
 accept batch and streaming DataFrames alike.
@@ -9,14 +8,14 @@ accept batch and streaming DataFrames alike.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warestar.functions.text import decimal_comma_number, rule_value, short_date
 from warestar.specs import Entity
 
-FAULTS = "_faults"
-
 INVALID_NUMBER = "invalid_number"
 INVALID_DATE = "invalid_date"
 TOO_LONG = "too_long"
@@ -29,17 +28,22 @@ def inserts(raw: DataFrame) -> DataFrame:
 
 
 def _value_and_fault(entity: Entity, name: str) -> tuple[Column, Column]:
+    """The cleansed value of one column and its fault (a reason, or NULL).
+
+    Parsing faults are read off the value itself (text that arrived but gave
+    no value), so each value is parsed once per row.
+    """
     col = entity.column(name)
     raw = F.col(name)
     missing = raw.isNull() if col.required else F.lit(False)
     if col.rule == "M":
-        value, valid = decimal_comma_number(raw)
+        value, _ = decimal_comma_number(raw)
         fault = (F.when(missing, F.lit(MISSING_REQUIRED))
-                 .when(~valid, F.lit(INVALID_NUMBER)))
+                 .when(raw.isNotNull() & value.isNull(), F.lit(INVALID_NUMBER)))
     elif col.rule == "D":
-        value, valid = short_date(raw)
+        value, _ = short_date(raw)
         fault = (F.when(missing, F.lit(MISSING_REQUIRED))
-                 .when(~valid, F.lit(INVALID_DATE)))
+                 .when(raw.isNotNull() & value.isNull(), F.lit(INVALID_DATE)))
     elif col.rule in ("Q", "QB", "QBD"):
         value = rule_value(raw, col.rule)
         fault = F.when(missing, F.lit(MISSING_REQUIRED))
@@ -51,33 +55,66 @@ def _value_and_fault(entity: Entity, name: str) -> tuple[Column, Column]:
     return value, fault
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's task slots when the input arrives in
+    fewer partitions than that, as a single large file does.
+
+    Cleansing costs CPU per row; a RAW table of many files already has at
+    least as many splits as slots and is left as it is.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def _fault_col(name: str) -> str:
+    return f"_fault_{name}"
+
+
 def with_faults(raw: DataFrame, entity: Entity, keep: list[str] | None = None,
                 keep_raw: bool = False) -> DataFrame:
-    """Cleansed CORE columns plus ``_faults``, an array of
-    ``struct(column_name, reason)`` in RAW column order (empty when valid).
+    """Cleansed CORE columns plus one ``_fault_<column>`` per column: the
+    reason the value fails (``missing_required``, ``invalid_number``,
+    ``invalid_date`` or ``too_long``) or NULL.
 
     ``keep`` names extra input columns carried through unchanged, such as the
     load lineage.  With ``keep_raw`` the RAW values are kept as ``_raw_<name>``
-    so a quarantine row can show what arrived.
+    so a quarantine row can show what arrived.  Everything is one projection
+    of built-in expressions, so it compiles into the scan's code-generated
+    stage.
     """
     values, faults = [], []
     for name in entity.column_names:
         value, fault = _value_and_fault(entity, name)
         values.append(value.cast(entity.column(name).core_type).alias(name))
-        faults.append(F.struct(F.lit(name).alias("column_name"),
-                               fault.alias("reason")))
-    fault_list = F.filter(F.array(*faults), lambda f: f["reason"].isNotNull())
+        faults.append(fault.alias(_fault_col(name)))
     extra = [F.col(c) for c in (keep or [])]
     if keep_raw:
         extra += [F.col(c).alias(f"_raw_{c}") for c in entity.column_names]
-    return raw.select(*values, *extra, fault_list.alias(FAULTS))
+    return spread(raw).select(*values, *extra, *faults)
+
+
+def is_valid(entity: Entity) -> Column:
+    return reduce(lambda a, b: a & b,
+                  [F.col(_fault_col(n)).isNull() for n in entity.column_names])
+
+
+def first_fault(entity: Entity) -> Column:
+    """``struct(column_name, reason)`` of the first failing column in RAW
+    column order, or NULL for a valid row."""
+    return F.coalesce(*[
+        F.when(F.col(_fault_col(n)).isNotNull(),
+               F.struct(F.lit(n).alias("column_name"),
+                        F.col(_fault_col(n)).alias("reason")))
+        for n in entity.column_names
+    ])
 
 
 def valid_rows(faulted: DataFrame, entity: Entity,
                keep: list[str] | None = None) -> DataFrame:
     """Rows without faults, as CORE columns (plus ``keep``)."""
-    return (faulted.filter(F.size(F.col(FAULTS)) == 0)
-            .select(*entity.column_names, *(keep or [])))
+    return faulted.filter(is_valid(entity)).select(*entity.column_names, *(keep or []))
 
 
 def quarantine_rows(faulted: DataFrame, entity: Entity) -> DataFrame:
@@ -85,9 +122,9 @@ def quarantine_rows(faulted: DataFrame, entity: Entity) -> DataFrame:
 
     Needs ``with_faults(..., keep=lineage, keep_raw=True)``.
     """
-    first = F.col(FAULTS).getItem(0)
+    first = first_fault(entity)
     raw_cols = [F.col(f"_raw_{c}").alias(c) for c in entity.column_names]
-    return (faulted.filter(F.size(F.col(FAULTS)) > 0)
+    return (faulted.filter(~is_valid(entity))
             .select(*raw_cols, *[F.col(c) for c in entity.lineage],
                     first["column_name"].alias("column_name"),
                     first["reason"].alias("reason")))
@@ -113,7 +150,13 @@ def fault_counts(raw: DataFrame, entity: Entity) -> DataFrame:
     A row with faults in two columns counts once under each.
     """
     faulted = with_faults(inserts(raw), entity)
-    return (faulted.select(F.explode(F.col(FAULTS)).alias("f"))
+    per_column = F.array(*[
+        F.struct(F.lit(n).alias("column_name"), F.col(_fault_col(n)).alias("reason"))
+        for n in entity.column_names
+    ])
+    return (faulted.filter(~is_valid(entity))
+            .select(F.explode(per_column).alias("f"))
+            .filter(F.col("f.reason").isNotNull())
             .groupBy(F.lit(entity.name).alias("entity"),
                      F.col("f.column_name").alias("column_name"),
                      F.col("f.reason").alias("reason"))

@@ -39,25 +39,29 @@ def build_mart(spark: SparkSession, core: dict[str, DataFrame], warehouse: Wareh
                tables: tuple[str, ...] = MART_TABLES) -> dict[str, int]:
     """First build of the mart tables; returns the rows written to each.
 
-    Every table is replaced except ``dim_nation``, which must not exist yet.
-    The other tables are still built when it does, and the error is raised
-    afterwards.
+    The tables are independent, so their jobs run concurrently.  Every table
+    is replaced except ``dim_nation``, which must not exist yet; the other
+    tables are still built when it does, and the error is raised afterwards.
     """
-    counts: dict[str, int] = {}
-    failure: Exception | None = None
-    for name in tables:
-        path = warehouse.mart(name)
-        try:
-            write_table(build_table(name, core), path, replace=(name != "dim_nation"))
-        except Exception as exc:
-            if name != "dim_nation":
-                raise
-            failure = exc
-            continue
-        counts[name] = row_count(spark, path)
+    from warestar.plans.core import run_concurrently
+
+    def build(name: str):
+        def run() -> Exception | None:
+            try:
+                write_table(build_table(name, core), warehouse.mart(name),
+                            replace=(name != "dim_nation"))
+            except Exception as exc:
+                if name != "dim_nation":
+                    raise
+                return exc
+            return None
+        return run
+
+    outcome = run_concurrently({name: build(name) for name in tables})
+    failure = outcome.get("dim_nation")
     if failure is not None:
         raise failure
-    return counts
+    return mart_row_counts(spark, warehouse, tables)
 
 
 def refresh_table(spark: SparkSession, name: str, core: dict[str, DataFrame],
@@ -91,4 +95,8 @@ def refresh_mart(spark: SparkSession, core: dict[str, DataFrame], warehouse: War
 
 def mart_row_counts(spark: SparkSession, warehouse: Warehouse,
                     tables: tuple[str, ...] = MART_TABLES) -> dict[str, int]:
-    return {name: row_count(spark, warehouse.mart(name)) for name in tables}
+    """Rows of each mart table, counted concurrently from Parquet footers."""
+    from warestar.plans.core import run_concurrently
+
+    return run_concurrently({name: (lambda n=name: row_count(spark, warehouse.mart(n)))
+                             for name in tables})

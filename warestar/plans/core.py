@@ -1,20 +1,37 @@
-"""CORE as a batch view of RAW.
+"""CORE as cleansed RAW.
 
-CORE X is the cleansing of every INSERT row of RAW X.  These helpers derive it
-lazily, so a job that only reads some CORE columns prunes the RAW scan to
-them.  A ``cutoff`` replays history: RAW as it stood before that load time.
+CORE X is the cleansing of every INSERT row of RAW X.  ``core_tables`` derives
+it lazily, so a job that reads CORE once prunes the RAW scan to the columns it
+needs.  ``materialize_core`` writes it once as tables (with each row's RAW load
+time) for jobs that read CORE many times or replay history: replaying RAW as
+it stood before a load time is then a filter on ``loaded_at`` over written
+CORE, not a second cleansing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from warestar.operators.cleanse import cleanse
-from warestar.sources.raw import loaded_before, read_all_raw
+from warestar.sources.raw import loaded_before, read_all_raw, utc_instant
+from warestar.sources.tables import Warehouse, read_table, write_table
 from warestar.specs import ENTITIES
 
+# Concurrent Spark jobs submitted for independent table writes.
+PARALLEL_WRITES = 8
+
+
+def run_concurrently(tasks: dict[str, callable]) -> dict[str, object]:
+    """Run independent Spark actions from several driver threads, so small
+    tables do not wait for each other; raises the first failure."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
 
 def raw_tables(spark: SparkSession, raw_dir: str,
                cutoff: str | dt.datetime | None = None) -> dict[str, DataFrame]:
@@ -31,5 +48,23 @@ def core_from_raw(raws: dict[str, DataFrame], keep: list[str] | None = None) ->
 
 def core_tables(spark: SparkSession, raw_dir: str, cutoff: str | dt.datetime | None = None,
                 keep: list[str] | None = None) -> dict[str, DataFrame]:
-    """CORE of every entity from the RAW tables in ``raw_dir``."""
+    """CORE of every entity from the RAW tables in ``raw_dir``, lazily."""
     return core_from_raw(raw_tables(spark, raw_dir, cutoff), keep=keep)
+
+
+def materialize_core(spark: SparkSession, raws: dict[str, DataFrame],
+                     warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Write CORE of every entity under ``warehouse`` with each row's RAW
+    ``loaded_at``, sorted by it within files so load-time filters skip row
+    groups, and return reads of the written tables."""
+    def write(name: str, raw: DataFrame):
+        rows = cleanse(raw, ENTITIES[name], keep=["loaded_at"]).sortWithinPartitions("loaded_at")
+        return lambda: write_table(rows, warehouse.core(name))
+
+    run_concurrently({name: write(name, raw) for name, raw in raws.items()})
+    return {name: read_table(spark, warehouse.core(name)) for name in raws}
+
+
+def as_of(core: dict[str, DataFrame], cutoff: str | dt.datetime) -> dict[str, DataFrame]:
+    """CORE rows whose RAW row was loaded before ``cutoff``."""
+    return {k: v.filter(F.col("loaded_at") < utc_instant(cutoff)) for k, v in core.items()}

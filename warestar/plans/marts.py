@@ -8,12 +8,13 @@ in the cluster's shared folder, and returns a DataFrame read back from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from warestar.operators import dashboard
 from warestar.operators.mart import build_table, flatten_star
 from warestar.operators.merge import build_mart
-from warestar.plans.core import core_tables
+from warestar.plans.core import core_tables, materialize_core, raw_tables
 from warestar.sources.tables import Warehouse, new_run_root, read_table, write_table
 
 
@@ -70,7 +71,8 @@ def first_build_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build all seven mart tables from CORE; one row per table with the rows
     written to it."""
     warehouse = Warehouse(new_run_root(spark, "build_mart"))
-    counts = build_mart(spark, core_tables(spark, raw_dir), warehouse)
+    core = materialize_core(spark, raw_tables(spark, raw_dir), warehouse)
+    counts = build_mart(spark, core, warehouse)
     return counts_frame(spark, counts)
 
 
@@ -119,3 +121,19 @@ def wide_fact_export(spark: SparkSession, raw_dir: str) -> DataFrame:
     _, star = _star(spark, raw_dir, tables, "wide_fact_export")
     return flatten_star(star["fact"], star["dim_orders"], star["dim_customer"],
                         star["dim_nation"])
+
+
+def order_line_fanout(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per order, the rows a report joining fact and dim_lineitem on the
+    order key would produce: fact rows times line rows.
+
+    Both tables are first reduced to one count per order, so the fan-out is
+    measured without producing it; an order of n lines in both shows n * n.
+    """
+    _, star = _star(spark, raw_dir, ("fact", "dim_lineitem"), "order_line_fanout")
+    fact = star["fact"].groupBy("l_orderkey").agg(F.count(F.lit(1)).alias("fact_rows"))
+    lines = (star["dim_lineitem"].groupBy(F.col("l_orderkey").alias("_k"))
+             .agg(F.count(F.lit(1)).alias("line_rows")))
+    return (fact.join(lines, F.col("l_orderkey") == F.col("_k"), "inner")
+            .select("l_orderkey", "fact_rows", "line_rows",
+                    (F.col("fact_rows") * F.col("line_rows")).alias("joined_rows")))

@@ -29,7 +29,6 @@ from warestar.sources.tables import (
 from warestar.specs import ENTITIES, MART_TABLES
 from warestar.streaming.change_stream import (
     drain,
-    ensure_table,
     read_core,
     read_quarantine,
     start_cleanse,
@@ -51,10 +50,11 @@ def raw_locations(raw_dir: str, warehouse: Warehouse, entity: str) -> list[str]:
 
 def read_raw_tables(spark: SparkSession, raw_dir: str, warehouse: Warehouse,
                     entities: list[str] | None = None) -> dict[str, DataFrame]:
+    """RAW of each entity: the landed table plus this warehouse's loads, if any."""
     out = {}
     for name in (entities or list(ENTITIES)):
-        ensure_table(spark, warehouse.raw(name), ENTITIES[name].raw_schema)
-        out[name] = read_raw(spark, raw_locations(raw_dir, warehouse, name), ENTITIES[name])
+        paths = [p for p in raw_locations(raw_dir, warehouse, name) if table_exists(spark, p)]
+        out[name] = read_raw(spark, paths, ENTITIES[name])
     return out
 
 
@@ -76,8 +76,6 @@ def cleanse_streams(spark: SparkSession, raw_dir: str, warehouse: Warehouse,
                     entities: list[str] | None = None) -> None:
     """Drain the change streams of the entities into CORE and quarantine."""
     names = entities or list(ENTITIES)
-    for name in names:
-        ensure_table(spark, warehouse.raw(name), ENTITIES[name].raw_schema)
     drain(spark, {n: raw_locations(raw_dir, warehouse, n) for n in names}, warehouse, names)
 
 

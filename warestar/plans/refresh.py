@@ -25,8 +25,8 @@ from warestar.operators.merge import (
     refresh_table,
     reload_dim_part,
 )
-from warestar.plans.core import core_from_raw, raw_tables
-from warestar.sources.raw import loaded_before, utc_date, utc_instant
+from warestar.plans.core import as_of, materialize_core, raw_tables
+from warestar.sources.raw import utc_date, utc_instant
 from warestar.sources.tables import Warehouse, new_run_root, read_table
 from warestar.specs import MART_TABLES
 
@@ -43,9 +43,8 @@ class Replay:
         self.spark = spark
         self.cutoff = cutoff
         self.warehouse = Warehouse(new_run_root(spark, name))
-        raws = raw_tables(spark, raw_dir)
-        self.first_wave = core_from_raw({k: loaded_before(v, cutoff) for k, v in raws.items()})
-        self.full = core_from_raw(raws)
+        self.full = materialize_core(spark, raw_tables(spark, raw_dir), self.warehouse)
+        self.first_wave = as_of(self.full, cutoff)
 
     def build(self, tables: tuple[str, ...] = MART_TABLES) -> dict[str, int]:
         return build_mart(self.spark, self.first_wave, self.warehouse, tables)
@@ -154,9 +153,7 @@ def late_lines_missed(spark: SparkSession, raw_dir: str) -> DataFrame:
     replay = Replay(spark, raw_dir, "late_lines_missed")
     replay.build(("dim_lineitem",))
     known = replay.table("dim_lineitem").select(F.col("l_orderkey").alias("_known"))
-    lines = core_from_raw(
-        {"lineitem": raw_tables(spark, raw_dir)["lineitem"]}, keep=["loaded_at"])["lineitem"]
-    late = lines.filter(F.col("loaded_at") >= utc_instant(replay.cutoff))
+    late = replay.full["lineitem"].filter(F.col("loaded_at") >= utc_instant(replay.cutoff))
     return (late.join(known.distinct(), F.col("l_orderkey") == F.col("_known"), "left_semi")
             .select("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "loaded_at"))
 
@@ -219,9 +216,11 @@ def replay_daily_refreshes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Replay history day by day: build from the first load day, then refresh
     after each later load day; sizes of fact, dim_lineitem and dim_customer.
 
-    Only the reported tables are maintained; the merges of the other tables
-    do not touch them.
+    CORE is cleansed and written once with each row's load time; every day
+    then reads CORE up to that day.  Only the reported tables are maintained;
+    the merges of the other tables do not touch them.
     """
+    warehouse = Warehouse(new_run_root(spark, "replay_daily_refreshes"))
     raws = raw_tables(spark, raw_dir)
     days = None
     for df in raws.values():
@@ -229,11 +228,11 @@ def replay_daily_refreshes(spark: SparkSession, raw_dir: str) -> DataFrame:
         days = d if days is None else days.union(d)
     # One row per load day: bounded by the calendar, not by the data volume.
     dates = sorted(r.load_date for r in days.distinct().collect() if r.load_date is not None)
-    warehouse = Warehouse(new_run_root(spark, "replay_daily_refreshes"))
+    full = materialize_core(spark, raws, warehouse)
     rows = []
     for i, day in enumerate(dates):
         upto = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-        core = core_from_raw({k: loaded_before(v, upto) for k, v in raws.items()})
+        core = as_of(full, upto)
         if i == 0:
             build_mart(spark, core, warehouse, REPLAY_TABLES)
         else:
@@ -249,5 +248,3 @@ def replay_daily_refreshes(spark: SparkSession, raw_dir: str) -> DataFrame:
         T.StructField("dim_customer_rows", T.LongType(), False),
     ])
     return spark.createDataFrame(rows, schema)
-
-

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warestar.operators import dashboard
-from warestar.operators.cleanse import fault_counts
+from warestar.operators.cleanse import fault_counts, inserts, is_valid, with_faults
 from warestar.operators.merge import build_mart, mart_row_counts, refresh_table
-from warestar.plans.core import core_from_raw, core_tables, raw_tables
+from warestar.plans.core import core_tables, materialize_core, raw_tables
 from warestar.plans.marts import counts_frame
 from warestar.plans.refresh import Replay
 from warestar.sources.raw import utc_date
@@ -117,8 +117,8 @@ def load_history_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Row counts of every RAW, CORE and first-built mart table."""
     raws = raw_tables(spark, raw_dir)
-    core = core_from_raw(raws)
     warehouse = Warehouse(new_run_root(spark, "layer_row_counts"))
+    core = materialize_core(spark, raws, warehouse)
     build_mart(spark, core, warehouse)
     mart = mart_row_counts(spark, warehouse)
     parts = []
@@ -164,3 +164,21 @@ def dashboard_during_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     replay.build(("fact", "dim_nation"))
     refresh_table(spark, "fact", replay.full, replay.warehouse)
     return dashboard.customers_by_nation(replay.table("fact"), replay.table("dim_nation"))
+
+
+def file_load_outcome(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per entity and delivered file version: INSERT rows, rows that reached
+    CORE and rows quarantined, to find the files worth redelivering."""
+    raws = raw_tables(spark, raw_dir)
+    parts = []
+    for name, e in ENTITIES.items():
+        faulted = with_faults(inserts(raws[name]), e, keep=["src_file", "src_modified"])
+        ok = is_valid(e)
+        parts.append(
+            faulted.groupBy("src_file", "src_modified")
+            .agg(F.count(F.lit(1)).alias("inserts"),
+                 F.count(F.when(ok, F.lit(1))).alias("core_rows"),
+                 F.count(F.when(~ok, F.lit(1))).alias("quarantined"))
+            .select(F.lit(name).alias("entity"), "src_file", "src_modified", "inserts",
+                    "core_rows", "quarantined"))
+    return _union(parts)

@@ -47,26 +47,29 @@ def entity_of_path(path: Column) -> Column:
     return out
 
 
-def _fields(line: Column, entity: Column) -> Column:
-    return (F.when(entity == F.lit("region"), F.split(line, ",", -1))
-            .otherwise(F.split(line, r"\|", -1)))
+# An integer field as delivered: an optional sign and up to 18 integer digits
+# (so it always fits 64 bits), with an optional fraction that the load rounds.
+INTEGER_TEXT_PATTERN = r"^[+-]?([0-9]{1,18}([.][0-9]*)?|[.][0-9]+)$"
 
 
-def _per_entity(values: dict[str, Column]) -> Column:
-    """A literal map from entity name to a value, looked up by ``entity``."""
-    pairs = []
-    for name, v in values.items():
-        pairs += [F.lit(name), v]
-    return F.element_at(F.create_map(*pairs), F.col("entity"))
+def _entity_reason(fields: Column, e: Entity) -> Column:
+    """The first fault of a split line of entity ``e``, or NULL."""
+    def field(i: int) -> Column:
+        return nullif_empty(fields.getItem(i))
 
+    bad_int = [field(i).isNotNull() & ~field(i).rlike(INTEGER_TEXT_PATTERN)
+               for i, c in enumerate(e.columns) if c.raw_type == "long"]
+    missing = [field(i).isNull() for i, c in enumerate(e.columns) if c.required]
+    any_of = (lambda cs: reduce(lambda a, b: a | b, cs) if cs else F.lit(False))
+    return (F.when(F.size(fields) != F.lit(len(e.columns)), F.lit(FIELD_COUNT))
+            .when(any_of(bad_int), F.lit(BAD_INTEGER))
+            .when(any_of(missing), F.lit(MISSING_REQUIRED)))
 
-def _positions(pred) -> Column:
-    """Per entity, the field positions of the columns satisfying ``pred``."""
-    return _per_entity({
-        e.name: F.array(*[F.lit(i) for i, c in enumerate(e.columns) if pred(c)])
-        .cast("array<int>")
-        for e in ENTITIES.values()
-    })
+
+def _of_file(e: Entity) -> Column:
+    """Lines of the staged files named after entity ``e``."""
+    path = F.col("file_path")
+    return path.endswith("/" + e.file_name) | (path == F.lit(e.file_name))
 
 
 def parse_lines(staged: DataFrame) -> DataFrame:
@@ -77,20 +80,24 @@ def parse_lines(staged: DataFrame) -> DataFrame:
     column count (``field_count``), else when an integer field is not a
     number (``bad_integer``), else when a required field is empty
     (``missing_required``).  A file of unknown name has no column count.
+    Each entity's files are parsed by their own branch, so every branch
+    compiles only its entity's checks.
     """
-    with_entity = (staged.filter(F.col("line_no") > F.lit(1))
-                   .withColumn("entity", entity_of_path(F.col("file_path")))
-                   .withColumn("fields", _fields(F.col("line"), F.col("entity"))))
-    expected = _per_entity({e.name: F.lit(len(e.columns)) for e in ENTITIES.values()})
-    fields = F.col("fields")
-    bad_int = F.exists(_positions(lambda c: c.raw_type == "long"),
-                       lambda i: ~integer_text(nullif_empty(F.get(fields, i)))[1])
-    missing = F.exists(_positions(lambda c: c.required),
-                       lambda i: nullif_empty(F.get(fields, i)).isNull())
-    reason = (F.when(expected.isNull() | (F.size(fields) != expected), F.lit(FIELD_COUNT))
-              .when(bad_int, F.lit(BAD_INTEGER))
-              .when(missing, F.lit(MISSING_REQUIRED)))
-    return with_entity.withColumn("reason", reason)
+    data = staged.filter(F.col("line_no") > F.lit(1))
+    cols = [F.col(c) for c in staged.columns]
+    parts = []
+    for e in ENTITIES.values():
+        delim = "," if e.delimiter == "," else r"\|"
+        split = (data.filter(_of_file(e))
+                 .select(*cols, F.lit(e.name).alias("entity"),
+                         F.split(F.col("line"), delim, -1).alias("fields")))
+        parts.append(split.withColumn("reason", _entity_reason(F.col("fields"), e)))
+    known = reduce(lambda a, b: a | b, [_of_file(e) for e in ENTITIES.values()])
+    parts.append(data.filter(~known).select(
+        *cols, F.lit(None).cast("string").alias("entity"),
+        F.split(F.col("line"), r"\|", -1).alias("fields"),
+        F.lit(FIELD_COUNT).alias("reason")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def malformed_lines(staged: DataFrame) -> DataFrame:
@@ -175,10 +182,17 @@ def load_versions(spark: SparkSession, staged: DataFrame, status: DataFrame,
     to_load = broadcast_if_small(
         status.filter(F.col("status") == F.lit(LOADED)).select("file_path", "file_modified"))
     lines = parse_lines(staged).join(to_load, ["file_path", "file_modified"], "left_semi")
-    for name in (entities or list(ENTITIES)):
-        e = ENTITIES[name]
-        rows = typed_raw_rows(lines.filter(F.col("entity") == F.lit(name)), e, loaded_at)
-        append_rows(rows, raw_targets[name])
+    has_lines = {r.entity for r in status.filter(F.col("status") == F.lit(LOADED))
+                 .select("entity").distinct().collect()}
+
+    def append(name: str):
+        rows = typed_raw_rows(lines.filter(F.col("entity") == F.lit(name)), ENTITIES[name],
+                              loaded_at)
+        return lambda: append_rows(rows, raw_targets[name])
+
+    from warestar.plans.core import run_concurrently
+
+    run_concurrently({n: append(n) for n in (entities or list(ENTITIES)) if n in has_lines})
 
 
 def load_staged(spark: SparkSession, staged: DataFrame, raw_tables: dict[str, DataFrame],

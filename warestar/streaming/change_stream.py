@@ -36,6 +36,8 @@ def change_stream(spark: SparkSession, raw_paths: list[str], entity: Entity,
 
     Several locations (for example the landed history and this warehouse's
     own loads) form one stream, each tracked by the checkpoint on its own.
+    Each location is read through a glob, which may match nothing until the
+    first load lands there.
     """
     streams = [
         spark.readStream.schema(entity.raw_schema)
@@ -46,12 +48,6 @@ def change_stream(spark: SparkSession, raw_paths: list[str], entity: Entity,
     return reduce(DataFrame.union, streams)
 
 
-def ensure_table(spark: SparkSession, path: str, schema) -> None:
-    """Create an empty table at ``path`` unless one exists."""
-    if not table_exists(spark, path):
-        write_batch(spark.createDataFrame([], schema), path, "created")
-
-
 def quarantine_schema(entity: Entity):
     from pyspark.sql import types as T
 
@@ -83,8 +79,6 @@ def start_cleanse(spark: SparkSession, raw_paths: list[str], entity: Entity,
     """
     core_path = warehouse.core(entity.name)
     quarantine_path = warehouse.quarantine(entity.name)
-    ensure_table(spark, core_path, entity.core_schema)
-    ensure_table(spark, quarantine_path, quarantine_schema(entity))
     writer = (change_stream(spark, raw_paths, entity).writeStream
               .foreachBatch(cleanse_batch(entity, core_path, quarantine_path))
               .option("checkpointLocation",
@@ -109,17 +103,21 @@ def drain(spark: SparkSession, raw_paths: dict[str, list[str]], warehouse: Wareh
         raise errors[0]
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table, or an empty DataFrame of its schema while nothing was written."""
+    if table_exists(spark, path):
+        return read_table(spark, path, schema).select(*schema.fieldNames())
+    return spark.createDataFrame([], schema)
+
+
 def read_core(spark: SparkSession, warehouse: Warehouse, entity: Entity) -> DataFrame:
     """The CORE table of an entity as the streams wrote it."""
-    return read_table(spark, warehouse.core(entity.name), entity.core_schema) \
-        .select(*entity.column_names)
+    return read_or_empty(spark, warehouse.core(entity.name), entity.core_schema)
 
 
 def read_quarantine(spark: SparkSession, warehouse: Warehouse, entity: Entity) -> DataFrame:
     """The quarantine table of an entity."""
-    schema = quarantine_schema(entity)
-    return read_table(spark, warehouse.quarantine(entity.name), schema) \
-        .select(*schema.fieldNames())
+    return read_or_empty(spark, warehouse.quarantine(entity.name), quarantine_schema(entity))
 
 
 def raw_locations(base_raw: str, warehouse: Warehouse, entity: Entity) -> list[str]:

@@ -60,8 +60,11 @@ def spread(df: DataFrame) -> DataFrame:
     fewer partitions than that, as a single large file does.
 
     Cleansing costs CPU per row; a RAW table of many files already has at
-    least as many splits as slots and is left as it is.
+    least as many splits as slots and is left as it is, as is a stream (its
+    micro-batches are spread when they are cleansed in ``foreachBatch``).
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)

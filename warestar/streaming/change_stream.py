@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,10 +62,17 @@ def cleanse_batch(entity: Entity, core_path: str, quarantine_path: str):
     """The ``foreachBatch`` function that cleanses one micro-batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        faulted = with_faults(inserts(batch), entity, keep=list(entity.lineage), keep_raw=True)
-        name = f"batch-{batch_id:012d}"
-        write_batch(valid_rows(faulted, entity), core_path, name)
-        write_batch(quarantine_rows(faulted, entity), quarantine_path, name)
+        # Two sinks read one cleansed batch: persist it for the two writes.  A
+        # lost block is recomputed from the batch's own files, so a retry
+        # gives the same rows.
+        faulted = with_faults(inserts(batch), entity, keep=list(entity.lineage),
+                              keep_raw=True).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            name = f"batch-{batch_id:012d}"
+            write_batch(valid_rows(faulted, entity), core_path, name)
+            write_batch(quarantine_rows(faulted, entity), quarantine_path, name)
+        finally:
+            faulted.unpersist()
 
     return write
 

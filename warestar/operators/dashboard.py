@@ -39,7 +39,7 @@ def label_with_nation(counts: DataFrame, dim_nation: DataFrame, out: str) -> Dat
 
 
 def customers_by_nation(fact: DataFrame, dim_nation: DataFrame, approx: bool = False) -> DataFrame:
-    """Buying customers per customer nation with the nation's name (G2)."""
+    """Buying customers per customer nation with the nation's name."""
     counts = distinct_per_nation(fact, "c_custkey", "customer_number", approx=approx)
     return label_with_nation(counts, dim_nation, "customer_number")
 
@@ -74,7 +74,7 @@ def customers_by_region(fact: DataFrame, dim_nation: DataFrame) -> DataFrame:
 
 def register_dashboard(fact: DataFrame, dim_nation: DataFrame,
                        view: str = DASHBOARD_VIEW) -> DataFrame:
-    """Register the dashboard as a named view read on demand (S9) and return a
+    """Register the dashboard as a named view read on demand and return a
     read of it."""
     customers_by_nation(fact, dim_nation).createOrReplaceTempView(view)
     return fact.sparkSession.table(view)

@@ -23,7 +23,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 def unmatched(source: DataFrame, target: DataFrame, keys: list[str] | tuple[str, ...],
               null_safe: bool = False) -> DataFrame:
-    """Source rows with no target row equal on ``keys`` (J5).
+    """Source rows with no target row equal on ``keys``.
 
     Plain equality by default, so a NULL key never matches and its rows are
     always returned.  Column order of ``source`` is kept.

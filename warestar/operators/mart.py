@@ -45,7 +45,7 @@ def order_parents(orders: DataFrame, customer: DataFrame, nation: DataFrame) ->
 def build_fact(lineitem: DataFrame, orders: DataFrame, customer: DataFrame,
                nation: DataFrame) -> DataFrame:
     """One row per line item and combination of matching order, customer and
-    nation rows (D1); a missing hop makes it and every later hop NULL."""
+    nation rows; a missing hop makes it and every later hop NULL."""
     parents = order_parents(orders, customer, nation)
     lines = lineitem.select("l_orderkey", "l_partkey", "l_suppkey")
     return (lines.join(parents, F.col("l_orderkey") == F.col("o_orderkey"), "left")
@@ -53,7 +53,7 @@ def build_fact(lineitem: DataFrame, orders: DataFrame, customer: DataFrame,
 
 
 def build_dim_nation(nation: DataFrame, region: DataFrame) -> DataFrame:
-    """Nation with its region's name and comment flattened in (D2)."""
+    """Nation with its region's name and comment flattened in."""
     reg = broadcast_if_small(region.select(
         F.col("r_regionkey"), F.col("r_name"), F.col("r_comment")))
     return (nation.join(reg, F.col("n_regionkey") == F.col("r_regionkey"), "left")
@@ -61,32 +61,32 @@ def build_dim_nation(nation: DataFrame, region: DataFrame) -> DataFrame:
 
 
 def build_dim_orders(orders: DataFrame) -> DataFrame:
-    """CORE orders without the customer key (D3)."""
+    """CORE orders without the customer key."""
     return orders.select("o_orderkey", "o_orderstatus", "o_totalprice", "o_orderdate",
                          "o_orderpriority", "o_clerk", "o_shippriority", "o_comment")
 
 
 def build_dim_customer(customer: DataFrame) -> DataFrame:
-    """CORE customer without the nation key (D4)."""
+    """CORE customer without the nation key."""
     return customer.select("c_custkey", "c_name", "c_address", "c_phone",
                            "c_acctbal", "c_mktsegment", "c_comment")
 
 
 def build_dim_supplier(supplier: DataFrame) -> DataFrame:
-    """CORE supplier without the nation key (D5)."""
+    """CORE supplier without the nation key."""
     return supplier.select("s_suppkey", "s_name", "s_address", "s_phone",
                            "s_acctbal", "s_comment")
 
 
 def build_dim_part(part: DataFrame) -> DataFrame:
-    """All nine CORE part columns (D6)."""
+    """All nine CORE part columns."""
     return part.select("p_partkey", "p_name", "p_mfgr", "p_brand", "p_type",
                        "p_size", "p_container", "p_retailprice", "p_comment")
 
 
 def build_dim_lineitem(lineitem: DataFrame, partsupp: DataFrame) -> DataFrame:
     """Line measures with the matching supply offer's quantity, cost and
-    comment (D7); the part and supplier keys are dropped."""
+    comment; the part and supplier keys are dropped."""
     offers = partsupp.select("ps_partkey", "ps_suppkey", "ps_availqty",
                              "ps_supplycost", "ps_comment")
     cond = ((F.col("l_partkey") == F.col("ps_partkey"))

@@ -1,4 +1,4 @@
-"""Insert-only merges and the mart refresh (M1-M9).
+"""Insert-only merges and the mart refresh.
 
 A merge appends the source rows whose key finds no equal key in the target as
 it stood before the merge.  It never updates, deletes or deduplicates: the
@@ -25,7 +25,7 @@ from warestar.specs import MART_TABLES, MERGE_KEYS, REFRESH_MESSAGE
 
 def merge_insert_only(spark: SparkSession, source: DataFrame, target_path: str,
                       keys: list[str] | tuple[str, ...], null_safe: bool = False) -> None:
-    """Append to ``target_path`` the ``source`` rows whose key is absent (M1).
+    """Append to ``target_path`` the ``source`` rows whose key is absent.
 
     The target's files are listed when it is read, before the append, so the
     comparison is against the target as it stood before this statement.
@@ -71,7 +71,7 @@ def refresh_table(spark: SparkSession, name: str, core: dict[str, DataFrame],
 
 
 def reload_dim_part(spark: SparkSession, core: dict[str, DataFrame], warehouse: Warehouse) -> None:
-    """Refill the emptied ``dim_part`` with every CORE part row (M8)."""
+    """Refill the emptied ``dim_part`` with every CORE part row."""
     path = warehouse.mart("dim_part")
     merge_insert_only(spark, build_table("dim_part", core), path, MERGE_KEYS["dim_part"])
 
@@ -82,7 +82,7 @@ def empty_dim_part(spark: SparkSession, warehouse: Warehouse) -> None:
 
 
 def refresh_mart(spark: SparkSession, core: dict[str, DataFrame], warehouse: Warehouse) -> str:
-    """The mart refresh (M9): five merges, then ``dim_part`` is emptied,
+    """The mart refresh: five merges, then ``dim_part`` is emptied,
     ``dim_lineitem`` merged and ``dim_part`` reloaded.  Each table commits on
     its own.  Returns the completion message."""
     for name in ("fact", "dim_nation", "dim_orders", "dim_customer", "dim_supplier"):

@@ -25,10 +25,10 @@ from warestar.operators.merge import (
     refresh_table,
     reload_dim_part,
 )
-from warestar.plans.core import as_of, materialize_core, raw_tables
+from warestar.plans.core import as_of, materialize_core, raw_tables, run_concurrently
 from warestar.sources.raw import utc_date, utc_instant
 from warestar.sources.tables import Warehouse, new_run_root, read_table
-from warestar.specs import MART_TABLES
+from warestar.specs import MART_TABLES, sources_of
 
 # Load time that splits the replayed history into its two waves.
 WAVE_CUTOFF = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
@@ -39,11 +39,13 @@ class Replay:
     refreshed from all RAW rows."""
 
     def __init__(self, spark: SparkSession, raw_dir: str, name: str,
-                 cutoff: dt.datetime = WAVE_CUTOFF):
+                 cutoff: dt.datetime = WAVE_CUTOFF, tables: tuple[str, ...] = MART_TABLES):
         self.spark = spark
         self.cutoff = cutoff
         self.warehouse = Warehouse(new_run_root(spark, name))
-        self.full = materialize_core(spark, raw_tables(spark, raw_dir), self.warehouse)
+        raws = raw_tables(spark, raw_dir)
+        needed = {e: raws[e] for e in sources_of(tables)}
+        self.full = materialize_core(spark, needed, self.warehouse)
         self.first_wave = as_of(self.full, cutoff)
 
     def build(self, tables: tuple[str, ...] = MART_TABLES) -> dict[str, int]:
@@ -64,7 +66,7 @@ class Replay:
 
 
 def _merged(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    replay = Replay(spark, raw_dir, f"merge_{table}")
+    replay = Replay(spark, raw_dir, f"merge_{table}", tables=(table,))
     replay.build((table,))
     replay.merge(table)
     return replay.table(table)
@@ -125,7 +127,8 @@ def refresh_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def customers_by_nation_after_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The dashboard over a refreshed fact and dim_nation."""
-    replay = Replay(spark, raw_dir, "customers_by_nation_after_refresh")
+    replay = Replay(spark, raw_dir, "customers_by_nation_after_refresh",
+                    tables=("fact", "dim_nation"))
     replay.build(("fact", "dim_nation"))
     replay.merge("fact")
     replay.merge("dim_nation")
@@ -141,7 +144,7 @@ def unresolved_fact_rows(fact: DataFrame) -> DataFrame:
 def fact_unresolved_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fact rows without a customer or nation after a refresh, with how many
     copies the refresh left."""
-    replay = Replay(spark, raw_dir, "fact_unresolved_rows")
+    replay = Replay(spark, raw_dir, "fact_unresolved_rows", tables=("fact",))
     replay.build(("fact",))
     replay.merge("fact")
     return unresolved_fact_rows(replay.table("fact"))
@@ -150,7 +153,7 @@ def fact_unresolved_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 def late_lines_missed(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lines loaded after the first wave whose order was already in
     dim_lineitem, so the refresh never adds them."""
-    replay = Replay(spark, raw_dir, "late_lines_missed")
+    replay = Replay(spark, raw_dir, "late_lines_missed", tables=("dim_lineitem",))
     replay.build(("dim_lineitem",))
     known = replay.table("dim_lineitem").select(F.col("l_orderkey").alias("_known"))
     late = replay.full["lineitem"].filter(F.col("loaded_at") >= utc_instant(replay.cutoff))
@@ -228,7 +231,7 @@ def replay_daily_refreshes(spark: SparkSession, raw_dir: str) -> DataFrame:
         days = d if days is None else days.union(d)
     # One row per load day: bounded by the calendar, not by the data volume.
     dates = sorted(r.load_date for r in days.distinct().collect() if r.load_date is not None)
-    full = materialize_core(spark, raws, warehouse)
+    full = materialize_core(spark, {e: raws[e] for e in sources_of(REPLAY_TABLES)}, warehouse)
     rows = []
     for i, day in enumerate(dates):
         upto = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
@@ -236,8 +239,9 @@ def replay_daily_refreshes(spark: SparkSession, raw_dir: str) -> DataFrame:
         if i == 0:
             build_mart(spark, core, warehouse, REPLAY_TABLES)
         else:
-            for t in REPLAY_TABLES:
-                refresh_table(spark, t, core, warehouse)
+            # The reported tables merge independently of each other.
+            run_concurrently({t: (lambda t=t, core=core: refresh_table(spark, t, core, warehouse))
+                              for t in REPLAY_TABLES})
         counts = mart_row_counts(spark, warehouse, REPLAY_TABLES)
         rows.append((day, int(counts["fact"]), int(counts["dim_lineitem"]),
                      int(counts["dim_customer"])))

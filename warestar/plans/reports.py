@@ -160,7 +160,7 @@ def dashboard_during_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     fact rows are visible while nations added since the first build are not:
     their rows show a NULL name until dim_nation is merged.
     """
-    replay = Replay(spark, raw_dir, "dashboard_during_refresh")
+    replay = Replay(spark, raw_dir, "dashboard_during_refresh", tables=("fact", "dim_nation"))
     replay.build(("fact", "dim_nation"))
     refresh_table(spark, "fact", replay.full, replay.warehouse)
     return dashboard.customers_by_nation(replay.table("fact"), replay.table("dim_nation"))

@@ -1,4 +1,4 @@
-"""Staged delimited files: validation and loading into RAW (S1-S3).
+"""Staged delimited files: validation and loading into RAW.
 
 A staged file version is one (``file_path``, ``file_modified``).  Its entity
 comes from the file's base name.  Line 1 is a header; every other line is split
@@ -199,7 +199,7 @@ def load_staged(spark: SparkSession, staged: DataFrame, raw_tables: dict[str, Da
                 raw_targets: dict[str, str], status_path: str,
                 loaded_at: dt.datetime | None = None,
                 entities: list[str] | None = None) -> DataFrame:
-    """Load every new, well-formed staged version into RAW (S3).
+    """Load every new, well-formed staged version into RAW.
 
     The status of every version is written to ``status_path`` before any RAW
     append, so the report and the load agree even when tasks are retried, and

@@ -66,7 +66,7 @@ def stream_glob(path: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """All rows of a table directory or Parquet file (S10 ``scan_table``)."""
+    """All rows of a table directory or Parquet file."""
     reader = spark.read.option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
@@ -81,7 +81,7 @@ def read_tables(spark: SparkSession, paths: list[str], schema: T.StructType) ->
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType,
                  replace: bool = True) -> None:
-    """Create an empty table with a declared schema (S4).
+    """Create an empty table with a declared schema.
 
     Replaces an existing table unless ``replace`` is false, then an existing
     table is an error.
@@ -91,13 +91,13 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def write_table(df: DataFrame, path: str, replace: bool = True) -> None:
-    """Materialise a query as a table (S7); errors on an existing table
+    """Materialise a query as a table; errors on an existing table
     unless ``replace``."""
     df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
-    """Append a query result to a table without deduplication (S6)."""
+    """Append a query result to a table without deduplication."""
     df.write.mode("append").parquet(path)
 
 
@@ -110,7 +110,7 @@ def write_batch(df: DataFrame, path: str, batch_name: str) -> None:
 
 
 def truncate_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Remove all rows and keep the schema (S8)."""
+    """Remove all rows and keep the schema."""
     create_table(spark, path, schema, replace=True)
 
 

@@ -192,3 +192,20 @@ MERGE_KEYS: dict[str, tuple[str, ...]] = {
 }
 
 REFRESH_MESSAGE = "Finished filling data mart layer."
+
+# CORE entities each mart table is built from.
+TABLE_SOURCES: dict[str, tuple[str, ...]] = {
+    "fact": ("lineitem", "orders", "customer", "nation"),
+    "dim_nation": ("nation", "region"),
+    "dim_orders": ("orders",),
+    "dim_customer": ("customer",),
+    "dim_supplier": ("supplier",),
+    "dim_part": ("part",),
+    "dim_lineitem": ("lineitem", "partsupp"),
+}
+
+
+def sources_of(tables) -> list[str]:
+    """CORE entities needed to build ``tables``, in entity order."""
+    needed = {e for t in tables for e in TABLE_SOURCES[t]}
+    return [e for e in ENTITIES if e in needed]

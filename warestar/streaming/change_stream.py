@@ -1,4 +1,4 @@
-"""RAW change streams and incremental cleansing into CORE (T1, T2).
+"""RAW change streams and incremental cleansing into CORE.
 
 A RAW table is append-only, so its change stream is a file stream over its
 locations: the checkpoint records which files were consumed, and a restart
@@ -33,7 +33,7 @@ QUARANTINE_COLUMNS = ["column_name", "reason"]
 
 def change_stream(spark: SparkSession, raw_paths: list[str], entity: Entity,
                   max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Streaming DataFrame of the RAW rows not yet consumed (T1).
+    """Streaming DataFrame of the RAW rows not yet consumed.
 
     Several locations (for example the landed history and this warehouse's
     own loads) form one stream, each tracked by the checkpoint on its own.
@@ -80,7 +80,7 @@ def cleanse_batch(entity: Entity, core_path: str, quarantine_path: str):
 def start_cleanse(spark: SparkSession, raw_paths: list[str], entity: Entity,
                   warehouse: Warehouse, available_now: bool = True,
                   checkpoint_name: str | None = None) -> StreamingQuery:
-    """Start the incremental cleanse of one entity (T2).
+    """Start the incremental cleanse of one entity.
 
     With ``available_now`` the query drains what is there and stops;
     otherwise it keeps running and picks up new RAW files as they land.

@@ -66,3 +66,8 @@ def test_quarantine_keeps_raw_text(spark, raw_dir):
     for r in read_quarantine(spark, warehouse, ENTITIES["supplier"]).collect():
         value = getattr(r, r.column_name)
         assert value is None or isinstance(value, str)
+
+
+def test_stream_delivery_matches_reference(spark, raw_dir):
+    assert_same_bag(pipeline.cleanse_all_streams(spark, raw_dir), duck(raw_dir),
+                    R.CLEANSE_ALL_STREAMS_SQL)

@@ -5,7 +5,9 @@ import pytest
 from warestar.operators.dashboard import customers_by_nation
 from warestar.operators.joins import unmatched
 from warestar.operators.mart import build_table
+from warestar.operators.merge import build_mart
 from warestar.plans.core import core_tables
+from warestar.sources.tables import Warehouse, new_run_root, read_table
 from warestar.specs import MART_TABLES
 
 
@@ -24,13 +26,15 @@ def test_builds_run_without_python(core, table):
     assert "PythonUDF" not in plan and "EvalPython" not in plan
 
 
-def test_dashboard_prunes_fact_columns(core):
-    fact = build_table("fact", core)
-    dim = build_table("dim_nation", core)
+def test_dashboard_prunes_fact_columns(spark, core):
+    warehouse = Warehouse(new_run_root(spark, "plan_test"))
+    build_mart(spark, core, warehouse, ("fact", "dim_nation"))
+    fact = read_table(spark, warehouse.mart("fact"))
+    dim = read_table(spark, warehouse.mart("dim_nation"))
     plan = _plan(customers_by_nation(fact, dim))
     assert "EvalPython" not in plan
-    # The line item scan reads only the keys the dashboard needs.
-    assert "l_comment" not in plan and "l_extendedprice" not in plan
+    # The fact scan reads only the two columns the dashboard needs.
+    assert "ReadSchema: struct<c_custkey:bigint,n_nationkey:bigint>" in plan
 
 
 def test_unmatched_null_keys(spark):

@@ -56,3 +56,8 @@ def test_dashboard_during_refresh_counts_new_fact_rows(spark, raw_dir):
 def test_file_load_outcome_matches_reference(spark, raw_dir):
     assert_same_bag(reports.file_load_outcome(spark, raw_dir), duck(raw_dir),
                     R.FILE_LOAD_OUTCOME_SQL)
+
+
+def test_dashboard_during_refresh_matches_reference(spark, raw_dir):
+    assert_same_bag(reports.dashboard_during_refresh(spark, raw_dir), duck(raw_dir),
+                    R.DASHBOARD_DURING_REFRESH_SQL)

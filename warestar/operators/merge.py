@@ -18,21 +18,28 @@ from warestar.sources.tables import (
     read_table,
     row_count,
     truncate_table,
+    write_batch,
     write_table,
 )
 from warestar.specs import MART_TABLES, MERGE_KEYS, REFRESH_MESSAGE
 
 
 def merge_insert_only(spark: SparkSession, source: DataFrame, target_path: str,
-                      keys: list[str] | tuple[str, ...], null_safe: bool = False) -> None:
+                      keys: list[str] | tuple[str, ...], null_safe: bool = False,
+                      batch_name: str | None = None) -> None:
     """Append to ``target_path`` the ``source`` rows whose key is absent.
 
     The target's files are listed when it is read, before the append, so the
-    comparison is against the target as it stood before this statement.
+    comparison is against the target as it stood before this statement.  With
+    ``batch_name`` the new rows land in their own subdirectory of the table,
+    which a retry of the same merge overwrites instead of appending twice.
     """
     target = read_table(spark, target_path)
     new_rows = unmatched(source.select(*target.columns), target, keys, null_safe)
-    append_rows(new_rows, target_path)
+    if batch_name is None:
+        append_rows(new_rows, target_path)
+    else:
+        write_batch(new_rows, target_path, batch_name)
 
 
 def build_mart(spark: SparkSession, core: dict[str, DataFrame], warehouse: Warehouse,
@@ -65,9 +72,10 @@ def build_mart(spark: SparkSession, core: dict[str, DataFrame], warehouse: Wareh
 
 
 def refresh_table(spark: SparkSession, name: str, core: dict[str, DataFrame],
-                  warehouse: Warehouse) -> None:
+                  warehouse: Warehouse, batch_name: str | None = None) -> None:
     """Refresh one mart table from CORE by its insert-only merge."""
-    merge_insert_only(spark, build_table(name, core), warehouse.mart(name), MERGE_KEYS[name])
+    merge_insert_only(spark, build_table(name, core), warehouse.mart(name), MERGE_KEYS[name],
+                      batch_name=batch_name)
 
 
 def reload_dim_part(spark: SparkSession, core: dict[str, DataFrame], warehouse: Warehouse) -> None:

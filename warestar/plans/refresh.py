@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ from warestar.operators.merge import (
 )
 from warestar.plans.core import as_of, materialize_core, raw_tables, run_concurrently
 from warestar.sources.raw import utc_date, utc_instant
-from warestar.sources.tables import Warehouse, new_run_root, read_table
+from warestar.sources.tables import Warehouse, new_run_root, read_table, write_batch
 from warestar.specs import MART_TABLES, sources_of
 
 # Load time that splits the replayed history into its two waves.
@@ -220,8 +220,10 @@ def replay_daily_refreshes(spark: SparkSession, raw_dir: str) -> DataFrame:
     after each later load day; sizes of fact, dim_lineitem and dim_customer.
 
     CORE is cleansed and written once with each row's load time; every day
-    then reads CORE up to that day.  Only the reported tables are maintained;
-    the merges of the other tables do not touch them.
+    then reads CORE up to that day.  Each day's rows land in a ``day=<date>``
+    subdirectory of each table, so one aggregation over the file paths gives
+    every day's running size.  Only the reported tables are maintained; the
+    merges of the other tables do not touch them.
     """
     warehouse = Warehouse(new_run_root(spark, "replay_daily_refreshes"))
     raws = raw_tables(spark, raw_dir)
@@ -232,23 +234,28 @@ def replay_daily_refreshes(spark: SparkSession, raw_dir: str) -> DataFrame:
     # One row per load day: bounded by the calendar, not by the data volume.
     dates = sorted(r.load_date for r in days.distinct().collect() if r.load_date is not None)
     full = materialize_core(spark, {e: raws[e] for e in sources_of(REPLAY_TABLES)}, warehouse)
-    rows = []
     for i, day in enumerate(dates):
         upto = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
         core = as_of(full, upto)
+        name = f"day={day.isoformat()}"
         if i == 0:
-            build_mart(spark, core, warehouse, REPLAY_TABLES)
+            run_concurrently({t: (lambda t=t: write_batch(build_table(t, core),
+                                                          warehouse.mart(t), name))
+                              for t in REPLAY_TABLES})
         else:
             # The reported tables merge independently of each other.
-            run_concurrently({t: (lambda t=t, core=core: refresh_table(spark, t, core, warehouse))
-                              for t in REPLAY_TABLES})
-        counts = mart_row_counts(spark, warehouse, REPLAY_TABLES)
-        rows.append((day, int(counts["fact"]), int(counts["dim_lineitem"]),
-                     int(counts["dim_customer"])))
-    schema = T.StructType([
-        T.StructField("load_date", T.DateType(), False),
-        T.StructField("fact_rows", T.LongType(), False),
-        T.StructField("dim_lineitem_rows", T.LongType(), False),
-        T.StructField("dim_customer_rows", T.LongType(), False),
-    ])
-    return spark.createDataFrame(rows, schema)
+            run_concurrently({t: (lambda t=t, core=core: refresh_table(
+                spark, t, core, warehouse, batch_name=name)) for t in REPLAY_TABLES})
+    dates_df = spark.createDataFrame([(d,) for d in dates], "load_date date")
+    out = dates_df
+    for t, col in (("fact", "fact_rows"), ("dim_lineitem", "dim_lineitem_rows"),
+                   ("dim_customer", "dim_customer_rows")):
+        added = (read_table(spark, warehouse.mart(t))
+                 .select(F.regexp_extract(F.col("_metadata.file_path"), r"/day=([0-9-]+)/", 1)
+                         .cast("date").alias("load_date"))
+                 .groupBy("load_date").agg(F.count(F.lit(1)).alias("added")))
+        running = (dates_df.join(added, "load_date", "left")
+                   .select("load_date", F.sum(F.coalesce("added", F.lit(0)))
+                           .over(Window.orderBy("load_date")).cast("long").alias(col)))
+        out = out.join(running, "load_date")
+    return out.select("load_date", "fact_rows", "dim_lineitem_rows", "dim_customer_rows")

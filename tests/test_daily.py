@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_bag, bag, duck
-from warestar.plans import pipeline
+from warestar.plans import daily
 from warestar.plans import reference_sql as R
 from warestar.sources.tables import Warehouse, new_run_root
 from warestar.specs import ENTITIES
@@ -16,20 +16,20 @@ def raw_dir(request, data_dir):
 
 
 @pytest.mark.parametrize("job,sql", [
-    (pipeline.validate_staged_files, R.VALIDATE_STAGED_FILES_SQL),
-    (pipeline.load_staged_files, R.LOAD_STAGED_FILES_SQL),
-    (pipeline.cleanse_lineitem, R.CORE_LINEITEM_SQL),
-    (pipeline.cleanse_customer, R.CORE_CUSTOMER_SQL),
-    (pipeline.ingest_orders, R.INGEST_ORDERS_SQL),
-    (pipeline.ingest_nation, R.INGEST_NATION_SQL),
-    (pipeline.run_daily_cycle, R.RUN_DAILY_CYCLE_SQL),
+    (daily.validate_staged_files, R.VALIDATE_STAGED_FILES_SQL),
+    (daily.load_staged_files, R.LOAD_STAGED_FILES_SQL),
+    (daily.cleanse_lineitem, R.CORE_LINEITEM_SQL),
+    (daily.cleanse_customer, R.CORE_CUSTOMER_SQL),
+    (daily.ingest_orders, R.INGEST_ORDERS_SQL),
+    (daily.ingest_nation, R.INGEST_NATION_SQL),
+    (daily.run_daily_cycle, R.RUN_DAILY_CYCLE_SQL),
 ])
-def test_pipeline_jobs_match_reference(spark, raw_dir, job, sql):
+def test_daily_jobs_match_reference(spark, raw_dir, job, sql):
     assert_same_bag(job(spark, raw_dir), duck(raw_dir), sql)
 
 
 def test_streams_account_for_every_insert(spark, raw_dir):
-    report = {r.entity: r for r in pipeline.cleanse_all_streams(spark, raw_dir).collect()}
+    report = {r.entity: r for r in daily.cleanse_all_streams(spark, raw_dir).collect()}
     assert set(report) == set(ENTITIES)
     for r in report.values():
         assert r.raw_rows == r.core_rows + r.quarantined
@@ -38,9 +38,9 @@ def test_streams_account_for_every_insert(spark, raw_dir):
 def test_rerun_adds_nothing_twice(spark, raw_dir):
     """A second run of the same daily job loads and cleans nothing again."""
     warehouse = Warehouse(new_run_root(spark, "test_rerun"))
-    first = pipeline.daily_entity_job(spark, raw_dir, warehouse, "lineitem")
+    first = daily.daily_entity_job(spark, raw_dir, warehouse, "lineitem")
     core_first = bag(read_core(spark, warehouse, ENTITIES["lineitem"]).collect())
-    second = pipeline.daily_entity_job(spark, raw_dir, warehouse, "lineitem")
+    second = daily.daily_entity_job(spark, raw_dir, warehouse, "lineitem")
     core_second = bag(read_core(spark, warehouse, ENTITIES["lineitem"]).collect())
     assert core_first == core_second
     assert {r.status for r in second.collect()} <= {"skipped", "rejected"}
@@ -49,7 +49,7 @@ def test_rerun_adds_nothing_twice(spark, raw_dir):
 
 
 def test_quarantine_rows_have_first_reason(spark, raw_dir):
-    rows = pipeline.quarantined_lineitem_rows(spark, raw_dir).collect()
+    rows = daily.quarantined_lineitem_rows(spark, raw_dir).collect()
     con = duck(raw_dir)
     inserts = con.execute(
         "SELECT count(*) FROM raw_lineitem WHERE change_action = 'INSERT'").fetchall()[0][0]
@@ -62,12 +62,12 @@ def test_quarantine_rows_have_first_reason(spark, raw_dir):
 
 def test_quarantine_keeps_raw_text(spark, raw_dir):
     warehouse = Warehouse(new_run_root(spark, "test_quarantine"))
-    pipeline.cleanse_streams(spark, raw_dir, warehouse, ["supplier"])
+    daily.cleanse_streams(spark, raw_dir, warehouse, ["supplier"])
     for r in read_quarantine(spark, warehouse, ENTITIES["supplier"]).collect():
         value = getattr(r, r.column_name)
         assert value is None or isinstance(value, str)
 
 
 def test_stream_delivery_matches_reference(spark, raw_dir):
-    assert_same_bag(pipeline.cleanse_all_streams(spark, raw_dir), duck(raw_dir),
+    assert_same_bag(daily.cleanse_all_streams(spark, raw_dir), duck(raw_dir),
                     R.CLEANSE_ALL_STREAMS_SQL)

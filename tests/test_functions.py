@@ -1,4 +1,7 @@
-"""Edge values of the cleansing and loading expressions."""
+"""Edge values of the cleansing and loading expressions.
+
+The delivered texts below, malformed ones included, are made up for the test.
+"""
 
 import datetime as dt
 

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_bag, bag, duck
-from warestar.plans import pipeline, reports
+from warestar.plans import daily, reports
 from warestar.plans import reference_sql as R
 
 
@@ -18,7 +18,7 @@ def raw_dir(request, data_dir):
     (reports.duplicate_keys, R.DUPLICATE_KEYS_SQL),
     (reports.load_history_by_day, R.LOAD_HISTORY_BY_DAY_SQL),
     (reports.layer_row_counts, R.LAYER_ROW_COUNTS_SQL),
-    (pipeline.quarantined_lineitem_rows, R.QUARANTINED_LINEITEM_ROWS_SQL),
+    (daily.quarantined_lineitem_rows, R.QUARANTINED_LINEITEM_ROWS_SQL),
 ])
 def test_reports_match_reference(spark, raw_dir, job, sql):
     assert_same_bag(job(spark, raw_dir), duck(raw_dir), sql)

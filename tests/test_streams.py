@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_bag, duck
-from warestar.plans import pipeline, streams
+from warestar.plans import daily, streams
 from warestar.plans import reference_sql as R
 
 
@@ -16,7 +16,7 @@ def raw_dir(request, data_dir):
     (streams.stream_fact_asof_load, R.STREAM_FACT_ASOF_LOAD_SQL),
     (streams.stream_fact_micro_batch, R.FACT_SQL),
     (streams.stream_customers_by_nation, R.CUSTOMERS_BY_NATION_SQL),
-    (pipeline.watch_stage_and_load, R.LOAD_STAGED_FILES_SQL),
+    (daily.watch_stage_and_load, R.LOAD_STAGED_FILES_SQL),
 ])
 def test_stream_jobs_match_reference(spark, raw_dir, job, sql):
     assert_same_bag(job(spark, raw_dir), duck(raw_dir), sql)

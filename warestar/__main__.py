@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"warestar {args.command}").getOrCreate()
     from warestar.operators.dashboard import register_dashboard
-    from warestar.plans.pipeline import daily_cycle
+    from warestar.plans.daily import daily_cycle
     from warestar.sources.tables import Warehouse, read_table
 
     warehouse = Warehouse(args.root)

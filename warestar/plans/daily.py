@@ -1,4 +1,4 @@
-"""The daily pipeline: staged files to RAW, RAW to CORE by change streams,
+"""The daily jobs: staged files to RAW, RAW to CORE by change streams,
 CORE to the mart, and the dashboard.
 
 RAW of an entity is the landed table in ``raw_dir`` (``raw_<entity>.parquet``)

@@ -136,20 +136,25 @@ def cleanse_lineitem(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def stream_delivery_report(spark: SparkSession, raw_dir: str, warehouse: Warehouse) -> DataFrame:
     """Per entity: RAW INSERT rows, rows in CORE and rows in quarantine."""
-    parts = []
     raws = read_raw_tables(spark, raw_dir, warehouse)
+    parts = []
     for name, e in ENTITIES.items():
-        raw_rows = inserts(raws[name]).select(F.count(F.lit(1)).alias("raw_rows"))
-        core_rows = read_core(spark, warehouse, e).select(F.count(F.lit(1)).alias("core_rows"))
-        quarantined = read_quarantine(spark, warehouse, e).select(
-            F.count(F.lit(1)).alias("quarantined"))
-        parts.append(raw_rows.crossJoin(core_rows).crossJoin(quarantined)
-                     .select(F.lit(name).alias("entity"), "raw_rows", "core_rows",
-                             "quarantined"))
-    out = parts[0]
+        for measure, df in (("raw_rows", inserts(raws[name])),
+                            ("core_rows", read_core(spark, warehouse, e)),
+                            ("quarantined", read_quarantine(spark, warehouse, e))):
+            parts.append(df.select(F.lit(name).alias("entity"),
+                                   F.lit(measure).alias("measure")))
+    tagged = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        tagged = tagged.unionByName(p)
+    counts = [F.count(F.when(F.col("measure") == F.lit(m), F.lit(1))).alias(m)
+              for m in ("raw_rows", "core_rows", "quarantined")]
+    per_entity = tagged.groupBy("entity").agg(*counts)
+    # Entities with no rows at all still get a row of zeros.
+    names = spark.createDataFrame([(n,) for n in ENTITIES], "entity string")
+    return (names.join(per_entity, "entity", "left")
+            .select("entity", *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m)
+                                for m in ("raw_rows", "core_rows", "quarantined")]))
 
 
 def cleanse_all_streams(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -61,3 +61,24 @@ def test_file_load_outcome_matches_reference(spark, raw_dir):
 def test_dashboard_during_refresh_matches_reference(spark, raw_dir):
     assert_same_bag(reports.dashboard_during_refresh(spark, raw_dir), duck(raw_dir),
                     R.DASHBOARD_DURING_REFRESH_SQL)
+
+
+def test_stale_keys_finds_unapplied_changes(spark):
+    import datetime as dt
+
+    # Made-up rows: key 100 changed after the mart took its first version,
+    # key 102 has a NULL attribute on both sides, key 103 never reached the mart.
+    t1, t2 = dt.datetime(2026, 11, 1), dt.datetime(2026, 12, 2)
+    dim = spark.createDataFrame([(100, "old"), (101, "same"), (102, None)],
+                                "c_custkey long, c_name string")
+    core = spark.createDataFrame(
+        [(100, "old", t1), (100, "new", t2), (101, "same", t1), (101, "same", t2),
+         (102, None, t1), (103, "x", t1)],
+        "c_custkey long, c_name string, loaded_at timestamp")
+    rows = [tuple(r) for r in reports.stale_keys(dim, core, "c_custkey", ("c_name",)).collect()]
+    assert rows == [(100, 1, 1)]
+
+
+def test_stale_dimension_keys_match_reference(spark, raw_dir):
+    assert_same_bag(reports.stale_dimension_keys(spark, raw_dir), duck(raw_dir),
+                    R.STALE_DIMENSION_KEYS_SQL)

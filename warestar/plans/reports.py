@@ -182,3 +182,60 @@ def file_load_outcome(spark: SparkSession, raw_dir: str) -> DataFrame:
             .select(F.lit(name).alias("entity"), "src_file", "src_modified", "inserts",
                     "core_rows", "quarantined"))
     return _union(parts)
+
+
+# Dimensions whose rows come from one CORE entity: table, entity, key and the
+# entity's columns the dimension carries.
+STALE_CHECKS = (
+    ("dim_nation", "nation", "n_nationkey", ("n_name", "n_comment", "n_regionkey")),
+    ("dim_orders", "orders", "o_orderkey",
+     ("o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority", "o_clerk",
+      "o_shippriority", "o_comment")),
+    ("dim_customer", "customer", "c_custkey",
+     ("c_name", "c_address", "c_phone", "c_acctbal", "c_mktsegment", "c_comment")),
+    ("dim_supplier", "supplier", "s_suppkey",
+     ("s_name", "s_address", "s_phone", "s_acctbal", "s_comment")),
+)
+
+
+def stale_keys(dim: DataFrame, core: DataFrame, key: str, cols: tuple[str, ...]) -> DataFrame:
+    """Keys of ``dim`` none of whose rows equals a latest CORE version of the
+    key (NULLs equal), with the distinct versions on each side.
+
+    The latest versions are the CORE rows loaded last for their key: a
+    maximum per key, then a join back on the key, so a key with many rows is
+    aggregated in parts rather than gathered into one task.
+    """
+    latest_at = core.groupBy(F.col(key).alias("_k")).agg(F.max("loaded_at").alias("_at"))
+    latest = (core.join(latest_at, (F.col(key) == F.col("_k"))
+                        & (F.col("loaded_at") == F.col("_at")), "left_semi")
+              .select(key, *cols).distinct())
+    mart = dim.select(key, *cols).distinct()
+    same = reduce(lambda a, b: a & b,
+                  [F.col(c).eqNullSafe(F.col(f"_l_{c}")) for c in (key, *cols)])
+    renamed = latest.select(*[F.col(c).alias(f"_l_{c}") for c in (key, *cols)])
+    current = mart.join(renamed, same, "left_semi").select(F.col(key).alias("_k")).distinct()
+    mart_versions = mart.groupBy(key).agg(F.count(F.lit(1)).alias("mart_versions"))
+    latest_versions = (latest.groupBy(F.col(key).alias("_k2"))
+                       .agg(F.count(F.lit(1)).alias("latest_versions")))
+    return (mart_versions.filter(F.col(key).isNotNull())
+            .join(current, F.col(key) == F.col("_k"), "left_anti")
+            .join(latest_versions, F.col(key) == F.col("_k2"), "left")
+            .select(F.col(key).alias("key"), "mart_versions",
+                    F.coalesce("latest_versions", F.lit(0)).cast("long")
+                    .alias("latest_versions")))
+
+
+def stale_dimension_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """After a refresh, dimension keys whose mart rows all differ from the
+    latest CORE version of the key: changes the insert-only merges never
+    applied, because the first version of a key wins."""
+    tables = tuple(t for t, _, _, _ in STALE_CHECKS)
+    replay = Replay(spark, raw_dir, "stale_dimension_keys", tables=tables)
+    replay.build(tables)
+    for t in tables:
+        replay.merge(t)
+    parts = [stale_keys(replay.table(t), replay.full[e], key, cols)
+             .select(F.lit(t).alias("table_name"), "key", "mart_versions", "latest_versions")
+             for t, e, key, cols in STALE_CHECKS]
+    return _union(parts)

@@ -8,8 +8,8 @@ already carries its path and modification time, and rejected as a whole when
 any of its lines is malformed.
 
 Input is a DataFrame of staged lines with ``file_path``, ``file_modified``,
-``file_size``, ``line_no`` and ``line``, such as Spark's ``text`` source gives
-with the ``_metadata`` columns and a line number.
+``file_size``, ``line_no`` (from 1) and ``line``: one row per line of every
+staged file version, as the stage listing delivers them.
 """
 
 from __future__ import annotations

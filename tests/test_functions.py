@@ -55,3 +55,19 @@ def test_integer_text_rounds_half_away_from_zero(spark):
     got = _eval(spark, ["902.5", "-902.5", "902.4", "17", "902,5", "x", None], integer_text)
     assert got == [(903, True), (-903, True), (902, True), (17, True),
                    (None, False), (None, False), (None, True)]
+
+
+def test_enforce_contract_fails_on_bad_rows(spark):
+    from pyspark.errors import PySparkException
+
+    from warestar.operators.cleanse import enforce_contract
+    from warestar.specs import CUSTOMER
+
+    good = spark.createDataFrame([(1, "ok", "addr", 7, "1-2", 1.0, "SEG", "note")],
+                                 CUSTOMER.core_schema)
+    assert enforce_contract(good, CUSTOMER).count() == 1
+    for bad in [(None, "ok", "a", 7, "p", 1.0, "s", "c"),
+                (2, "n" * 26, "a", 7, "p", 1.0, "s", "c")]:
+        df = spark.createDataFrame([bad], CUSTOMER.core_schema)
+        with pytest.raises(PySparkException):
+            enforce_contract(df, CUSTOMER).collect()

@@ -164,3 +164,26 @@ def fault_counts(raw: DataFrame, entity: Entity) -> DataFrame:
                      F.col("f.column_name").alias("column_name"),
                      F.col("f.reason").alias("reason"))
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def enforce_contract(df: DataFrame, entity: Entity) -> DataFrame:
+    """Pass CORE rows through unchanged, failing the job on the first row
+    that breaks the CORE schema: a NULL required field or a text longer than
+    its width.
+
+    For writers that must stop rather than quarantine; the checks run inside
+    the write's own projection, so no extra pass over the data is made.
+    """
+    cols = []
+    for c in entity.columns:
+        col = F.col(c.name)
+        checked = col
+        if c.required:
+            checked = F.when(col.isNull(), F.raise_error(
+                F.lit(f"{entity.name}.{c.name} is required"))).otherwise(checked)
+        if c.width is not None:
+            checked = F.when(F.length(col) > c.width, F.raise_error(
+                F.concat(F.lit(f"{entity.name}.{c.name} is longer than {c.width}: "), col))
+            ).otherwise(checked)
+        cols.append(checked.cast(c.core_type).alias(c.name))
+    return df.select(*cols)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from warestar.concurrency import run_concurrently
 from warestar.operators.joins import unmatched
 from warestar.operators.mart import build_table
 from warestar.sources.tables import (
@@ -50,8 +51,6 @@ def build_mart(spark: SparkSession, core: dict[str, DataFrame], warehouse: Wareh
     is replaced except ``dim_nation``, which must not exist yet; the other
     tables are still built when it does, and the error is raised afterwards.
     """
-    from warestar.plans.core import run_concurrently
-
     def build(name: str):
         def run() -> Exception | None:
             try:
@@ -104,7 +103,5 @@ def refresh_mart(spark: SparkSession, core: dict[str, DataFrame], warehouse: War
 def mart_row_counts(spark: SparkSession, warehouse: Warehouse,
                     tables: tuple[str, ...] = MART_TABLES) -> dict[str, int]:
     """Rows of each mart table, counted concurrently from Parquet footers."""
-    from warestar.plans.core import run_concurrently
-
     return run_concurrently({name: (lambda n=name: row_count(spark, warehouse.mart(n)))
                              for name in tables})

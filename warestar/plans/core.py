@@ -11,28 +11,16 @@ CORE, not a second cleansing.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warestar.concurrency import run_concurrently
 from warestar.operators.cleanse import cleanse
 from warestar.sources.raw import loaded_before, read_all_raw, utc_instant
 from warestar.sources.tables import Warehouse, read_table, write_table
 from warestar.specs import ENTITIES
 
-# Concurrent Spark jobs submitted for independent table writes.
-PARALLEL_WRITES = 8
-
-
-def run_concurrently(tasks: dict[str, callable]) -> dict[str, object]:
-    """Run independent Spark actions from several driver threads, so small
-    tables do not wait for each other; raises the first failure."""
-    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
-        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 def raw_tables(spark: SparkSession, raw_dir: str,
                cutoff: str | dt.datetime | None = None) -> dict[str, DataFrame]:
     raws = read_all_raw(spark, raw_dir)

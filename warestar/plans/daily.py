@@ -24,6 +24,7 @@ from warestar.sources.tables import (
     join_path,
     new_run_root,
     read_table,
+    stream_glob,
     table_exists,
 )
 from warestar.specs import ENTITIES, MART_TABLES
@@ -33,6 +34,7 @@ from warestar.streaming.change_stream import (
     read_quarantine,
     start_cleanse,
 )
+from warestar.streaming.stage_watch import read_status, start_stage_watch
 
 
 def staged_lines_path(raw_dir: str) -> str:
@@ -290,9 +292,6 @@ def rerun_daily_cycle_empty(spark: SparkSession, raw_dir: str) -> DataFrame:
 def watch_stage_and_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Watch the stage as a stream and load each new file version into RAW;
     one row per version seen with its status and rows loaded."""
-    from warestar.streaming.stage_watch import read_status, start_stage_watch
-    from warestar.sources.tables import stream_glob
-
     warehouse = Warehouse(new_run_root(spark, "watch_stage_and_load"))
     landed = {n: read_raw(spark, raw_table_path(raw_dir, n), e) for n, e in ENTITIES.items()}
     status_path = warehouse.path("stage_watch_status")

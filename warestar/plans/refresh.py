@@ -25,7 +25,8 @@ from warestar.operators.merge import (
     refresh_table,
     reload_dim_part,
 )
-from warestar.plans.core import as_of, materialize_core, raw_tables, run_concurrently
+from warestar.concurrency import run_concurrently
+from warestar.plans.core import as_of, materialize_core, raw_tables
 from warestar.sources.raw import utc_date, utc_instant
 from warestar.sources.tables import Warehouse, new_run_root, read_table, write_batch
 from warestar.specs import MART_TABLES, sources_of

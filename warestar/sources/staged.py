@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warestar.functions.text import integer_text, nullif_empty
+from warestar.concurrency import run_concurrently
 from warestar.operators.joins import broadcast_if_small
 from warestar.sources.tables import append_rows, read_table, write_table
 from warestar.specs import ENTITIES, Entity
@@ -190,8 +191,6 @@ def load_versions(spark: SparkSession, staged: DataFrame, status: DataFrame,
                               loaded_at)
         return lambda: append_rows(rows, raw_targets[name])
 
-    from warestar.plans.core import run_concurrently
-
     run_concurrently({n: append(n) for n in (entities or list(ENTITIES)) if n in has_lines})
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -120,11 +121,13 @@ def row_count(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been created at ``path``."""
-    from pyspark.errors import AnalysisException
+    """Whether a table has been created at ``path``.
 
+    A declared schema spares the check from reading Parquet footers; only the
+    path is resolved.
+    """
     try:
-        spark.read.option("recursiveFileLookup", "true").parquet(path)
+        spark.read.schema("_probe int").parquet(path)
     except AnalysisException:
         return False
     return True

@@ -5,7 +5,7 @@ import pytest
 from tests.helpers import assert_same_bag, bag, duck
 from warestar.plans import daily
 from warestar.plans import reference_sql as R
-from warestar.sources.tables import Warehouse, new_run_root
+from warestar.sources.tables import Warehouse, new_run_root, read_table
 from warestar.specs import ENTITIES
 from warestar.streaming.change_stream import read_core, read_quarantine
 
@@ -71,3 +71,17 @@ def test_quarantine_keeps_raw_text(spark, raw_dir):
 def test_stream_delivery_matches_reference(spark, raw_dir):
     assert_same_bag(daily.cleanse_all_streams(spark, raw_dir), duck(raw_dir),
                     R.CLEANSE_ALL_STREAMS_SQL)
+
+
+def test_command_line_cycle_builds_then_refreshes(spark, sf001, capsys):
+    from warestar.__main__ import main
+
+    root = new_run_root(spark, "cli")
+    main(["daily-cycle", "--landing", sf001, "--root", root])
+    first = capsys.readouterr().out
+    main(["daily-cycle", "--landing", sf001, "--root", root])
+    main(["dashboard", "--root", root])
+    assert "customer_number" in first
+    fact_rows = read_table(spark, Warehouse(root).mart("fact")).count()
+    second = {r[0]: r[2] for r in duck(sf001).execute(R.RERUN_DAILY_CYCLE_EMPTY_SQL).fetchall()}
+    assert fact_rows == second["fact"]

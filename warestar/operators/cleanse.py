@@ -76,7 +76,7 @@ def _fault_col(name: str) -> str:
 
 
 def with_faults(raw: DataFrame, entity: Entity, keep: list[str] | None = None,
-                keep_raw: bool = False) -> DataFrame:
+                keep_raw: bool = False, spread_rows: bool = True) -> DataFrame:
     """Cleansed CORE columns plus one ``_fault_<column>`` per column: the
     reason the value fails (``missing_required``, ``invalid_number``,
     ``invalid_date`` or ``too_long``) or NULL.
@@ -85,7 +85,8 @@ def with_faults(raw: DataFrame, entity: Entity, keep: list[str] | None = None,
     load lineage.  With ``keep_raw`` the RAW values are kept as ``_raw_<name>``
     so a quarantine row can show what arrived.  Everything is one projection
     of built-in expressions, so it compiles into the scan's code-generated
-    stage.
+    stage.  ``spread_rows=False`` skips spreading a single-split input, for
+    readers that stop early such as a preview.
     """
     values, faults = [], []
     for name in entity.column_names:
@@ -95,7 +96,8 @@ def with_faults(raw: DataFrame, entity: Entity, keep: list[str] | None = None,
     extra = [F.col(c) for c in (keep or [])]
     if keep_raw:
         extra += [F.col(c).alias(f"_raw_{c}") for c in entity.column_names]
-    return spread(raw).select(*values, *extra, *faults)
+    source = spread(raw) if spread_rows else raw
+    return source.select(*values, *extra, *faults)
 
 
 def is_valid(entity: Entity) -> Column:

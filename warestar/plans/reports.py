@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warestar.operators import dashboard
-from warestar.operators.cleanse import fault_counts, inserts, is_valid, with_faults
+from warestar.operators.cleanse import fault_counts, inserts, is_valid, valid_rows, with_faults
 from warestar.operators.merge import build_mart, mart_row_counts, refresh_table
 from warestar.plans.core import core_tables, materialize_core, raw_tables
 from warestar.plans.marts import counts_frame
@@ -133,8 +133,11 @@ def layer_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def preview_core_lineitem(spark: SparkSession, raw_dir: str, rows: int = 100) -> DataFrame:
-    """Spot check: up to ``rows`` arbitrary CORE line rows."""
-    return core_tables(spark, raw_dir)["lineitem"].limit(rows)
+    """Spot check: up to ``rows`` arbitrary CORE line rows; the scan stops
+    once enough valid rows are found."""
+    raw = raw_tables(spark, raw_dir)["lineitem"]
+    lines = with_faults(inserts(raw), ENTITIES["lineitem"], spread_rows=False)
+    return valid_rows(lines, ENTITIES["lineitem"]).limit(rows)
 
 
 def distinct_keys_approx(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -18,8 +18,9 @@ import regex
 
 #: How the byte-level pre-tokenizer cuts a text into pieces encoded one by one.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded runs of each kind remembered at most, and their longest length in bytes.
-REMEMBERED, LONGEST_REMEMBERED = 300_000, 40
+#: How many encoded runs of each kind are remembered, and how long they may be.
+#: Common words come early, so the first ones are the ones to keep.
+REMEMBERED, LONGEST_REMEMBERED = 400_000, 40
 #: A blank followed by more white space or nothing: not a place to cut.
 BLANK_IN_RUN = re.compile(r" (?:\s|\Z)")
 
@@ -64,7 +65,7 @@ class BytePairCodec:
             if whole not in self.made:
                 self.made[whole], self.parts[whole] = k, pair
         self.never = never
-        self.fits = lru_cache(1 << 20)(self._fits)
+        self.fits = lru_cache(1 << 18)(self._fits)
         self.tokens = ahocorasick.Automaton()
         for token, i in ids.items():
             if i not in self.parts or self._fits(*self.parts[i], self.made[i]):
@@ -104,11 +105,15 @@ class BytePairCodec:
     def encode_piece(self, piece: str) -> tuple[int, ...]:
         """The ids of one piece."""
         text = piece.encode().decode("latin-1")
-        last, size, fits = [-1] * len(text), [0] * len(text), self.fits
+        last, size, fits = [None] * len(text), [0] * len(text), self.fits
         for end, (length, token) in self.tokens.iter(text):
-            start = end - length
-            if last[end] < 0 and (start < 0 or last[start] >= 0 and fits(last[start], token)):
-                last[end], size[end] = token, length
+            if last[end] is None:
+                if length > end:
+                    last[end], size[end] = token, length
+                else:
+                    before = last[end - length]
+                    if before is not None and fits(before, token):
+                        last[end], size[end] = token, length
         ids, at = [], len(text) - 1
         while at >= 0:
             ids.append(last[at])
@@ -127,9 +132,7 @@ class BytePairCodec:
 
     @staticmethod
     def _remember(known: dict[str, tuple[int, ...]], run: str, ids: tuple[int, ...]) -> None:
-        if len(run) <= LONGEST_REMEMBERED:
-            if len(known) >= REMEMBERED:
-                known.clear()
+        if len(known) < REMEMBERED and len(run) <= LONGEST_REMEMBERED:
             known[run] = ids
 
     def encode(self, text: str) -> list[int]:

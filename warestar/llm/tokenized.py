@@ -6,6 +6,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,11 @@ def decoded(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
         codec = _codec(shared.value)
-        return pa.array([codec.decode(own.values.to_pylist() if own.is_valid else []) for own in column], pa.string())
+        texts = []
+        for part in (column.slice(k, 500) for k in range(0, len(column), 500)):
+            ends = np.cumsum(part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            ids = part.flatten().to_numpy(zero_copy_only=False).tolist()
+            texts += [codec.decode(ids[start:end]) for start, end in zip([0, *ends[:-1]], ends)]
+        return pa.array(texts, pa.string())
 
     return decode(ids)

@@ -32,7 +32,8 @@ from warestar.llm.stored import Workspace
 from warestar.llm.words import shingle_hashes, text_blocks, word_hashes
 
 RANGES = 1 << 16
-PROFILE_BINS = 64
+PROFILE_BINS = 256
+MOST_IN_BIN = (1 << 15) - 1
 _LOW = np.uint64((1 << 48) - 1)
 
 
@@ -81,7 +82,7 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, most_bytes: int = 1 << 23
 
 def _prefixes(width: int, percent: int, ranks: np.ndarray) -> Callable:
     schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int32()), ("digest", pa.binary()),
-                        ("profile", pa.list_(pa.int32())), ("prefix", pa.list_(pa.int64()))])
+                        ("profile", pa.list_(pa.int16())), ("prefix", pa.list_(pa.int64()))])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
@@ -90,7 +91,7 @@ def _prefixes(width: int, percent: int, ranks: np.ndarray) -> Callable:
                 length = n - -(-percent * n // 100) + 1 if n else 0
                 profile = np.bincount((members & np.uint64(PROFILE_BINS - 1)).astype(np.int64), minlength=PROFILE_BINS)
                 yield (doc_id, n, hashlib.blake2b(members.tobytes(), digest_size=16).digest(),
-                       profile.astype(np.int32), members[:length].view(np.int64))
+                       np.minimum(profile, MOST_IN_BIN).astype(np.int16), members[:length].view(np.int64))
         return _batches(rows(), schema)
     return describe
 
@@ -123,7 +124,9 @@ class _Verifier:
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (``a``, ``b``, with sizes ``n_a``, ``n_b``) that are similar."""
-        common = F.aggregate(F.zip_with("profile_a", "profile_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+        # A full bin stands for any number.
+        common = F.aggregate(F.zip_with("profile_a", "profile_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"),
+                             lambda x, y: x + F.when(y == MOST_IN_BIN, F.lit(1 << 40)).otherwise(y.cast("long")))
         left = self.work.store(
             self._with(pairs.distinct(), self.profiles, "profile")
             .where(_similar(common, F.col("n_a"), F.col("n_b"), self.percent)).select("a", "b", "n_a", "n_b"))
@@ -159,13 +162,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 
     sets = work.store(texts.mapInArrow(
         _prefixes(width, percent, ranks),
-        "doc_id long, n int, digest binary, profile array<int>, prefix array<long>"))
+        "doc_id long, n int, digest binary, profile array<short>, prefix array<long>"))
     classes = sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     first = classes.select(F.col("first_id").alias("doc_id"))
     entries = (sets.select("doc_id", "n", "prefix").join(first, "doc_id", "left_semi")
                .select("doc_id", "n", F.posexplode("prefix").alias("pos", "gram")))
     repeated = entries.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1")
-    entries = work.store(entries.join(repeated.select("gram"), "gram", "left_semi"))
+    repeated = work.store(repeated.select("gram"))
+    may_repeat = bloom_filter(work, repeated)
+    entries = work.store(entries.where(may_repeat(F.col("gram"))).join(repeated, "gram", "left_semi"))
 
     def rest(n: str, pos: str) -> Column:
         return F.col(n) - F.col(pos)
@@ -201,6 +206,6 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     members = (sets.where("n > 0").select("doc_id", "digest").join(classes, "digest")
                .join(components(work, links), F.col("first_id") == F.col("node"), "left")
                .select(F.col("doc_id").alias("member"), F.coalesce("component", "first_id").alias("component_id")))
-    return (sets.select("doc_id", F.col("n").cast("long").alias("n_shingles"))
-            .join(members.distinct(), F.col("doc_id") == F.col("member"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    return work.finish(sets.select("doc_id", F.col("n").cast("long").alias("n_shingles"))
+                       .join(members.distinct(), F.col("doc_id") == F.col("member"), "left")
+                       .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -57,6 +57,12 @@ def test_integer_text_rounds_half_away_from_zero(spark):
                    (None, False), (None, False), (None, True)]
 
 
+def test_integer_text_takes_all_of_64_bits_and_rounds_once(spark):
+    most = 2 ** 63 - 1
+    got = _eval(spark, ["9000000000000000001", str(most), str(most + 1), "0.49999999999", "-0.5"], integer_text)
+    assert got == [(9000000000000000001, True), (most, True), (None, False), (0, True), (-1, True)]
+
+
 def test_enforce_contract_fails_on_bad_rows(spark):
     from pyspark.errors import PySparkException
 

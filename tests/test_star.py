@@ -6,7 +6,7 @@ All rows here are made up for the test; only the keys matter.
 import pytest
 from pyspark.sql import functions as F
 
-from warestar.operators.dashboard import customers_by_nation
+from warestar.operators.dashboard import customers_by_nation, orders_by_nation, suppliers_by_customer_nation
 from warestar.operators.merge import build_mart, mart_row_counts, refresh_mart
 from warestar.sources.tables import Warehouse, new_run_root, read_table
 from warestar.specs import ENTITIES
@@ -69,6 +69,15 @@ def built(spark):
     return warehouse, counts
 
 
+def test_orders_and_suppliers_per_nation(spark, built):
+    """Counted by hand: lines without a nation belong to orders 4, 5 and 6."""
+    fact, nation = (read_table(spark, built[0].mart(t)) for t in ("fact", "dim_nation"))
+    orders = [(r.order_number, r.n_name) for r in orders_by_nation(fact, nation).collect()]
+    assert orders == [(3, None), (2, "N10"), (1, "N20")]
+    suppliers = {r.n_name: r.supplier_number for r in suppliers_by_customer_nation(fact, nation).collect()}
+    assert suppliers == {"N10": 2, "N20": 1, None: 1}
+
+
 def test_first_build(spark, built):
     warehouse, counts = built
     assert counts["fact"] == 7 and counts["dim_lineitem"] == 7

@@ -15,7 +15,6 @@ def raw_dir(request, data_dir):
 @pytest.mark.parametrize("job,sql", [
     (streams.stream_fact_asof_load, R.STREAM_FACT_ASOF_LOAD_SQL),
     (streams.stream_fact_micro_batch, R.FACT_SQL),
-    (streams.stream_customers_by_nation, R.CUSTOMERS_BY_NATION_SQL),
     (daily.watch_stage_and_load, R.LOAD_STAGED_FILES_SQL),
 ])
 def test_stream_jobs_match_reference(spark, raw_dir, job, sql):

@@ -70,10 +70,11 @@ def integer_text(c: Column) -> tuple[Column, Column]:
     """Delivered text of an integer field as a 64-bit integer.
 
     Fractions round half away from zero (``902.5`` gives 903).  Returns
-    ``(value, valid)``; text that is no decimal number is invalid.
+    ``(value, valid)``; text that is no decimal number, or one beyond 64 bits,
+    is invalid.
     """
     as_decimal = F.when(c.rlike(DECIMAL_PATTERN),
-                        F.round(c.try_cast("decimal(38,10)"), 0))
+                        c.try_cast("decimal(38,0)"))
     value = as_decimal.try_cast("long")
     return value, c.isNull() | value.isNotNull()
 

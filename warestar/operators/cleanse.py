@@ -55,28 +55,12 @@ def _value_and_fault(entity: Entity, name: str) -> tuple[Column, Column]:
     return value, fault
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's task slots when the input arrives in
-    fewer partitions than that, as a single large file does.
-
-    Cleansing costs CPU per row; a RAW table of many files already has at
-    least as many splits as slots and is left as it is, as is a stream (its
-    micro-batches are spread when they are cleansed in ``foreachBatch``).
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def _fault_col(name: str) -> str:
     return f"_fault_{name}"
 
 
 def with_faults(raw: DataFrame, entity: Entity, keep: list[str] | None = None,
-                keep_raw: bool = False, spread_rows: bool = True) -> DataFrame:
+                keep_raw: bool = False) -> DataFrame:
     """Cleansed CORE columns plus one ``_fault_<column>`` per column: the
     reason the value fails (``missing_required``, ``invalid_number``,
     ``invalid_date`` or ``too_long``) or NULL.
@@ -85,8 +69,7 @@ def with_faults(raw: DataFrame, entity: Entity, keep: list[str] | None = None,
     load lineage.  With ``keep_raw`` the RAW values are kept as ``_raw_<name>``
     so a quarantine row can show what arrived.  Everything is one projection
     of built-in expressions, so it compiles into the scan's code-generated
-    stage.  ``spread_rows=False`` skips spreading a single-split input, for
-    readers that stop early such as a preview.
+    stage.
     """
     values, faults = [], []
     for name in entity.column_names:
@@ -96,8 +79,7 @@ def with_faults(raw: DataFrame, entity: Entity, keep: list[str] | None = None,
     extra = [F.col(c) for c in (keep or [])]
     if keep_raw:
         extra += [F.col(c).alias(f"_raw_{c}") for c in entity.column_names]
-    source = spread(raw) if spread_rows else raw
-    return source.select(*values, *extra, *faults)
+    return raw.select(*values, *extra, *faults)
 
 
 def is_valid(entity: Entity) -> Column:

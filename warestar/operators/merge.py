@@ -44,18 +44,19 @@ def merge_insert_only(spark: SparkSession, source: DataFrame, target_path: str,
 
 
 def build_mart(spark: SparkSession, core: dict[str, DataFrame], warehouse: Warehouse,
-               tables: tuple[str, ...] = MART_TABLES) -> dict[str, int]:
+               tables: tuple[str, ...] = MART_TABLES, replace: bool = False) -> dict[str, int]:
     """First build of the mart tables; returns the rows written to each.
 
     The tables are independent, so their jobs run concurrently.  Every table
     is replaced except ``dim_nation``, which must not exist yet; the other
     tables are still built when it does, and the error is raised afterwards.
+    With ``replace`` it is replaced too, as after an interrupted first build.
     """
     def build(name: str):
         def run() -> Exception | None:
             try:
                 write_table(build_table(name, core), warehouse.mart(name),
-                            replace=(name != "dim_nation"))
+                            replace=replace or name != "dim_nation")
             except Exception as exc:
                 if name != "dim_nation":
                     raise

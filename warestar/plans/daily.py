@@ -25,6 +25,7 @@ from warestar.sources.tables import (
     new_run_root,
     read_table,
     stream_glob,
+    is_complete,
     table_exists,
 )
 from warestar.specs import ENTITIES, MART_TABLES
@@ -253,16 +254,17 @@ def ingest_lineitem(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def daily_cycle(spark: SparkSession, raw_dir: str, warehouse: Warehouse) -> DataFrame:
     """One daily cycle: load staged files, drain all eight cleanse streams,
-    build the mart if it is absent or refresh it otherwise, and register and
-    return the dashboard view.  The refresh starts only after every stream
+    build the mart tables that are absent or were left incomplete, refresh the
+    mart if it had any, and register and return the dashboard view.  The refresh starts only after every stream
     has finished."""
     load_stage(spark, raw_dir, warehouse)
     cleanse_streams(spark, raw_dir, warehouse)
     core = core_of(spark, warehouse)
-    if table_exists(spark, warehouse.mart("dim_nation")):
+    missing = tuple(t for t in MART_TABLES if not is_complete(spark, warehouse.mart(t)))
+    if missing:
+        build_mart(spark, core, warehouse, missing, replace=True)
+    if len(missing) < len(MART_TABLES):
         refresh_mart(spark, core, warehouse)
-    else:
-        build_mart(spark, core, warehouse)
     return register_dashboard(read_table(spark, warehouse.mart("fact")),
                               read_table(spark, warehouse.mart("dim_nation")))
 

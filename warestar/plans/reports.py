@@ -136,7 +136,7 @@ def preview_core_lineitem(spark: SparkSession, raw_dir: str, rows: int = 100) ->
     """Spot check: up to ``rows`` arbitrary CORE line rows; the scan stops
     once enough valid rows are found."""
     raw = raw_tables(spark, raw_dir)["lineitem"]
-    lines = with_faults(inserts(raw), ENTITIES["lineitem"], spread_rows=False)
+    lines = with_faults(inserts(raw), ENTITIES["lineitem"])
     return valid_rows(lines, ENTITIES["lineitem"]).limit(rows)
 
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from warestar.functions.text import integer_text, nullif_empty
 from warestar.concurrency import run_concurrently
-from warestar.operators.joins import broadcast_if_small
 from warestar.sources.tables import append_rows, read_table, write_table
 from warestar.specs import ENTITIES, Entity
 
@@ -34,10 +33,6 @@ LOADED = "loaded"
 SKIPPED = "skipped"
 REJECTED = "rejected"
 
-# Versions listed at most this many per load, so their paths can be pushed
-# into the RAW lineage scan as a literal filter.
-MAX_VERSIONS_PER_LOAD = 100_000
-
 
 def entity_of_path(path: Column) -> Column:
     """Entity name from the staged file's base name; NULL for other files."""
@@ -48,17 +43,12 @@ def entity_of_path(path: Column) -> Column:
     return out
 
 
-# An integer field as delivered: an optional sign and up to 18 integer digits
-# (so it always fits 64 bits), with an optional fraction that the load rounds.
-INTEGER_TEXT_PATTERN = r"^[+-]?([0-9]{1,18}([.][0-9]*)?|[.][0-9]+)$"
-
-
 def _entity_reason(fields: Column, e: Entity) -> Column:
     """The first fault of a split line of entity ``e``, or NULL."""
     def field(i: int) -> Column:
         return nullif_empty(fields.getItem(i))
 
-    bad_int = [field(i).isNotNull() & ~field(i).rlike(INTEGER_TEXT_PATTERN)
+    bad_int = [~integer_text(field(i))[1]
                for i, c in enumerate(e.columns) if c.raw_type == "long"]
     missing = [field(i).isNull() for i, c in enumerate(e.columns) if c.required]
     any_of = (lambda cs: reduce(lambda a, b: a | b, cs) if cs else F.lit(False))
@@ -122,30 +112,18 @@ def file_versions(staged: DataFrame) -> DataFrame:
                     F.coalesce("malformed", F.lit(0)).alias("malformed")))
 
 
-def loaded_versions(raw_tables: dict[str, DataFrame], paths: list[str] | None = None) -> DataFrame:
-    """Distinct (file_path, file_modified) already present in any RAW table.
-
-    With ``paths``, the RAW scans read only rows of those staged paths, which
-    Parquet skips by row-group statistics.
-    """
-    parts = []
-    for df in raw_tables.values():
-        lineage = df.select(F.col("src_file").alias("file_path"),
-                            F.col("src_modified").alias("file_modified"))
-        if paths is not None:
-            lineage = lineage.filter(F.col("file_path").isin(paths))
-        parts.append(lineage)
-    return reduce(DataFrame.unionByName, parts).distinct()
+def loaded_versions(raw_tables: dict[str, DataFrame]) -> DataFrame:
+    """Distinct (file_path, file_modified) already present in any RAW table."""
+    return reduce(DataFrame.unionByName, [
+        df.select(F.col("src_file").alias("file_path"), F.col("src_modified").alias("file_modified"))
+        for df in raw_tables.values()]).distinct()
 
 
 def version_status(staged: DataFrame, raw_tables: dict[str, DataFrame]) -> DataFrame:
     """Status of each staged version: ``skipped``, ``rejected`` or ``loaded``,
     with ``rows_loaded`` (its data lines when loaded, else 0)."""
     versions = file_versions(staged)
-    paths = [r[0] for r in versions.select("file_path").distinct()
-             .limit(MAX_VERSIONS_PER_LOAD + 1).collect()]
-    done = loaded_versions(raw_tables, paths if len(paths) <= MAX_VERSIONS_PER_LOAD else None)
-    done = done.withColumn("_done", F.lit(True))
+    done = loaded_versions(raw_tables).withColumn("_done", F.lit(True))
     status = (F.when(F.col("_done"), F.lit(SKIPPED))
               .when(F.col("malformed") > 0, F.lit(REJECTED))
               .when(F.col("entity").isNull(), F.lit(REJECTED))
@@ -180,8 +158,7 @@ def load_versions(spark: SparkSession, staged: DataFrame, status: DataFrame,
     All lines of one run share one ``loaded_at``.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
-    to_load = broadcast_if_small(
-        status.filter(F.col("status") == F.lit(LOADED)).select("file_path", "file_modified"))
+    to_load = status.filter(F.col("status") == F.lit(LOADED)).select("file_path", "file_modified")
     lines = parse_lines(staged).join(to_load, ["file_path", "file_modified"], "left_semi")
     has_lines = {r.entity for r in status.filter(F.col("status") == F.lit(LOADED))
                  .select("entity").distinct().collect()}

@@ -36,8 +36,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for durable job state.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  On a cluster this must name a shared file system; a local
-    temporary folder is used only when the session names none, as in tests.
+    directory).  On a cluster this must name a shared file system, and a session
+    without one is an error; a local session, as in tests, gets a temporary
+    folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -45,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     import tempfile
 
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="warestar-"))
@@ -133,6 +136,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write of a table or batch at ``path`` has finished.
+
+    Spark leaves a marker once all files are in place; a folder that an
+    interrupted write left behind has none.
+    """
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(join_path(path, "_SUCCESS"))
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 class Warehouse:
     """Paths of one warehouse root."""
 

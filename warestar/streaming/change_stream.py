@@ -28,6 +28,10 @@ from warestar.specs import ENTITIES, Entity
 # Files per micro-batch, which bounds the size of one batch on large backlogs.
 MAX_FILES_PER_TRIGGER = 1000
 
+# A file stream ignores files dated this long before the newest it has seen.
+# Backfills and copies keep old dates, so no file may count as too old.
+MAX_FILE_AGE = "36500d"
+
 QUARANTINE_COLUMNS = ["column_name", "reason"]
 
 
@@ -38,11 +42,13 @@ def change_stream(spark: SparkSession, raw_paths: list[str], entity: Entity,
     Several locations (for example the landed history and this warehouse's
     own loads) form one stream, each tracked by the checkpoint on its own.
     Each location is read through a glob, which may match nothing until the
-    first load lands there.
+    first load lands there, and with its subfolders, where batch loads land.
     """
     streams = [
         spark.readStream.schema(entity.raw_schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
+        .option("recursiveFileLookup", "true")
         .parquet(stream_glob(p))
         for p in raw_paths
     ]

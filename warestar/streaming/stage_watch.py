@@ -1,8 +1,9 @@
 """Watch the stage and load each new file version into RAW as it appears.
 
 The stage is read as a stream of staged lines (``file_path``,
-``file_modified``, ``file_size``, ``line_no``, ``line``); a file version
-arrives whole within one micro-batch.  Each batch decides the status of its
+``file_modified``, ``file_size``, ``line_no``, ``line``).  The lines of one file
+version may arrive in several batches: the batch that completes it, by size,
+takes all its lines from the stage.  Each batch decides the status of these
 versions against the landed RAW tables and every version seen by earlier
 batches, records that status, and only then loads the ``loaded`` versions.
 Status and loads are written to per-batch locations that a replayed batch
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from warestar.operators.joins import broadcast_if_small
 from warestar.sources.staged import LOADED, SKIPPED, file_versions, loaded_versions
 from warestar.sources.staged import parse_lines, typed_raw_rows
-from warestar.sources.tables import join_path, read_table, table_exists, write_batch
+from warestar.sources.tables import is_complete, join_path, read_table, write_batch
 from warestar.specs import ENTITIES
+from warestar.streaming.change_stream import MAX_FILE_AGE
 
 STAGED_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType(), True),
@@ -47,39 +48,40 @@ def _batch_name(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def watch_batch(spark: SparkSession, landed_raw: dict[str, DataFrame], raw_targets: dict[str, str],
-                status_path: str):
+def watch_batch(spark: SparkSession, stage_path: str, landed_raw: dict[str, DataFrame],
+                raw_targets: dict[str, str], status_path: str):
     """The ``foreachBatch`` function of the stage watch."""
+    version = ["file_path", "file_modified"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         name = _batch_name(batch_id)
         here = join_path(status_path, name)
-        if not table_exists(spark, here):
+        staged = spark.read.schema(STAGED_SCHEMA).parquet(stage_path)
+        if not is_complete(spark, here):
             earlier = (read_table(spark, status_path, STATUS_SCHEMA)
-                       .filter(F.col("batch_id") < F.lit(batch_id))
-                       .select("file_path", "file_modified"))
-            seen = loaded_versions(landed_raw).unionByName(earlier).distinct() \
-                .withColumn("_seen", F.lit(True))
-            versions = file_versions(batch)
+                       .filter(F.col("batch_id") < F.lit(batch_id)).select(*version))
+            arrived = batch.select(*version).distinct().join(earlier, version, "left_anti")
+            lines = staged.join(arrived, version, "left_semi")
+            # Each line counts with its line end, which the last one may lack.
+            whole = (lines.groupBy(*version)
+                     .agg(F.sum(F.octet_length("line") + 1).alias("bytes"), F.max("file_size").alias("size"))
+                     .filter(F.col("bytes") + 1 >= F.col("size")).select(*version))
+            loaded = loaded_versions(landed_raw).withColumn("_seen", F.lit(True))
             status = (F.when(F.col("_seen"), F.lit(SKIPPED))
                       .when((F.col("malformed") > 0) | F.col("entity").isNull(), F.lit("rejected"))
                       .otherwise(F.lit(LOADED)))
-            report = (versions.join(seen, ["file_path", "file_modified"], "left")
-                      .select("file_path", "file_modified", "entity", status.alias("status"),
+            report = (file_versions(lines.join(whole, version, "left_semi")).join(loaded, version, "left")
+                      .select(*version, "entity", status.alias("status"),
                               F.when(status == F.lit(LOADED), F.col("data_lines"))
                               .otherwise(F.lit(0)).cast("long").alias("rows_loaded"),
                               F.lit(batch_id).cast("long").alias("batch_id"),
                               F.lit(dt.datetime.now(dt.timezone.utc)).alias("loaded_at")))
             write_batch(report, status_path, name)
-        report = read_table(spark, here, STATUS_SCHEMA)
-        # The load time recorded with the status, so a replayed batch reuses it.
-        loaded_at = report.agg(F.max("loaded_at")).collect()[0][0]
-        to_load = broadcast_if_small(report.filter(F.col("status") == F.lit(LOADED))
-                                     .select("file_path", "file_modified"))
-        lines = parse_lines(batch).join(to_load, ["file_path", "file_modified"], "left_semi")
-        for entity, e in ENTITIES.items():
-            rows = typed_raw_rows(lines.filter(F.col("entity") == F.lit(entity)), e,
-                                  loaded_at)
+        to_load = read_table(spark, here, STATUS_SCHEMA).filter(F.col("status") == F.lit(LOADED))
+        lines = parse_lines(staged).join(to_load.select(*version), version, "left_semi")
+        # At most one row per entity; the recorded load time is reused by a replayed batch.
+        for entity, loaded_at in to_load.groupBy("entity").agg(F.max("loaded_at")).collect():
+            rows = typed_raw_rows(lines.filter(F.col("entity") == F.lit(entity)), ENTITIES[entity], loaded_at)
             write_batch(rows, raw_targets[entity], f"watch-{name}")
 
     return write
@@ -92,9 +94,10 @@ def start_stage_watch(spark: SparkSession, stage_path: str, landed_raw: dict[str
     write_batch(spark.createDataFrame([], STATUS_SCHEMA), status_path, "created")
     stream = (spark.readStream.schema(STAGED_SCHEMA)
               .option("maxFilesPerTrigger", files_per_trigger)
+              .option("maxFileAge", MAX_FILE_AGE)
               .parquet(stage_path))
     writer = (stream.writeStream
-              .foreachBatch(watch_batch(spark, landed_raw, raw_targets, status_path))
+              .foreachBatch(watch_batch(spark, stage_path, landed_raw, raw_targets, status_path))
               .option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 

@@ -49,10 +49,8 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id
     hashed = work.store(
         texts.select("doc_id", "plain", length, prefix).withColumn("survives", survives)
         .select("doc_id", "survives", (digest if hash_all else F.when(F.col("survives"), digest)).alias("text_sha256")))
-    groups = (hashed.where("survives").groupBy("text_sha256")
-              .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-              .where("group_size > 1"))
-    keep_id = F.coalesce("keep_id", "doc_id")
-    return (hashed.join(groups, "text_sha256", "left")
-            .select("doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-                    keep_id.eqNullSafe(F.col("doc_id")).alias("kept"), "text_sha256"))
+    survivors, unique = hashed.where("survives"), hashed.where("not survives")
+    groups = survivors.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    found = (survivors.join(groups, "text_sha256")
+             .unionByName(unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})))
+    return found.select("doc_id", "keep_id", "group_size", F.col("keep_id").eqNullSafe(F.col("doc_id")).alias("kept"), "text_sha256")

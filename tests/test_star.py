@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from warestar.operators.dashboard import customers_by_nation, orders_by_nation, suppliers_by_customer_nation
-from warestar.operators.merge import build_mart, mart_row_counts, refresh_mart
+from warestar.operators.merge import build_mart, mart_row_counts, refresh_mart, refresh_table
 from warestar.sources.tables import Warehouse, new_run_root, read_table
 from warestar.specs import ENTITIES
 
@@ -78,6 +78,14 @@ def test_orders_and_suppliers_per_nation(spark, built):
     assert suppliers == {"N10": 2, "N20": 1, None: 1}
 
 
+def test_dashboard_while_a_refresh_is_writing(spark, built):
+    """The fact table has its new customer 105 already; dim_nation is still the old one."""
+    more = {"customer": [{"c_custkey": 105, "c_nationkey": 10}], "orders": [{"o_orderkey": 7, "o_custkey": 105}],
+            "lineitem": [{"l_orderkey": 7, "l_linenumber": 1, "l_partkey": 7, "l_suppkey": 70}]}
+    refresh_table(spark, "fact", _core(spark, more), built[0])
+    assert _dashboard(spark, built[0]) == [(1, ""), (1, "N20"), (3, "N10")]
+
+
 def test_first_build(spark, built):
     warehouse, counts = built
     assert counts["fact"] == 7 and counts["dim_lineitem"] == 7

@@ -1,8 +1,8 @@
 """CORE as cleansed RAW.
 
 CORE X is the cleansing of every INSERT row of RAW X.  ``core_tables`` derives
-it lazily, so a job that reads CORE once prunes the RAW scan to the columns it
-needs.  ``materialize_core`` writes it once as tables (with each row's RAW load
+it lazily, for a job that reads CORE once; as every field is checked, the RAW
+scan reads all columns.  ``materialize_core`` writes it once as tables (with each row's RAW load
 time) for jobs that read CORE many times or replay history: replaying RAW as
 it stood before a load time is then a filter on ``loaded_at`` over written
 CORE, not a second cleansing.

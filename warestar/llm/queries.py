@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from warestar.llm.exact_dedup import exact_duplicates
 from warestar.llm.language_id import fit_language_filter, identify_language
+from warestar.llm.line_dedup import remove_repeated_chunks
 from warestar.llm.nearest import nearest_neighbours
 from warestar.llm.ngram_join import near_duplicates
 from warestar.llm.personal_data import find_personal_data
@@ -56,6 +57,11 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(spark, vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that stand in an earlier one."""
+    return remove_repeated_chunks(spark, _table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document."""
     docs = _table(spark, folder, "documents")

@@ -13,6 +13,7 @@ def duck(raw_dir: str):
     for e in ENTITIES:
         con.execute(f"CREATE VIEW raw_{e} AS SELECT * FROM '{raw_dir}/raw_{e}.parquet'")
     con.execute(f"CREATE VIEW staged_lines AS SELECT * FROM '{raw_dir}/staged_lines.parquet'")
+    con.execute(f"CREATE VIEW redelivered_lines AS SELECT * FROM '{raw_dir}/redelivered_lines.parquet'")
     con.execute("SET TimeZone = 'UTC'")
     return con
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warestar.operators.joins import broadcast_if_small
 
 DASHBOARD_VIEW = "customers_by_nation"
 
@@ -31,8 +30,7 @@ def distinct_per_nation(fact: DataFrame, value: str, out: str, approx: bool = Fa
 def label_with_nation(counts: DataFrame, dim_nation: DataFrame, out: str) -> DataFrame:
     """Attach ``n_name`` from every dim_nation row of the key; NULL without a
     match.  Largest first; order among ties is open."""
-    names = broadcast_if_small(dim_nation.select(F.col("n_nationkey").alias("_n_key"),
-                                                 "n_name"))
+    names = dim_nation.select(F.col("n_nationkey").alias("_n_key"), "n_name")
     return (counts.join(names, F.col("n_nationkey") == F.col("_n_key"), "left")
             .select(out, "n_name")
             .orderBy(F.col(out).desc()))
@@ -65,8 +63,7 @@ def customers_by_region(fact: DataFrame, dim_nation: DataFrame) -> DataFrame:
     two regions counts in both.
     """
     pairs = fact.select("n_nationkey", "c_custkey").distinct()
-    regions = broadcast_if_small(
-        dim_nation.select(F.col("n_nationkey").alias("_n_key"), "n_regionkey").distinct())
+    regions = dim_nation.select(F.col("n_nationkey").alias("_n_key"), "n_regionkey").distinct()
     return (pairs.join(regions, F.col("n_nationkey") == F.col("_n_key"), "left")
             .groupBy("n_regionkey")
             .agg(F.count_distinct(F.col("c_custkey")).cast("long").alias("customer_number")))

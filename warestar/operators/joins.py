@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and insert-only merge reads."""
+"""The anti join behind insert-only merges."""
 
 from __future__ import annotations
 
@@ -7,19 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count hinted for broadcast.  Nation and region stay far below it;
-# larger sides are left to the planner and adaptive execution, which broadcast
-# only what measures under spark.sql.autoBroadcastJoinThreshold at run time.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast for ``df`` only after checking it has at most ``max_rows``
-    rows; otherwise return it unchanged for a shuffle join."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def unmatched(source: DataFrame, target: DataFrame, keys: list[str] | tuple[str, ...],
               null_safe: bool = False) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warestar.operators.joins import broadcast_if_small
 
 FACT_COLUMNS = ["l_orderkey", "l_partkey", "l_suppkey", "c_custkey", "n_nationkey"]
 
@@ -35,7 +34,7 @@ def order_parents(orders: DataFrame, customer: DataFrame, nation: DataFrame) ->
     shuffling the line items only once, on the order key.
     """
     cust = customer.select(F.col("c_custkey"), F.col("c_nationkey"))
-    nat = broadcast_if_small(nation.select(F.col("n_nationkey").alias("_n_key")))
+    nat = nation.select(F.col("n_nationkey").alias("_n_key"))
     return (orders.select("o_orderkey", "o_custkey")
             .join(cust, F.col("o_custkey") == F.col("c_custkey"), "left")
             .join(nat, F.col("c_nationkey") == F.col("_n_key"), "left")
@@ -54,8 +53,7 @@ def build_fact(lineitem: DataFrame, orders: DataFrame, customer: DataFrame,
 
 def build_dim_nation(nation: DataFrame, region: DataFrame) -> DataFrame:
     """Nation with its region's name and comment flattened in."""
-    reg = broadcast_if_small(region.select(
-        F.col("r_regionkey"), F.col("r_name"), F.col("r_comment")))
+    reg = region.select("r_regionkey", "r_name", "r_comment")
     return (nation.join(reg, F.col("n_regionkey") == F.col("r_regionkey"), "left")
             .select(*DIM_NATION_COLUMNS))
 
@@ -119,8 +117,7 @@ def flatten_star(fact: DataFrame, dim_orders: DataFrame, dim_customer: DataFrame
     o = dim_orders.select(F.col("o_orderkey"), "o_orderdate", "o_orderstatus",
                           "o_totalprice")
     c = dim_customer.select(F.col("c_custkey").alias("_c_key"), "c_name", "c_mktsegment")
-    n = broadcast_if_small(dim_nation.select(F.col("n_nationkey").alias("_n_key"),
-                                             "n_name", "r_name"))
+    n = dim_nation.select(F.col("n_nationkey").alias("_n_key"), "n_name", "r_name")
     return (fact
             .join(o, F.col("l_orderkey") == F.col("o_orderkey"), "left")
             .join(c, F.col("c_custkey") == F.col("_c_key"), "left")

@@ -35,8 +35,9 @@ def merge_insert_only(spark: SparkSession, source: DataFrame, target_path: str,
     ``batch_name`` the new rows land in their own subdirectory of the table,
     which a retry of the same merge overwrites instead of appending twice.
     """
-    target = read_table(spark, target_path)
-    new_rows = unmatched(source.select(*target.columns), target, keys, null_safe)
+    # The source's schema spares each merge a job that reads the target's footers.
+    target = read_table(spark, target_path, source.schema)
+    new_rows = unmatched(source, target, keys, null_safe)
     if batch_name is None:
         append_rows(new_rows, target_path)
     else:

@@ -41,12 +41,12 @@ def core_tables(spark: SparkSession, raw_dir: str, cutoff: str | dt.datetime | N
 
 
 def materialize_core(spark: SparkSession, raws: dict[str, DataFrame],
-                     warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Write CORE of every entity under ``warehouse`` with each row's RAW
-    ``loaded_at``, sorted by it within files so load-time filters skip row
-    groups, and return reads of the written tables."""
+                     warehouse: Warehouse, keep: str = "loaded_at") -> dict[str, DataFrame]:
+    """Write CORE of every entity under ``warehouse`` with the time column
+    ``keep`` of each RAW row, sorted by it within files so filters on it skip
+    row groups, and return reads of the written tables."""
     def write(name: str, raw: DataFrame):
-        rows = cleanse(raw, ENTITIES[name], keep=["loaded_at"]).sortWithinPartitions("loaded_at")
+        rows = cleanse(raw, ENTITIES[name], keep=[keep]).sortWithinPartitions(keep)
         return lambda: write_table(rows, warehouse.core(name))
 
     run_concurrently({name: write(name, raw) for name, raw in raws.items()})

@@ -57,8 +57,18 @@ def _entity_reason(fields: Column, e: Entity) -> Column:
             .when(any_of(missing), F.lit(MISSING_REQUIRED)))
 
 
-def _of_file(e: Entity) -> Column:
+def split_by_entity(spark: SparkSession, staged: DataFrame, path: str) -> DataFrame:
+    """Write staged lines into one partition per entity, so that each entity's
+    checks and loads read its own lines only."""
+    staged.withColumn("entity", entity_of_path(F.col("file_path"))).write.mode("overwrite").partitionBy("entity").parquet(path)
+    schema = staged.schema.add("entity", "string")
+    return spark.read.schema(schema).parquet(path)
+
+
+def _of_file(staged: DataFrame, e: Entity) -> Column:
     """Lines of the staged files named after entity ``e``."""
+    if "entity" in staged.columns:
+        return F.col("entity").eqNullSafe(F.lit(e.name))
     path = F.col("file_path")
     return path.endswith("/" + e.file_name) | (path == F.lit(e.file_name))
 
@@ -75,15 +85,15 @@ def parse_lines(staged: DataFrame) -> DataFrame:
     compiles only its entity's checks.
     """
     data = staged.filter(F.col("line_no") > F.lit(1))
-    cols = [F.col(c) for c in staged.columns]
+    cols = [F.col(c) for c in staged.columns if c != "entity"]
     parts = []
     for e in ENTITIES.values():
         delim = "," if e.delimiter == "," else r"\|"
-        split = (data.filter(_of_file(e))
+        split = (data.filter(_of_file(staged, e))
                  .select(*cols, F.lit(e.name).alias("entity"),
                          F.split(F.col("line"), delim, -1).alias("fields")))
         parts.append(split.withColumn("reason", _entity_reason(F.col("fields"), e)))
-    known = reduce(lambda a, b: a | b, [_of_file(e) for e in ENTITIES.values()])
+    known = reduce(lambda a, b: a | b, [_of_file(staged, e) for e in ENTITIES.values()])
     parts.append(data.filter(~known).select(
         *cols, F.lit(None).cast("string").alias("entity"),
         F.split(F.col("line"), r"\|", -1).alias("fields"),
@@ -179,8 +189,10 @@ def load_staged(spark: SparkSession, staged: DataFrame, raw_tables: dict[str, Da
 
     The status of every version is written to ``status_path`` before any RAW
     append, so the report and the load agree even when tasks are retried, and
-    the report still describes this run after the load.
+    the report still describes this run after the load.  The lines are first
+    written by entity beside it, which spares each entity the others' lines.
     """
+    staged = split_by_entity(spark, staged, f"{status_path}-lines")
     status = version_status(staged, raw_tables)
     if entities is not None:
         status = status.filter(F.col("entity").isin(entities))

@@ -28,7 +28,7 @@ from warestar.operators.merge import (
 from warestar.concurrency import run_concurrently
 from warestar.plans.core import as_of, materialize_core, raw_tables
 from warestar.sources.raw import utc_date, utc_instant
-from warestar.sources.tables import Warehouse, new_run_root, read_table, write_batch
+from warestar.sources.tables import Warehouse, join_path, new_run_root, read_table, write_batch, write_table
 from warestar.specs import MART_TABLES, sources_of
 
 # Load time that splits the replayed history into its two waves.
@@ -52,12 +52,12 @@ class Replay:
     def build(self, tables: tuple[str, ...] = MART_TABLES) -> dict[str, int]:
         return build_mart(self.spark, self.first_wave, self.warehouse, tables)
 
-    def merge(self, table: str) -> None:
+    def merge(self, table: str, batch_name: str | None = None) -> None:
         if table == "dim_part":
             empty_dim_part(self.spark, self.warehouse)
             reload_dim_part(self.spark, self.full, self.warehouse)
         else:
-            refresh_table(self.spark, table, self.full, self.warehouse)
+            refresh_table(self.spark, table, self.full, self.warehouse, batch_name)
 
     def refresh(self) -> str:
         return refresh_mart(self.spark, self.full, self.warehouse)
@@ -153,12 +153,16 @@ def fact_unresolved_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def late_lines_missed(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lines loaded after the first wave whose order was already in
-    dim_lineitem, so the refresh never adds them."""
+    dim_lineitem, so that the refresh did not add them."""
     replay = Replay(spark, raw_dir, "late_lines_missed", tables=("dim_lineitem",))
     replay.build(("dim_lineitem",))
+    # The files of the first build only: the refresh adds its own.
     known = replay.table("dim_lineitem").select(F.col("l_orderkey").alias("_known"))
+    replay.merge("dim_lineitem", "refresh")
+    added = read_table(spark, join_path(replay.warehouse.mart("dim_lineitem"), "refresh"))
     late = replay.full["lineitem"].filter(F.col("loaded_at") >= utc_instant(replay.cutoff))
     return (late.join(known.distinct(), F.col("l_orderkey") == F.col("_known"), "left_semi")
+            .join(added.select(F.col("l_orderkey").alias("_added")), F.col("l_orderkey") == F.col("_added"), "left_anti")
             .select("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "loaded_at"))
 
 
@@ -212,8 +216,15 @@ def refresh_repeat_growth(spark: SparkSession, raw_dir: str, refreshes: int = 3)
     return spark.createDataFrame(rows, schema)
 
 
-# Tables whose sizes the daily replay reports.
-REPLAY_TABLES = ("fact", "dim_lineitem", "dim_customer")
+def refresh_day(spark: SparkSession, core: dict[str, DataFrame], warehouse: Warehouse, batch_name: str) -> None:
+    """One day's refresh of all seven tables, which merge independently of each
+    other; new rows land in a subdirectory of their own."""
+    def refresh(table: str):
+        if table == "dim_part":
+            return lambda: write_table(build_table(table, core), warehouse.mart(table))
+        return lambda: refresh_table(spark, table, core, warehouse, batch_name)
+
+    run_concurrently({t: refresh(t) for t in MART_TABLES})
 
 
 def replay_daily_refreshes(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -223,8 +234,7 @@ def replay_daily_refreshes(spark: SparkSession, raw_dir: str) -> DataFrame:
     CORE is cleansed and written once with each row's load time; every day
     then reads CORE up to that day.  Each day's rows land in a ``day=<date>``
     subdirectory of each table, so one aggregation over the file paths gives
-    every day's running size.  Only the reported tables are maintained; the
-    merges of the other tables do not touch them.
+    every day's running size.
     """
     warehouse = Warehouse(new_run_root(spark, "replay_daily_refreshes"))
     raws = raw_tables(spark, raw_dir)
@@ -234,7 +244,7 @@ def replay_daily_refreshes(spark: SparkSession, raw_dir: str) -> DataFrame:
         days = d if days is None else days.union(d)
     # One row per load day: bounded by the calendar, not by the data volume.
     dates = sorted(r.load_date for r in days.distinct().collect() if r.load_date is not None)
-    full = materialize_core(spark, {e: raws[e] for e in sources_of(REPLAY_TABLES)}, warehouse)
+    full = materialize_core(spark, raws, warehouse)
     for i, day in enumerate(dates):
         upto = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
         core = as_of(full, upto)
@@ -242,11 +252,9 @@ def replay_daily_refreshes(spark: SparkSession, raw_dir: str) -> DataFrame:
         if i == 0:
             run_concurrently({t: (lambda t=t: write_batch(build_table(t, core),
                                                           warehouse.mart(t), name))
-                              for t in REPLAY_TABLES})
+                              for t in MART_TABLES})
         else:
-            # The reported tables merge independently of each other.
-            run_concurrently({t: (lambda t=t, core=core: refresh_table(
-                spark, t, core, warehouse, batch_name=name)) for t in REPLAY_TABLES})
+            refresh_day(spark, core, warehouse, name)
     dates_df = spark.createDataFrame([(d,) for d in dates], "load_date date")
     out = dates_df
     for t, col in (("fact", "fact_rows"), ("dim_lineitem", "dim_lineitem_rows"),

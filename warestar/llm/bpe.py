@@ -36,7 +36,35 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
-class BytePairCodec:
+AS_BYTE = byte_characters()
+
+
+def raw_bytes(token: str) -> bytes:
+    """The bytes of a token as vocabulary files write it."""
+    return bytes(AS_BYTE[c] for c in token)
+
+
+class BytePairDecoder:
+    """Decodes ids with a vocabulary in the ``tokenizers`` JSON format; holds the
+    bytes of each token and nothing that only encoding needs."""
+
+    def __init__(self, vocabulary: str):
+        """``vocabulary``: the JSON file's content."""
+        self._read(json.loads(vocabulary))
+
+    def _read(self, spec: dict) -> dict[bytes, int]:
+        """Take over the tokens; returns the ids of all but special tokens."""
+        ids = {raw_bytes(token): i for token, i in spec["model"]["vocab"].items()}
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.bytes_of = {i: token for token, i in ids.items()} | {i: s.encode() for s, i in self.special.items()}
+        return ids
+
+    def decode(self, ids: list[int]) -> str:
+        """The text of a list of ids; bytes that are no UTF-8 become U+FFFD."""
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+
+
+class BytePairCodec(BytePairDecoder):
     """Encodes and decodes with a vocabulary in the ``tokenizers`` JSON format.
 
     Equal to that library's byte-level BPE without added special tokens: special
@@ -46,20 +74,13 @@ class BytePairCodec:
     def __init__(self, vocabulary: str):
         """``vocabulary``: the JSON file's content."""
         spec = json.loads(vocabulary)
-        as_byte = byte_characters()
-
-        def raw(token: str) -> bytes:
-            return bytes(as_byte[c] for c in token)
-
-        ids = {raw(token): i for token, i in spec["model"]["vocab"].items()}
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes_of = {i: token for token, i in ids.items()} | {i: s.encode() for s, i in self.special.items()}
+        ids = self._read(spec)
         never = len(spec["model"]["merges"])
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
         self.made: dict[int, int] = {}
         for k, merge in enumerate(spec["model"]["merges"]):
-            left, right = (raw(x) for x in (merge.split(" ") if isinstance(merge, str) else merge))
+            left, right = (raw_bytes(x) for x in (merge.split(" ") if isinstance(merge, str) else merge))
             pair, whole = (ids[left], ids[right]), ids[left + right]
             self.rank[pair] = k
             if whole not in self.made:
@@ -122,11 +143,13 @@ class BytePairCodec:
 
     def _encode_run(self, run: str) -> list[int]:
         ids: list[int] = []
-        for piece in self.pieces.findall(run):
+        pieces = self.pieces.findall(run)
+        for piece in pieces:
             found = self.known_pieces.get(piece)
             if found is None:
                 found = self.encode_piece(piece)
-                self._remember(self.known_pieces, piece, found)
+                if len(pieces) > 1:  # a run of one piece is remembered as a run
+                    self._remember(self.known_pieces, piece, found)
             ids += found
         return ids
 
@@ -156,7 +179,3 @@ class BytePairCodec:
                         self._remember(self.known, run, found)
                     ids += found
         return ids
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")

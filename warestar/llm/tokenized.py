@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warestar.llm.bpe import BytePairCodec
+from warestar.llm.bpe import BytePairCodec, BytePairDecoder
 from warestar.llm.worker import once_per_worker
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -23,8 +23,8 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
         return file.read()
 
 
-def _codec(vocabulary: str) -> BytePairCodec:
-    return once_per_worker(("bpe", hashlib.sha256(vocabulary.encode()).digest()), lambda: BytePairCodec(vocabulary))
+def _made_once(kind: type[BytePairDecoder], vocabulary: str) -> BytePairDecoder:
+    return once_per_worker((kind.__name__, hashlib.sha256(vocabulary.encode()).digest()), lambda: kind(vocabulary))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
@@ -37,7 +37,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, vocabulary: str, id_c
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
+        codec = _made_once(BytePairCodec, shared.value)
         for batch in batches:
             for part in (batch.slice(k, 500) for k in range(0, len(batch), 500)):
                 ids = [codec.encode(text.as_py() or "") for text in part.column("text")]
@@ -53,7 +53,7 @@ def decoded(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        codec = _codec(shared.value)
+        codec = _made_once(BytePairDecoder, shared.value)
         texts = []
         for part in (column.slice(k, 500) for k in range(0, len(column), 500)):
             ends = np.cumsum(part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))

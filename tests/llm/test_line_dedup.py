@@ -1,24 +1,54 @@
 """Repeated passages on small made-up documents."""
 
-from warestar.llm.line_dedup import line_chunks, remove_repeated_chunks
+import random
+
+import numpy as np
+
+from warestar.llm.line_dedup import remove_repeated_chunks, without_lines
+
+
+def by_hand(docs, least_words):
+    """Line by line in plain Python: what stands earlier, in runs of enough words."""
+    seen, left = {}, {}
+    places = [(d, k, n, tuple(lines[k:k + n])) for d, text in docs for lines in [(text or "").split("\n")] for k in range(len(lines))
+              for n in (1, 2) if k + n <= len(lines) and len(" ".join(lines[k:k + n]).split()) >= (1 if n == 2 else least_words)]
+    for d, k, _, chunk in sorted(places):
+        seen.setdefault(chunk, (d, k))
+    for d, text in docs:
+        runs = [{"first": k, "lines": n} for own, k, n, chunk in places if own == d and seen[chunk] != (d, k)]
+        left[d] = without_lines(text, runs, least_words) if text else (text, 0)
+    return left
 
 
 def test_repeated_passage_goes_and_the_rest_stays(spark):
-    passage = [f"shared line {k}" for k in range(40)]
+    passage = [f"shared line {k}" for k in range(20)]
     texts = ["\n".join([f"own {d} {k}" for k in range(d + 3)] + passage + [f"end {d} {k}" for k in range(5)]) for d in range(6)]
-    rows = list(enumerate(texts + [None, "", "single", "single", "\n\n\n"]))
+    rows = list(enumerate(texts + [None, "", "single", "single", "\n\n\n", "a\nb", "a\nb"]))
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, first int")
     found = {r["doc_id"]: r for r in remove_repeated_chunks(spark, docs).collect()}
     assert len(found) == len(rows) and found[0]["text"] == texts[0]
     for d in range(1, 6):
-        lines = found[d]["text"].split("\n")
-        assert sum(line in passage for line in lines) < 20
-        assert [x for x in lines if x not in passage] == [x for x in texts[d].split("\n") if x not in passage]
+        assert found[d]["text"].split("\n") == [x for x in texts[d].split("\n") if x not in passage]
+        assert found[d]["removed_lines"] == 20
     assert all(found[k]["text"] == text for k, text in rows[6:])
     assert remove_repeated_chunks(spark, docs.limit(0)).collect() == []
 
 
-def test_chunks_cover_all_lines():
-    lines = [str(k) for k in range(100)]
-    cuts = list(line_chunks(lines, 4))
-    assert [x for a, b in cuts for x in lines[a:b]] == lines
+def test_random_lines_match_plain_python(spark):
+    rng = random.Random(4)
+    lines = [" ".join(rng.choice(["é", "b", "cc"]) for _ in range(rng.choice([0, 1, 3, 4, 9]))) for _ in range(40)]
+    docs = [(d, "\n".join(rng.choice(lines) for _ in range(rng.choice([0, 1, 2, 5, 30])))) for d in range(80)] + [(99, None)]
+    found = remove_repeated_chunks(spark, spark.createDataFrame(docs, "doc_id long, text string"), least_words=8).collect()
+    assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in found} == by_hand(docs, 8)
+
+
+def test_repeated_rows_and_ids_keep_their_texts(spark):
+    long = " ".join(map(str, range(60)))
+    docs = spark.createDataFrame([(1, long), (1, long), (1, "other\n" + long), (2, "x\n" + long), (None, "y")], "doc_id long, text string")
+    found = sorted((r["doc_id"] or 0, r["text"]) for r in remove_repeated_chunks(spark, docs).collect())
+    assert found == [(0, "y"), (1, long), (1, long), (1, "other"), (2, "x")]
+
+
+def test_runs_under_the_least_words_stay():
+    assert without_lines("a b\nc\nd e f", [{"first": 0, "lines": 2}], 4) == ("a b\nc\nd e f", 0)
+    assert without_lines("a b\nc\nd e f", [{"first": np.int32(0), "lines": 2}], 3) == ("d e f", 2)

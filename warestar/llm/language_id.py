@@ -64,8 +64,8 @@ def fit_language_filter(labelled: DataFrame, text_col: str = "text", lang_col: s
     """Learn the n-grams of each language from labelled texts.
 
     Uses about ``rows_per_language`` texts of each language, chosen by a hash of
-    the text (all of them if there are fewer); rows with a NULL text or language
-    are left out.  At most 64 languages; more are an error.
+    the text (all of them if there are fewer); copies of a text count once, rows
+    with a NULL text or language are left out.  At most 64 languages; more are an error.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang")
@@ -94,7 +94,7 @@ def fit_language_filter(labelled: DataFrame, text_col: str = "text", lang_col: s
                         [pa.array([str(lang)] * len(found), pa.string()), pa.array(found.astype(np.int64)), pa.array(n)],
                         ["lang", "gram", "n"])
 
-    grams = (rows.where(chosen).mapInArrow(count, "lang string, gram long, n long")
+    grams = (rows.where(chosen).distinct().mapInArrow(count, "lang string, gram long, n long")
              .groupBy("gram", "lang").agg(F.sum("n").alias("n")))
     totals = {r["lang"]: r["n"] for r in grams.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     share = F.col("n") / F.create_map(*[F.lit(x) for pair in (totals or {"": 1}).items() for x in pair])[F.col("lang")]

@@ -1,69 +1,125 @@
-"""Remove passages of several lines that repeat across documents.
+"""Remove passages that repeat across documents, in whole lines.
 
-Texts are cut into chunks of whole lines where a rolling hash over the last
-lines' hashes says so.  Boundaries depend on nearby lines only, so a passage is
-cut alike wherever it stands.  Chunks that share a hash are compared byte by
-byte; the first copy stays.
+A hash rolls over the hashes of each text's lines, two at a time.  A chunk begins
+and ends where these hashes start and stop to repeat in the corpus, so its
+boundaries follow from the lines themselves and a passage is cut alike wherever
+it stands.  Lines that share a hash are compared byte by byte; the first copy
+stays.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warestar.llm.bitmap import bloom_filter
 from warestar.llm.stored import Workspace
+from warestar.llm.words import IS_SPACE, mix, span_hashes, text_blocks
 
+NEWLINE = 10
 
-def line_chunks(lines: list[str], spread: int) -> Iterator[tuple[int, int]]:
-    """First and end line of each chunk; one boundary in ``spread`` lines."""
-    start, before = 0, 0
-    for k, line in enumerate(lines):
-        own = zlib.crc32(line.encode())
-        if (before * 31 + own) % 65521 % spread == 0:
-            yield start, k + 1
-            start = k + 1
-        before = own
-    if start < len(lines):
-        yield start, len(lines)
+
+def rolling_hashes(data: np.ndarray, bounds: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
+    """Hashes over two neighbouring lines that hold a word, and over single lines
+    of ``least_words``.
+
+    Per hash: its text, first line, number of lines, start and end byte, and the
+    hash itself.
+    """
+    breaks = np.flatnonzero(data == NEWLINE)
+    starts, ends = np.sort(np.concatenate([bounds[:-1], breaks + 1])), np.sort(np.concatenate([breaks, bounds[1:]]))
+    per_text = 1 + np.diff(np.searchsorted(breaks, bounds))
+    of = np.repeat(np.arange(len(per_text)), per_text)
+    number = np.arange(len(of)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+    own = span_hashes(data, starts, ends)
+
+    inside = ~IS_SPACE[data]
+    word_ends = inside.copy()
+    word_ends[:-1] &= ~inside[1:]
+    text_ends = bounds[1:][np.diff(bounds) > 0] - 1
+    word_ends[text_ends] = inside[text_ends]
+    before = np.concatenate([[0], np.cumsum(word_ends)])
+    words = before[ends] - before[starts]
+    pair = np.flatnonzero((of[1:] == of[:-1]) & (words[1:] + words[:-1] > 0))
+    long = np.flatnonzero(words >= least_words)
+    at, last = np.concatenate([pair, long]), np.concatenate([pair + 1, long])
+    digest = np.concatenate([mix(own[pair] * np.uint64(3) + own[pair + 1]), own[long]])
+    return of[at], number[at], last - at + 1, starts[at], ends[last], digest
+
+
+def without_lines(text: str, runs: list[dict], least_words: int) -> tuple[str, int]:
+    """The text without its chunks of at least ``least_words`` words, and the
+    number of lines that went; ``runs`` have the chunks' lines, overlapping."""
+    lines = text.split("\n")
+    gone = np.zeros(len(lines) + 2, bool)
+    for run in runs:
+        gone[run["first"] + 1: run["first"] + run["lines"] + 1] = True
+    edges = np.flatnonzero(gone[1:] != gone[:-1])
+    left, at = [], 0
+    for start, end in zip(edges[::2], edges[1::2]):
+        if sum(len(line.encode().split()) for line in lines[start:end]) >= least_words:
+            left += lines[at:start]
+            at = end
+    left += lines[at:]
+    return "\n".join(left), len(lines) - len(left)
 
 
 def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           spread: int = 4) -> DataFrame:
-    """Every document without the multi-line chunks that came before.
+                           least_words: int = 50) -> DataFrame:
+    """Every document without the passages that came before.
 
-    Returns ``doc_id``, ``removed_lines`` and ``text``, one row per document.
-    The copy in the smallest id, then line, stays.  NULL and empty texts come
-    back as they are.  Ids are unique; other columns of ``docs`` play no part.
+    A passage is a run of whole lines with at least ``least_words`` words, each
+    of which stands, with a neighbour or by its own length, in an earlier place
+    too.  Returns ``doc_id``, ``removed_lines`` and ``text``, one row per input
+    row.  The copy in the smallest id, then line, stays; of a repeated row, both
+    stay.  NULL and empty texts come back as they are.  Other columns of
+    ``docs`` play no part.
     """
     work = Workspace(spark, "line-dedup")
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    id_type = dict(docs.dtypes)[id_col]
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
+
+    def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, bounds in text_blocks(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([pa.array(rolling_hashes(data, bounds, least_words)[-1].view(np.int64))], ["digest"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(k, 500) for k in range(0, len(batch), 500)):
-                rows = [(doc_id, start, end, "\n".join(lines[start:end]))
-                        for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist())
-                        for lines in [(text or "").split("\n")] for start, end in line_chunks(lines, spread)
-                        if end - start > 1]
-                columns = list(zip(*rows)) or [[]] * 4
-                kinds = [part.schema.field("doc_id").type, pa.int32(), pa.int32(), pa.string()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "first", "end", "chunk"])
+            for row, data, bounds in text_blocks(batch.column("text")):
+                of, first, lines, starts, ends, digest = rolling_hashes(data, bounds, least_words)
+                raw = data.tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).take(pa.array(of + row)) for c in ("doc_id", "row")), pa.array(first.astype(np.int32)),
+                     pa.array(lines.astype(np.int32)), pa.array(digest.view(np.int64)),
+                     pa.array([raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())],
+                    ["doc_id", "row", "first", "lines", "digest", "chunk"])
 
-    id_type = dict(docs.dtypes)[id_col]
-    chunks = work.store(texts.mapInArrow(cut, f"doc_id {id_type}, first int, end int, chunk string")
-                        .where(F.trim(F.translate("chunk", "\n\r\t", "   ")) != "").withColumn("digest", F.xxhash64("chunk")))
-    repeated = work.store(chunks.groupBy("digest").count().where("count > 1").select("digest"))
-    copies = work.store(chunks.where(bloom_filter(work, repeated)(F.col("digest"))).join(repeated, "digest", "left_semi"))
-    kept = copies.groupBy("digest", "chunk").agg(F.min(F.struct("doc_id", "first")).alias("kept"))
-    removed = (copies.join(kept, ["digest", "chunk"]).where(F.struct("doc_id", "first") != F.col("kept"))
-               .groupBy(F.col("doc_id").alias("changed_id"))
-               .agg(F.flatten(F.collect_list(F.sequence("first", F.col("end") - 1))).alias("gone")))
-    left = F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains(F.col("gone"), k))
-    return (texts.join(removed, F.col("doc_id") == F.col("changed_id"), "left")
-            .select("doc_id", F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"),
-                    F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text")))
+    repeated = work.store(texts.select("text").mapInArrow(roll, "digest long").groupBy("digest").count()
+                          .where("count > 1").select("digest"))
+    copies = work.store(texts.mapInArrow(cut, f"doc_id {id_type}, row long, first int, lines int, digest long, chunk binary")
+                        .where(bloom_filter(work, repeated)(F.col("digest"))).join(repeated, "digest", "left_semi"))
+    kept = copies.groupBy("digest").agg(F.min(F.struct("doc_id", "first", "chunk")).alias("kept"))
+    removed = work.store(
+        copies.join(kept, "digest")
+        .where((F.col("chunk") == F.col("kept.chunk")) & ~F.struct("doc_id", "first").eqNullSafe(F.struct("kept.doc_id", "kept.first")))
+        .groupBy(F.col("row").alias("changed")).agg(F.collect_set(F.struct("first", "lines")).alias("runs")))
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(k, 100) for k in range(0, len(batch), 100)):
+                left = [without_lines(text.as_py(), runs.as_py(), least_words) for text, runs in zip(part.column("text"), part.column("runs"))]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array([n for _, n in left], pa.int32()), pa.array([text for text, _ in left], pa.string())],
+                    ["doc_id", "removed_lines", "text"])
+
+    # Only documents that may change meet their findings; the others stay where they are.
+    may_change = bloom_filter(work, removed.select("changed"))(F.col("row"))
+    met = texts.where(may_change).join(removed, F.col("row") == F.col("changed"), "left")
+    changed = met.where("runs is not null").select("doc_id", "text", "runs").mapInArrow(remove, f"doc_id {id_type}, removed_lines int, text string")
+    same = texts.where(~may_change).unionByName(met.where("runs is null").select("doc_id", "text", "row"))
+    return same.select("doc_id", F.lit(0).alias("removed_lines"), "text").unionByName(changed)

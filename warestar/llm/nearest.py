@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warestar.llm.stored import Workspace
@@ -113,8 +113,9 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
     cosine in double precision; ties go to the smaller id.  A query for which
     the buckets hold fewer than ``k`` rows is compared with all rows.  Vectors
     that are NULL, zero, of another length than most, or that hold NULL or
-    non-finite numbers take no part.  Buckets are compared in blocks of about
-    ``block_rows`` vectors, so one holding a third of all rows is spread out.
+    non-finite numbers take no part.  A bucket's vectors and the queries for it
+    are compared in blocks of about ``block_rows`` each, so one holding a third
+    of all rows is spread out.
     """
     work = Workspace(spark, "nearest")
     common = (vectors.where(F.size(vector_col) > 0).groupBy(F.size(vector_col).alias("dims")).count()
@@ -132,10 +133,17 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
     index = (index.join(blocks, ["table", "bucket"])
              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).drop("blocks"))
 
+    def numbers(end: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(end) - 1))
+
     def search(asked: DataFrame) -> DataFrame:
-        spread = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
-        keys = ["table", "bucket", "block"]
-        return work.store(index.groupBy(*keys).cogroup(spread.groupBy(*keys))
+        """Compare each block of vectors with each block of the queries that ask for its bucket."""
+        groups = work.store(asked.groupBy("table", "bucket").agg(F.ceil(F.count("*") / block_rows).alias("parts")))
+        spread = (asked.join(groups, ["table", "bucket"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+                  .withColumn("block", numbers("blocks")).drop("blocks", "parts"))
+        asked_for = index.join(groups, ["table", "bucket"]).withColumn("part", numbers("parts")).drop("parts")
+        keys = ["table", "bucket", "block", "part"]
+        return work.store(asked_for.groupBy(*keys).cogroup(spread.groupBy(*keys))
                           .applyInArrow(_best_of(k, dims), "query_id long, vec_id long, score double"))
 
     probes = rows(queries).mapInArrow(_hash(how, dims, how.probes), schema)

@@ -61,6 +61,14 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
         row = end
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to its end, in their own case."""
+    up, down = _power_table(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], dtype=np.uint64, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray, *stems: int) -> tuple[np.ndarray, ...]:
     """Hash of every word, and per text the index of its first word.
 

@@ -4,7 +4,11 @@ import pytest
 
 from tests.helpers import assert_same_bag, duck
 from warestar.plans import daily, streams
+from warestar.plans import marts
 from warestar.plans import reference_sql as R
+from warestar.sources.raw import raw_table_path
+from warestar.sources.tables import Warehouse
+from warestar.streaming.fact_stream import latest_counts, start_dashboard_counts
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -19,3 +23,22 @@ def raw_dir(request, data_dir):
 ])
 def test_stream_jobs_match_reference(spark, raw_dir, job, sql):
     assert_same_bag(job(spark, raw_dir), duck(raw_dir), sql)
+
+
+def test_dashboard_counts_survive_a_restart(spark, data_dir, tmp_path):
+    raw_dir = f"{data_dir}/sf0.001"
+    lines = spark.read.parquet(raw_table_path(raw_dir, "lineitem"))
+    parents = streams.written_parents(spark, raw_dir, Warehouse(str(tmp_path / "parents")))
+    landed, snapshot = str(tmp_path / "landed"), str(tmp_path / "counts")
+    for part in (0, 1):
+        lines.where(f"l_linenumber % 2 = {part}").write.mode("append").parquet(landed)
+        start_dashboard_counts(spark, [landed], parents, snapshot, str(tmp_path / "checkpoint")).awaitTermination()
+    counts = {tuple(r) for r in latest_counts(spark, snapshot).collect() if r["n_nationkey"] is not None}
+    fact = marts.first_build_fact(spark, raw_dir).where("n_nationkey is not null")
+    assert counts == {tuple(r) for r in fact.selectExpr("n_nationkey", "c_custkey").distinct().groupBy("n_nationkey").agg({"c_custkey": "count"}).collect()}
+
+
+def test_streamed_dashboard_equals_the_built_one(spark, data_dir):
+    raw_dir = f"{data_dir}/sf0.001"
+    assert (sorted(map(tuple, streams.stream_customers_by_nation(spark, raw_dir).collect()), key=str)
+            == sorted(map(tuple, marts.customers_by_nation(spark, raw_dir).collect()), key=str))

@@ -63,8 +63,9 @@ def orphans(child: DataFrame, child_keys: tuple[str, ...], parent: DataFrame,
 
 def orphan_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """For each reference of the star, CORE child rows with a NULL key and
-    with a key that finds no parent."""
-    core = core_tables(spark, raw_dir)
+    with a key that finds no parent.  CORE is written once, as most tables are
+    read several times."""
+    core = materialize_core(spark, raw_tables(spark, raw_dir), Warehouse(new_run_root(spark, "orphan_report")))
     parts = [
         orphans(core[child], ck, core[parent], pk)
         .select(F.lit(name).alias("reference"), "null_keys", "missing")

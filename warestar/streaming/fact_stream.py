@@ -9,8 +9,8 @@ Three forms:
 * ``start_micro_batch_fact`` joins each micro-batch to the parent tables as
   they are when the batch runs.
 * ``start_dashboard_counts`` keeps distinct buying customers per nation as
-  streaming state: distinct (nation, customer) pairs are deduplicated in the
-  state store and counted per nation, so counts survive restarts.
+  streaming state: the state store holds each (nation, customer) pair once, and
+  pairs are counted per nation, so counts survive restarts.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from warestar.operators.cleanse import inserts, valid_rows, with_faults
 from warestar.operators.mart import FACT_COLUMNS, build_fact, order_parents
-from warestar.sources.tables import write_batch
+from warestar.sources.tables import read_table, write_batch
 from warestar.specs import LINEITEM
 from warestar.streaming.change_stream import change_stream
 
@@ -92,21 +92,30 @@ def start_dashboard_counts(spark: SparkSession, raw_paths: list[str],
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep distinct buying customers per fact nation key current.
 
-    Each line is resolved through the order-sized parent relation, the
-    (nation, customer) pairs are deduplicated in streaming state and counted
-    per nation.  Every batch writes the complete counts as a snapshot.
+    Each line is resolved through the order-sized parent relation.  Streaming
+    state holds one row per (nation, customer) pair; lines are combined per pair
+    before they are shuffled, so a pair with very many lines is no hot key.
+    Every batch writes the complete counts as a snapshot of its own under
+    ``snapshot_path``; ``latest_counts`` reads the newest one.
     """
     keys = order_parents(parents["orders"], parents["customer"], parents["nation"])
     pairs = (cleansed_line_stream(spark, raw_paths).select("l_orderkey")
              .join(keys, F.col("l_orderkey") == F.col("o_orderkey"), "left")
-             .select("n_nationkey", "c_custkey")
-             .dropDuplicates(["n_nationkey", "c_custkey"]))
-    counts = pairs.groupBy("n_nationkey").agg(
-        F.count(F.col("c_custkey")).alias("customer_number"))
+             .groupBy("n_nationkey", "c_custkey").count())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(snapshot_path)
+        counts = batch.groupBy("n_nationkey").agg(F.count("c_custkey").alias("customer_number"))
+        # One row per nation: a single file, which readers see whole or not at all.
+        write_batch(counts.withColumn("batch", F.lit(batch_id)).coalesce(1), snapshot_path, f"batch-{batch_id:012d}")
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
+    writer = (pairs.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def latest_counts(spark: SparkSession, snapshot_path: str) -> DataFrame:
+    """The counts of the newest finished snapshot: ``n_nationkey`` and
+    ``customer_number``.  Earlier snapshots stay, so a reader always finds one."""
+    snapshots = read_table(spark, snapshot_path)
+    newest = snapshots.agg(F.max("batch").alias("newest"))
+    return snapshots.join(newest, F.col("batch") == F.col("newest")).select("n_nationkey", "customer_number")

@@ -1,15 +1,23 @@
-"""Remove passages that repeat across documents, in whole lines.
+"""Remove passages that repeat across documents.
 
-A hash rolls over the hashes of each text's lines, two at a time.  A chunk begins
-and ends where these hashes start and stop to repeat in the corpus, so its
-boundaries follow from the lines themselves and a passage is cut alike wherever
-it stands.  Lines that share a hash are compared byte by byte; the first copy
-stays.
+Whole lines: a hash rolls over the hashes of each text's lines, two at a time.  A
+chunk begins and ends where these hashes start and stop to repeat in the corpus,
+so its boundaries follow from the lines themselves and a passage is cut alike
+wherever it stands.  Lines that share a hash are compared byte by byte.
+
+Within lines: every run of the least number of words is named by the smallest
+hash of the shorter runs inside it, so equal runs have equal names wherever they
+stand.  Neighbouring runs of one name make a piece.  Pieces that repeat as a
+whole are found first; only the first copy of each is then compared run by run,
+which finds the true ends of every passage without comparing pairs of texts.
+
+The first copy of a passage stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +26,12 @@ from pyspark.sql import functions as F
 
 from warestar.llm.bitmap import bloom_filter
 from warestar.llm.stored import Workspace
-from warestar.llm.words import IS_SPACE, mix, span_hashes, text_blocks
+from warestar.llm.source_mix import WORD
+from warestar.llm.words import IS_SPACE, mix, run_hashes, span_hashes, text_blocks, word_spans
 
 NEWLINE = 10
+#: Fewer words than this of a line at a passage's edge may be equal by chance and stay with their line.
+LEAST_OF_LINE = 5
 
 
 def rolling_hashes(data: np.ndarray, bounds: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
@@ -51,33 +62,146 @@ def rolling_hashes(data: np.ndarray, bounds: np.ndarray, least_words: int) -> tu
     return of[at], number[at], last - at + 1, starts[at], ends[last], digest
 
 
-def without_lines(text: str, runs: list[dict], least_words: int) -> tuple[str, int]:
-    """The text without its chunks of at least ``least_words`` words, and the
-    number of lines that went; ``runs`` have the chunks' lines, overlapping."""
-    lines = text.split("\n")
-    gone = np.zeros(len(lines) + 2, bool)
+def _sliding(choose: Callable, values: np.ndarray, size: int) -> np.ndarray:
+    """``choose`` (minimum or maximum) over every ``size`` neighbouring values."""
+    width = 1
+    while width * 2 <= size:
+        values, width = choose(values[:-width], values[width:]), width * 2
+    rest = size - width
+    return choose(values[:-rest], values[rest:]) if rest else values
+
+
+def word_pieces(data: np.ndarray, bounds: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
+    """Pieces of neighbouring runs of ``least_words`` words that have one name.
+
+    Per piece: its text, first word, number of runs, name, and two hashes of all
+    its words.  A run is in exactly one piece.
+    """
+    starts, ends = word_spans(data, bounds)
+    if len(starts) < least_words:
+        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, np.uint64))
+    words, firsts = span_hashes(data, starts, ends), np.searchsorted(starts, bounds)
+    of = np.repeat(np.arange(len(bounds) - 1), np.diff(firsts))
+    short = (least_words + 1) // 2
+    at = np.arange(len(words) - short + 1)
+    names = _sliding(np.minimum, run_hashes(words, at, at + short)[0], least_words - short + 1)
+    at = np.flatnonzero(of[: len(names)] == of[least_words - 1:])
+    names, of = names[at], of[at]
+    new = np.flatnonzero(np.concatenate([[True], (names[1:] != names[:-1]) | (of[1:] != of[:-1])])[: len(at)])
+    runs = np.diff(np.append(new, len(at)))
+    first = at[new]
+    return of[new], first - firsts[of[new]], runs, names[new], *run_hashes(words, first, first + runs + least_words - 1)
+
+
+def without_lines(text: str, runs: list[dict], least_words: int, spans: list[dict] = ()) -> tuple[str, int]:
+    """The text without its passages of at least ``least_words`` words, and the
+    number of lines that went.
+
+    ``runs`` have the passages' lines and ``spans`` their words, overlapping.  Of
+    the white space on both sides of a passage, the side with more line breaks stays.
+    """
+    words = [m.span() for m in re.finditer(WORD, text)]
+    breaks = np.array([m.start() for m in re.finditer("\n", text)], int)
+    line = np.searchsorted(breaks, [start for start, _ in words])
+    gone = np.zeros(len(words) + 2, bool)
     for run in runs:
-        gone[run["first"] + 1: run["first"] + run["lines"] + 1] = True
+        first, end = np.searchsorted(line, [run["first"], run["first"] + run["lines"]])
+        gone[first + 1: end + 1] = True
+    for span in spans:
+        gone[span["first"] + 1: span["first"] + span["words"] + 1] = True
     edges = np.flatnonzero(gone[1:] != gone[:-1])
-    left, at = [], 0
-    for start, end in zip(edges[::2], edges[1::2]):
-        if sum(len(line.encode().split()) for line in lines[start:end]) >= least_words:
-            left += lines[at:start]
-            at = end
-    left += lines[at:]
-    return "\n".join(left), len(lines) - len(left)
+    left, at = "", 0
+    for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+        inner = int(np.searchsorted(line, line[start], "right"))
+        if start and line[start - 1] == line[start] and inner - start < LEAST_OF_LINE and end - inner >= least_words:
+            start = inner
+        inner = int(np.searchsorted(line, line[end - 1]))
+        if end < len(words) and line[end] == line[end - 1] and end - inner < LEAST_OF_LINE and inner - start >= least_words:
+            end = inner
+        if end - start < least_words:
+            continue
+        before = text[words[start - 1][1] if start else 0: words[start][0]]
+        after = text[words[end - 1][1]: words[end][0] if end < len(words) else len(text)]
+        left += text[at: words[start][0] - len(before)]
+        at = words[end - 1][1] + len(after)
+        if start and end < len(words):
+            left += max(before, after, key=lambda space: space.count("\n"))
+        elif start or end < len(words):
+            left += after if start else before
+    left += text[at:]
+    return left, len(breaks) - left.count("\n") + (left == "" != text)
+
+
+def repeated_words(work: Workspace, texts: DataFrame, least_words: int) -> DataFrame:
+    """Words that stand in an earlier place too, in runs of ``least_words`` or more.
+
+    ``texts`` has ``doc_id``, ``text`` and ``row``.  Returns ``row``, ``first``
+    (word) and ``words``; the spans of a text overlap.
+    """
+    id_type = dict(texts.dtypes)["doc_id"]
+    longest = least_words - (least_words + 1) // 2 + 1
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, bounds in text_blocks(batch.column("text")):
+                _, _, runs, names, *_ = word_pieces(data, bounds, least_words)
+                # A name that lasts longer than one place can give it stands twice in the piece.
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([names, names[runs > longest]]).view(np.int64))], ["name"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, bounds in text_blocks(batch.column("text")):
+                of, first, runs, *hashes = word_pieces(data, bounds, least_words)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).take(pa.array(of + row)) for c in ("doc_id", "row")), pa.array(first.astype(np.int32)),
+                     pa.array(runs.astype(np.int32)), *(pa.array(h.view(np.int64)) for h in hashes)],
+                    ["doc_id", "row", "first", "runs", "name", "digest", "check"])
+
+    def single_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                for _, data, bounds in text_blocks(batch.column("text").slice(k, 1)):
+                    words = span_hashes(data, *word_spans(data, bounds))
+                    at = np.unique(np.concatenate([np.arange(p["first"], p["first"] + p["runs"]) for p in batch.column("pieces")[k].as_py()]))
+                    yield pa.RecordBatch.from_arrays(
+                        [*(batch.column(c).take(pa.array(np.full(len(at), k))) for c in ("doc_id", "row")), pa.array(at.astype(np.int32)),
+                         *(pa.array(h.view(np.int64)) for h in run_hashes(words, at, at + least_words))],
+                        ["doc_id", "row", "first", "digest", "check"])
+
+    def with_first(places: DataFrame) -> DataFrame:
+        """Add the first place with the same hashes, and whether this one is, or overlaps, it."""
+        kept = places.groupBy("digest", "check").agg(F.min(F.struct("doc_id", "first", "row")).alias("kept"))
+        stays = (F.col("row") == F.col("kept.row")) & (F.col("first") < F.col("kept.first") + least_words)
+        return places.join(kept, ["digest", "check"]).withColumn("stays", stays)
+
+    repeated = work.store(texts.select("text").mapInArrow(name, "name long").groupBy("name").count().where("count > 1").select("name"))
+    pieces = work.store(
+        texts.mapInArrow(cut, f"doc_id {id_type}, row long, first int, runs int, name long, digest long, check long")
+        .where(bloom_filter(work, repeated)(F.col("name"))).join(repeated, "name", "left_semi").drop("name"))
+    pieces = work.store(with_first(pieces).select("row", "first", "runs", "stays"))
+
+    first_copies = work.store(pieces.where("stays").groupBy(F.col("row").alias("held")).agg(F.collect_set(F.struct("first", "runs")).alias("pieces")))
+    singles = work.store(
+        texts.where(bloom_filter(work, first_copies.select("held"))(F.col("row"))).join(first_copies, F.col("row") == F.col("held"))
+        .select("doc_id", "row", "text", "pieces").mapInArrow(single_runs, f"doc_id {id_type}, row long, first int, digest long, check long"))
+    again = work.store(singles.groupBy("digest").count().where("count > 1").select("digest"))
+    singles = work.store(singles.where(bloom_filter(work, again)(F.col("digest"))).join(again, "digest", "left_semi"))
+    return (pieces.where("not stays").select("row", "first", (F.col("runs") + (least_words - 1)).alias("words"))
+            .unionByName(with_first(singles).where("not stays").select("row", "first", F.lit(least_words).alias("words"))))
 
 
 def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            least_words: int = 50) -> DataFrame:
     """Every document without the passages that came before.
 
-    A passage is a run of whole lines with at least ``least_words`` words, each
-    of which stands, with a neighbour or by its own length, in an earlier place
-    too.  Returns ``doc_id``, ``removed_lines`` and ``text``, one row per input
-    row.  The copy in the smallest id, then line, stays; of a repeated row, both
-    stay.  NULL and empty texts come back as they are.  Other columns of
-    ``docs`` play no part.
+    A passage has at least ``least_words`` words and may start and end within a
+    line.  Each run of so many words in it stands in an earlier place too,
+    whatever the white space between them; or it is a run of whole lines, each of
+    which does, with a neighbour or by its own length.  Returns ``doc_id``,
+    ``removed_lines`` and ``text``, one row per input row.  The copy in the
+    smallest id, then place, stays; of a repeated row, both stay, and a copy that
+    overlaps the first one in its own text is none.  NULL and empty texts come
+    back as they are.  Other columns of ``docs`` play no part.
     """
     work = Workspace(spark, "line-dedup")
     id_type = dict(docs.dtypes)[id_col]
@@ -104,15 +228,19 @@ def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "
     copies = work.store(texts.mapInArrow(cut, f"doc_id {id_type}, row long, first int, lines int, digest long, chunk binary")
                         .where(bloom_filter(work, repeated)(F.col("digest"))).join(repeated, "digest", "left_semi"))
     kept = copies.groupBy("digest").agg(F.min(F.struct("doc_id", "first", "chunk")).alias("kept"))
-    removed = work.store(
-        copies.join(kept, "digest")
-        .where((F.col("chunk") == F.col("kept.chunk")) & ~F.struct("doc_id", "first").eqNullSafe(F.struct("kept.doc_id", "kept.first")))
-        .groupBy(F.col("row").alias("changed")).agg(F.collect_set(F.struct("first", "lines")).alias("runs")))
+    lines = (copies.join(kept, "digest")
+             .where((F.col("chunk") == F.col("kept.chunk")) & ~F.struct("doc_id", "first").eqNullSafe(F.struct("kept.doc_id", "kept.first")))
+             .select("row", F.struct("first", "lines").alias("run"), F.lit(None).cast("struct<first:int,words:int>").alias("span")))
+    spans = repeated_words(work, texts, least_words).select(
+        "row", F.lit(None).cast("struct<first:int,lines:int>").alias("run"), F.struct("first", "words").alias("span"))
+    removed = work.store(lines.unionByName(spans).groupBy(F.col("row").alias("changed"))
+                         .agg(F.collect_set("run").alias("runs"), F.collect_set("span").alias("spans")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, 100) for k in range(0, len(batch), 100)):
-                left = [without_lines(text.as_py(), runs.as_py(), least_words) for text, runs in zip(part.column("text"), part.column("runs"))]
+                left = [without_lines(text.as_py(), runs.as_py(), least_words, spans.as_py())
+                        for text, runs, spans in zip(*map(part.column, ("text", "runs", "spans")))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([n for _, n in left], pa.int32()), pa.array([text for text, _ in left], pa.string())],
                     ["doc_id", "removed_lines", "text"])
@@ -120,6 +248,6 @@ def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "
     # Only documents that may change meet their findings; the others stay where they are.
     may_change = bloom_filter(work, removed.select("changed"))(F.col("row"))
     met = texts.where(may_change).join(removed, F.col("row") == F.col("changed"), "left")
-    changed = met.where("runs is not null").select("doc_id", "text", "runs").mapInArrow(remove, f"doc_id {id_type}, removed_lines int, text string")
+    changed = met.where("runs is not null").select("doc_id", "text", "runs", "spans").mapInArrow(remove, f"doc_id {id_type}, removed_lines int, text string")
     same = texts.where(~may_change).unionByName(met.where("runs is null").select("doc_id", "text", "row"))
     return same.select("doc_id", F.lit(0).alias("removed_lines"), "text").unionByName(changed)

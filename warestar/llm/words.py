@@ -69,6 +69,25 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of every word."""
+    edge = np.zeros(len(data) + 1, bool)
+    edge[bounds] = True
+    inside = np.concatenate([[False], ~IS_SPACE[data], [False]])
+    return (np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1])),
+            np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1)
+
+
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of the word hashes from each start to its end."""
+    up, down = _power_table(len(words) + 1)
+    found = []
+    for own, rise, fall in ((words, up[: len(words)], down[starts]), (mix(words), up[: len(words)] ** 2, down[starts] ** 2)):
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own * rise, dtype=np.uint64)])
+        found.append(mix((sums[ends] - sums[starts]) * fall))
+    return found[0], found[1]
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray, *stems: int) -> tuple[np.ndarray, ...]:
     """Hash of every word, and per text the index of its first word.
 

@@ -7,9 +7,10 @@ again as the next step's documents.  ``run`` applies them all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warestar.llm.bitmap import bloom_filter
 from warestar.llm.exact_dedup import exact_duplicates
 from warestar.llm.language_id import UNDETERMINED, fit_language_filter, identify_language
 from warestar.llm.ngram_join import near_duplicates
@@ -19,11 +20,23 @@ from warestar.llm.stored import Workspace
 from warestar.llm.tokenized import encode_documents, read_vocabulary
 
 
+def _row() -> Column:
+    """Tells rows apart by id and text, in the order of ids, those without one last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64("doc_id", "text").alias("hash"))
+
+
 def _kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is in the single column of ``ids``."""
     return docs.join(ids.toDF("kept_id"), F.col("doc_id") == F.col("kept_id"), "left_semi")
 
 
+def _once(work: Workspace, docs: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
+    """One row of each ``key``; ``repeated`` has the keys that stand more than once.
+    Only rows that may be repeated are moved."""
+    may_repeat = bloom_filter(work, repeated)(F.col(key))
+    return docs.where(~may_repeat).unionByName(docs.where(may_repeat).dropDuplicates([key]))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: those that are NULL or have no letter."""
     found = identify_language(docs, fit_language_filter(docs))
@@ -31,8 +44,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of equal texts."""
-    return _kept(docs, exact_duplicates(spark, docs).where("kept").select("doc_id"))
+    """Keep the first document of each group of equal texts, once if its row is repeated."""
+    work = Workspace(spark, "exact-copies")
+    keyed = docs.withColumn("_row", _row())
+    found = exact_duplicates(spark, keyed, id_col="_row").where("kept")
+    kept = work.store(found.groupBy(F.col("doc_id").alias("kept_row")).count())
+    left = keyed.join(kept.select("kept_row"), F.col("_row") == F.col("kept_row"), "left_semi")
+    return _once(work, left, "_row", kept.where("count > 1").select("kept_row")).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,14 +65,16 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     schedule.  Where a source reaches its target within a document, that copy
     holds only the words taken, joined by blanks.
     """
-    sized, _, mix = mix_sources(spark, docs, source_weights(docs))
-    taken = (mix.groupBy("doc_id", "epoch").agg(F.min("slot").alias("slot"), F.min("first_word").alias("first_word"),
+    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    sized, _, mix = mix_sources(spark, keyed, source_weights(docs), id_col="_row")
+    texts = _once(Workspace(spark, "mixed-texts"), keyed, "_row", sized.where("copy = 1").select("doc_id"))
+    taken = (mix.groupBy("doc_id", "copy", "epoch").agg(F.min("slot").alias("slot"), F.min("first_word").alias("first_word"),
                                                 F.max("end_word").alias("end_word"))
-             .join(sized.select("doc_id", "size"), "doc_id").drop("epoch").withColumnRenamed("doc_id", "mixed_id"))
+             .join(sized.select("doc_id", "copy", "size"), ["doc_id", "copy"]).drop("copy", "epoch").withColumnRenamed("doc_id", "mixed_row"))
     words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("first_word") + 1, F.col("end_word") - F.col("first_word"))
     whole = (F.col("first_word") == 0) & (F.col("end_word") == F.col("size"))
     text = F.when(whole, F.col("text")).otherwise(F.array_join(words, " "))
-    return (docs.join(taken, F.col("doc_id") == F.col("mixed_id")).withColumn("text", text)
+    return (texts.join(taken, F.col("_row") == F.col("mixed_row")).withColumn("text", text)
             .withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])).orderBy("slot", "doc_id").select(*docs.columns))
 
 

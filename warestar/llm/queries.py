@@ -90,10 +90,10 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes."""
     docs = _table(spark, folder, "documents")
     sized, sources, mix = mix_sources(spark, docs, source_weights(docs))
-    taken = mix.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
+    taken = mix.groupBy(F.col("doc_id").alias("mixed_id"), F.col("copy").alias("mixed_copy")).agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
     sources = sources.select(F.col("source").alias("named"), F.col("size").alias("source_size"), "target")
     return (sized.join(sources, F.col("source").eqNullSafe(F.col("named")))
-            .join(taken, F.col("doc_id") == F.col("mixed_id"), "left")
+            .join(taken, F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.col("copy") == F.col("mixed_copy")), "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 

@@ -67,11 +67,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: DataFrame, share:
     ``slot`` (the order of training), ``doc_id``, ``epoch``, and the word range
     ``first_word`` to ``end_word`` of the document that the slot takes.  The
     last slot of a source is cut where its target is reached.  Documents without
-    words are in no slot.  The same input gives the same mix.  Ids are unique.
+    words are in no slot.  The same input gives the same mix.  Rows with the same
+    id are documents of their own, told apart by ``copy`` (0, 1, ...) in the
+    tables of documents and of the mix.
     """
     work = Workspace(spark, "source-mix")
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "size")) - 1
     sized = work.store(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                                   word_count(F.col(text_col)).alias("size")))
+                                   word_count(F.col(text_col)).alias("size")).withColumn("copy", copy))
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"))
     weights = weights.select(F.col("source").alias("named"), F.col("weight").cast("double").alias("weight"))
     targets = source_targets(totals.join(weights, F.col("source").eqNullSafe(F.col("named"))).drop("named"), share, most_repeats)
@@ -104,17 +107,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: DataFrame, share:
     scheduled = scheduled.select("slot", "k", epoch.alias("epoch"), block.cast("long").alias("block"), taken.cast("long").alias("taken"))
 
     slices = 64 + sized.count() // SLICE_ROWS
-    order = F.xxhash64("doc_id", F.lit(seed))
+    order = F.xxhash64("doc_id", "copy", F.lit(seed))
     named = sources.select(F.col("source").alias("named"), "k")
     lined = _running_total(
         sized.where("size > 0").join(named, F.col("source").eqNullSafe(F.col("named")))
-        .select("doc_id", "size", "k", order.alias("shuffled"), F.pmod(order, F.lit(slices)).alias("slice")),
-        "size", "k", "slice", ["shuffled", "doc_id"], "start")
-    pieces = lined.select("k", "doc_id", "size", "start", F.explode(F.sequence(
+        .select("doc_id", "copy", "size", "k", order.alias("shuffled"), F.pmod(order, F.lit(slices)).alias("slice")),
+        "size", "k", "slice", ["shuffled", "doc_id", "copy"], "start")
+    pieces = lined.select("k", "doc_id", "copy", "size", "start", F.explode(F.sequence(
         F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words))).alias("block"))
     begins = F.col("block") * block_words
     mix = (pieces.join(scheduled, ["k", "block"])
-           .select("slot", "doc_id", "epoch", F.greatest(F.lit(0), begins - F.col("start")).alias("first_word"),
+           .select("slot", "doc_id", "copy", "epoch", F.greatest(F.lit(0), begins - F.col("start")).alias("first_word"),
                    F.least(F.col("size"), begins + F.col("taken") - F.col("start")).alias("end_word"))
            .where("end_word > first_word"))
     return sized, sources.select("source", "size", "target"), work.store(mix)

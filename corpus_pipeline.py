@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from warestar.llm.bitmap import bloom_filter
 from warestar.llm.exact_dedup import exact_duplicates
-from warestar.llm.language_id import UNDETERMINED, fit_language_filter, identify_language
+from warestar.llm.language_id import UNDETERMINED, fit_language_filter, has_letter, identify_language
 from warestar.llm.ngram_join import near_duplicates
 from warestar.llm.source_mix import WORD, mix_sources
 from warestar.llm.queries import source_weights
@@ -38,8 +38,15 @@ def _once(work: Workspace, docs: DataFrame, key: str, repeated: DataFrame) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language: those that are NULL or have no letter."""
-    found = identify_language(docs, fit_language_filter(docs))
+    """Drop documents without a language: those that are NULL or have no letter.
+
+    Where no document is labelled there is no language to tell apart, and every
+    text with a letter stays.
+    """
+    known = fit_language_filter(docs)
+    if not known.languages:
+        return docs.where(has_letter(F.col("text")))
+    found = identify_language(docs, known)
     return _kept(docs, found.where(F.col("lang_pred") != UNDETERMINED).select("doc_id"))
 
 

@@ -21,3 +21,8 @@ def test_repeated_rows_are_mixed_as_often_as_they_stand(spark, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     rows = document_mix(spark, str(tmp_path)).collect()
     assert len(rows) == 7 and all(r["taken"] <= 2 * r["size"] for r in rows)
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    docs = table(spark, [(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "é", None)])
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]

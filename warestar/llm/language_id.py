@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warestar.llm.words import text_blocks
@@ -107,6 +107,10 @@ def fit_language_filter(labelled: DataFrame, text_col: str = "text", lang_col: s
     return LanguageFilter(languages, masks, filled ** len(HASHES))
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_language(docs: DataFrame, known: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The language of every whole text.
 
@@ -144,6 +148,5 @@ def identify_language(docs: DataFrame, known: LanguageFilter, id_col: str = "doc
                 [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(np.where(letters, score, 0.0))],
                 ["doc_id", "lang_pred", "score"])
 
-    has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), has_letter.alias("has_letter"))
+    return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), has_letter(F.col(text_col)).alias("has_letter"))
             .mapInArrow(identify, f"doc_id {id_type}, lang_pred string, score double"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from warestar.llm.bpe import BytePairCodec
-from warestar.llm.personal_data import find_personal_data, passes_luhn, passes_mod97
+from warestar.llm.personal_data import find_personal_data, find_spans, passes_luhn, passes_mod97
 from warestar.llm.tokenized import VOCABULARY, decoded, encode_documents, read_vocabulary
 
 PARTS = ["a", "e", "t", "th", "he", "  ", " ", "\n", "é", "日本", "😀", "1", "12", "'s", "'", "--", "<|endoftext|>", "<|endof",
@@ -77,3 +77,11 @@ def test_checksums_and_context(spark):
     texts = ["iban GB82 WEST 1234 5698 7654 32.", "iban GB82 WEST 1234 5698 7654 33.", "call 309-555-1438 now", "part 309-555-1438 now"]
     rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [[s["kind"] for s in r["spans"]] for r in rows] == [["iban"], [], ["local_phone"], []]
+
+
+def test_account_numbers_before_other_words_and_numbers():
+    """Public example account numbers."""
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text, accounts in [(f"{german} BIC COBADEFFXXX", [german]), (f"{german} {british}", [german, british]), (f"{british} 12 {german}", [british, german]),
+                           (f"AB12 {german} X", [german]), (f"{german[:-1]}1 BIC", [])]:
+        assert [text[start:end] for kind, start, end, _ in find_spans(text) if kind == "iban"] == accounts

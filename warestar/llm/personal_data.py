@@ -55,11 +55,16 @@ KINDS = [
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", lambda s: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in s.split(".")), "."),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", lambda s: 14 <= len(d := _digits(s)) <= 19 and passes_luhn(d)),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda s: 10 <= len(_digits(s)) <= 15, "+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
-         lambda s: passes_mod97(s.replace(" ", "")), score=0.9, context="iban|account|bank|konto|compte|cuenta"),
+    Kind("iban", r"", lambda s: True, score=0.9, context="iban|account|bank|konto|compte|cuenta"),
     Kind("local_phone", r"(?<![0-9+().-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", lambda s: True,
          score=0.3, context="phone|call|tel|mobile|fax|telefon|téléphone|teléfono"),
 ]
+_ACCOUNT = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters in an account number, by country.
+ACCOUNT_CHARS = {country: int(n) for n, countries in (group.split(":") for group in (
+    "15:NO 16:BE 18:DK,FK,FO,FI,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,XK,LT,LU,MN 21:HR,LV,LI,CH 22:BH,BG,CR,GE,DE,IE,ME,RS,GB,VA "
+    "23:TL,GI,IQ,IL,OM,SO,AE 24:AD,CZ,MD,PK,RO,SA,SK,ES,SE,TN,VG 25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MR,MC,SM "
+    "28:AL,AZ,BY,CY,DO,SV,GT,HN,HU,LB,NI,PL 29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU").split()) for country in countries.split(",")}
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
@@ -78,6 +83,25 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, whatever words or numbers follow them.
+
+    A number ends where its country's length is reached; for other countries, at
+    the last blank or end where the check digits are right.
+    """
+    found = _ACCOUNT.search(text)
+    while found:
+        start, after = found.start(), found.start() + 1
+        chars = ACCOUNT_CHARS.get(text[start: start + 2])
+        for end in [found.end(), *(k for k in range(found.end() - 1, start, -1) if text[k] == " ")]:
+            account = text[start:end].replace(" ", "")
+            if (len(account) == chars if chars else len(account) >= 15) and passes_mod97(account):
+                yield start, end
+                after = end
+                break
+        found = _ACCOUNT.search(text, after)
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) of each finding, by start and then kind."""
     found = []
@@ -85,7 +109,8 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     for place, kind in enumerate(KINDS):
         if kind.needs not in text or not (digits or kind.name == "email"):
             continue
-        spans = _emails(text) if kind.name == "email" else (m.span() for m in re.finditer(kind.pattern, text))
+        search = {"email": _emails, "iban": _accounts}.get(kind.name)
+        spans = search(text) if search else (m.span() for m in re.finditer(kind.pattern, text))
         for start, end in spans:
             if not kind.confirm(text[start:end]):
                 continue

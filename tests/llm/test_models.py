@@ -68,3 +68,13 @@ def test_toxicity_without_labels(spark):
     weights = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert score_toxicity(docs, weights).first()["score"] == 0.5
     assert score_toxicity(docs.limit(0), weights).collect() == []
+
+
+def test_more_languages_than_bits_in_a_mask(spark):
+    """Made-up languages, each with words of its own."""
+    rng = random.Random(6)
+    words = {f"l{k:03d}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for k in range(150)}
+    docs = spark.createDataFrame([(k, " ".join(rng.choices(own, k=30)), lang) for k, (lang, own) in enumerate(list(words.items()) * 4)],
+                                 "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang_pred"] for r in identify_language(docs, fit_language_filter(docs)).collect()}
+    assert all(found[r["doc_id"]] == r["lang"] for r in docs.collect())

@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 N = 4
 SLOTS_LOG2 = 19
 HASHES = (0x9E3779B1, 0x85EBCA77)
-MOST_LANGUAGES = 64
+PER_MASK = 64
 #: An n-gram belongs to a language if it is at least this share of its n-grams,
 #: so a language has at most 50,000 of them.
 LEAST_SHARE = 1 / 50_000
@@ -35,7 +35,7 @@ _PLAIN = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 e
 
 @dataclass
 class LanguageFilter:
-    """``languages[l]`` is bit ``l`` of ``masks``; ties go to the first one."""
+    """``languages[l]`` is bit ``l % 64`` of ``masks[l // 64]``; ties go to the first one."""
 
     languages: list[str]
     masks: np.ndarray
@@ -65,22 +65,18 @@ def fit_language_filter(labelled: DataFrame, text_col: str = "text", lang_col: s
 
     Uses about ``rows_per_language`` texts of each language, chosen by a hash of
     the text (all of them if there are fewer); copies of a text count once, rows
-    with a NULL text or language are left out.  At most 64 languages; more are an error.
+    with a NULL text or language are left out.  The filter grows by one row of masks per 64 languages.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-              .limit(MOST_LANGUAGES + 1).collect()}
-    if len(counts) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
     languages = list(counts)
-    masks = np.zeros(1 << SLOTS_LOG2, np.min_scalar_type((1 << max(len(languages), 1)) - 1))
+    masks = np.zeros((-(-len(languages) // PER_MASK), 1 << SLOTS_LOG2),
+                     np.min_scalar_type((1 << min(max(len(languages), 1), PER_MASK)) - 1))
     if not languages:
         return LanguageFilter([], masks, np.zeros(0))
 
-    chosen = F.lit(False)
-    for lang, n in counts.items():
-        part = min(1_000_000, round(1_000_000 * rows_per_language / n))
-        chosen = chosen | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part))
+    parts = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1_000_000, round(1_000_000 * rows_per_language / n)))])
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < parts[F.col("lang")]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,8 +98,8 @@ def fit_language_filter(labelled: DataFrame, text_col: str = "text", lang_col: s
     common = common[common["share"] >= LEAST_OF_BEST * common.groupby("gram")["share"].transform("max")]
     for bit, lang in enumerate(languages):
         for slots in _slots(common.loc[common["lang"] == lang, "gram"].to_numpy(np.uint32)):
-            masks[slots] |= masks.dtype.type(1 << bit)
-    filled = np.array([np.mean(masks >> masks.dtype.type(bit) & masks.dtype.type(1)) for bit in range(len(languages))])
+            masks[bit // PER_MASK, slots] |= masks.dtype.type(1 << bit % PER_MASK)
+    filled = np.array([np.mean(masks[bit // PER_MASK] >> masks.dtype.type(bit % PER_MASK) & masks.dtype.type(1)) for bit in range(len(languages))])
     return LanguageFilter(languages, masks, filled ** len(HASHES))
 
 
@@ -133,11 +129,13 @@ def identify_language(docs: DataFrame, known: LanguageFilter, id_col: str = "doc
                 if not len(grams) or not languages:
                     continue
                 first, second = _slots(grams)
-                found = np.where(whole, table[first] & table[second], table.dtype.type(0))
                 total = np.maximum(np.diff(bounds) - N + 1, 1)
                 share = np.empty((len(languages), len(total)))
                 for bit in range(len(languages)):
-                    hits = np.concatenate([[0], np.cumsum(found >> table.dtype.type(bit) & table.dtype.type(1), dtype=np.int64)])
+                    if bit % PER_MASK == 0:
+                        mask = table[bit // PER_MASK]
+                        found = np.where(whole, mask[first] & mask[second], mask.dtype.type(0))
+                    hits = np.concatenate([[0], np.cumsum(found >> table.dtype.type(bit % PER_MASK) & table.dtype.type(1), dtype=np.int64)])
                     share[bit] = np.diff(hits[np.minimum(bounds, len(grams))]) / total
                 share = np.clip((share - chance[:, None]) / (1 - chance[:, None]), 0, 1)
                 part = slice(row, row + len(total))

@@ -25,9 +25,9 @@ def _row() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64("doc_id", "text").alias("hash"))
 
 
-def _kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in the single column of ``ids``."""
-    return docs.join(ids.toDF("kept_id"), F.col("doc_id") == F.col("kept_id"), "left_semi")
+def _kept(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose ``_row`` is in the single column of ``rows``."""
+    return keyed.join(rows.toDF("kept_row"), F.col("_row") == F.col("kept_row"), "left_semi")
 
 
 def _once(work: Workspace, docs: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
@@ -46,8 +46,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     known = fit_language_filter(docs)
     if not known.languages:
         return docs.where(has_letter(F.col("text")))
-    found = identify_language(docs, known)
-    return _kept(docs, found.where(F.col("lang_pred") != UNDETERMINED).select("doc_id"))
+    keyed = docs.withColumn("_row", _row())
+    found = identify_language(keyed, known, id_col="_row")
+    return _kept(keyed, found.where(F.col("lang_pred") != UNDETERMINED).select("doc_id")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,13 +57,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     keyed = docs.withColumn("_row", _row())
     found = exact_duplicates(spark, keyed, id_col="_row").where("kept")
     kept = work.store(found.groupBy(F.col("doc_id").alias("kept_row")).count())
-    left = keyed.join(kept.select("kept_row"), F.col("_row") == F.col("kept_row"), "left_semi")
+    left = _kept(keyed, kept.select("kept_row"))
     return _once(work, left, "_row", kept.where("count > 1").select("kept_row")).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group linked by five-word shingles."""
-    return _kept(docs, near_duplicates(spark, docs).where("doc_id = component_id").select("doc_id"))
+    keyed = docs.withColumn("_row", _row())
+    found = near_duplicates(spark, keyed.select(F.col("_row.hash").alias("doc_id"), "text")).select(F.col("doc_id").alias("hash"), "component_id")
+    first = keyed.select("_row").join(found, F.col("_row.hash") == F.col("hash")).groupBy("component_id").agg(F.min("_row").alias("first"))
+    return _kept(keyed, first.select("first")).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -26,3 +26,14 @@ def test_repeated_rows_are_mixed_as_often_as_they_stand(spark, tmp_path):
 def test_unlabelled_documents_with_letters_stay(spark):
     docs = table(spark, [(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "é", None)])
     assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
+
+
+def test_documents_without_an_id_stay(spark):
+    long = " ".join(f"w{k}" for k in range(100))
+    docs = table(spark, [(None, "some words", "en"), (None, "other words", "en"), (None, long, "en"), (7, long + " end", "en"), (8, long + " fin", "en")])
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = stage(spark, docs, "")
+        assert docs.count() == 5
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r["text"] for r in left.collect()) == ["other words", "some words", long + " end"]
+    assert {r["text"] for r in corpus_pipeline.mix_to_weights(spark, left, "").collect()} >= {"other words", "some words"}

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+from warestar.llm import url_filter
 from warestar.llm.nearest import nearest_neighbours
 from warestar.llm.source_mix import mix_sources
 from warestar.llm.stored import Workspace
@@ -38,6 +39,15 @@ def test_urls_follow_the_longest_rule(spark):
     assert {r["verdict"] for r in judge_urls(spark, pages, listed.limit(0), "block").collect()} == {"block"}
 
 
+def test_pages_too_short_for_a_rule_follow_shorter_ones(spark, monkeypatch):
+    """Also where the filter would let a missing key pass."""
+    monkeypatch.setattr(url_filter, "exact_filter", lambda *given: lambda key, test=exact_filter(*given): key.isNull() | test(key))
+    pages = spark.createDataFrame([(1, "http://a.org/"), (2, "http://a.org/long/path")], "page_id long, url string")
+    rules = spark.createDataFrame([("a.org", "/long/path", "block"), ("org", "/", "allow")], "host string, path string, verdict string")
+    found = judge_urls(spark, pages, rules, "block").collect()
+    assert sorted((r["page_id"], r["rule"], r["verdict"]) for r in found) == [(1, "org/", "allow"), (2, "a.org/long/path", "block")]
+
+
 def test_filter_cascade_is_exact(spark):
     keys = spark.range(60_000).selectExpr("cast(id as string) as key")
     listed = keys.where("xxhash64(key) % 11 = 0")

@@ -91,7 +91,7 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame, default:
               for verdict in (BLOCK, ALLOW)}
     tests = {verdict: exact_filter(work, own, asked, salt) for (verdict, own), salt in zip(listed.items(), (0, 500))}
 
-    fits = [F.when(test(key(*shape)), F.struct(key(*shape).alias("rule"), F.lit(verdict).alias("verdict")))
+    fits = [F.when(key(*shape).isNotNull() & test(key(*shape)), F.struct(key(*shape).alias("rule"), F.lit(verdict).alias("verdict")))
             for shape in shapes for verdict, test in tests.items()]
     none = F.struct(F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
     found = reduce(lambda rest, own: F.coalesce(own, rest), reversed(fits), none)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from warestar.llm.decontaminate import find_contamination, hit_words
 from warestar.llm.exact_dedup import exact_duplicates
 from warestar.llm.language_id import fit_language_filter, identify_language
 from warestar.llm.line_dedup import remove_repeated_chunks
@@ -120,3 +121,11 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, and of which."""
+    found = find_contamination(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", hit_words(F.col("spans")).alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))

@@ -8,11 +8,15 @@ import os
 import shutil
 import time
 
-from warestar.plans import daily
-from warestar.sources.tables import Warehouse, new_run_root, read_table
+import pytest
+
+from warestar.plans import changes, daily
+from warestar.sources import ledger
+from warestar.sources.ledger import read_ledger
+from warestar.sources.tables import Warehouse, new_run_root, newest_version, publish_version, read_table
 from warestar.specs import ENTITIES, MART_TABLES
 from warestar.streaming.change_stream import drain, read_core, read_quarantine
-from warestar.streaming.stage_watch import STAGED_SCHEMA, read_status, start_stage_watch
+from warestar.streaming.stage_watch import STAGED_SCHEMA, start_stage_watch, watch_batch, watch_status
 
 REGION = ENTITIES["region"]
 DAY = dt.datetime(2026, 12, 31, tzinfo=dt.timezone.utc)
@@ -50,12 +54,10 @@ def test_watch_loads_a_version_whole_or_not_at_all(spark, tmp_path):
     stage, warehouse = str(tmp_path / "stage"), Warehouse(str(tmp_path / "warehouse"))
     good = [(1, "key,name,comment"), (2, '1,"A","a. "'), (3, '9000000000000000001,"B","b. "'), (4, '3,"C","c. "')]
     bad = good[:3] + [(4, "3,too,many,fields")]
-    landed = {"region": spark.createDataFrame([], REGION.raw_schema)}
 
     def watch():
-        start_stage_watch(spark, stage, landed, {"region": warehouse.raw("region")}, warehouse.path("status"),
-                          warehouse.checkpoint("watch")).awaitTermination()
-        return sorted((r.file_path, r.status, r.rows_loaded) for r in read_status(spark, warehouse.path("status")).collect())
+        start_stage_watch(spark, stage, warehouse).awaitTermination()
+        return sorted((r.file_path, r.status, r.rows_loaded) for r in watch_status(spark, warehouse).collect())
 
     size = sum(len(line) + 1 for _, line in good)
     _stage_file(spark, stage, good[:2], size)
@@ -79,5 +81,78 @@ def test_cycle_recovers_from_an_interrupted_first_build(spark, sf001):
     os.remove(os.path.join(warehouse.mart("fact"), "_SUCCESS"))
     daily.daily_cycle(spark, sf001, warehouse)
     again = {t: read_table(spark, warehouse.mart(t)).count() for t in MART_TABLES}
-    assert {t: n for t, n in again.items() if t != "fact"} == {t: n for t, n in sizes.items() if t != "fact"}
-    assert again["fact"] >= sizes["fact"]
+    assert again == sizes
+
+
+def test_replayed_watch_batch_loads_nothing_twice(spark, tmp_path):
+    """Also when the loaded rows were cleansed before the replay."""
+    stage, warehouse = str(tmp_path / "stage"), Warehouse(str(tmp_path / "warehouse"))
+    lines = [(1, "key,name,comment"), (2, '1,"A","a. "'), (3, '2,"B","b. "')]
+    _stage_file(spark, stage, lines, sum(len(line) + 1 for _, line in lines))
+    batch = spark.read.schema(STAGED_SCHEMA).parquet(stage)
+    for _ in range(2):
+        watch_batch(spark, warehouse)(batch, 0)
+        drain(spark, {"region": [warehouse.raw("region")]}, warehouse, ["region"])
+    watch_batch(spark, warehouse)(batch, 1)
+    drain(spark, {"region": [warehouse.raw("region")]}, warehouse, ["region"])
+    assert sorted(r.r_regionkey for r in read_core(spark, warehouse, REGION).collect()) == [1, 2]
+    assert read_table(spark, warehouse.raw("region")).count() == 2
+    assert [(r.origin, r.insert_rows) for r in read_ledger(spark, warehouse).collect()] == [("watch", 2)]
+
+
+def test_interrupted_load_goes_on(spark, tmp_path, monkeypatch):
+    """A load that stops between two entities is completed under its name, and no
+    half-written folder is ever read."""
+    warehouse = Warehouse(str(tmp_path / "warehouse"))
+    staged = spark.createDataFrame(
+        [(f"@stage/d1/{name}", DAY, 99, n, line) for name, own in
+         (("h_region.csv", '1,"A","a. "'), ("h_nation.dsv", '1|"N"|1|"n. "')) for n, line in ((1, "header"), (2, own))], STAGED_SCHEMA)
+    real = ledger.publish
+
+    def fails(spark, path, write):
+        if "nation" in path:
+            write(os.path.join(os.path.dirname(path), "_" + os.path.basename(path)))
+            raise OSError("stopped")
+        return real(spark, path, write)
+
+    monkeypatch.setattr(ledger, "publish", fails)
+    with pytest.raises(OSError):
+        ledger.load_new_versions(spark, staged, warehouse, "one")
+    assert [r.entity for r in read_ledger(spark, warehouse).collect()] == ["region"]
+    assert read_table(spark, os.path.dirname(warehouse.raw("nation")), ENTITIES["nation"].raw_schema).where("n_nationkey is not null").count() == 0
+    monkeypatch.setattr(ledger, "publish", real)
+    for load in ("one", "two"):
+        status = ledger.load_new_versions(spark, staged, warehouse, load)
+        assert {r.status for r in status.collect()} == ({"loaded"} if load == "one" else {"skipped"})
+    assert all(read_table(spark, warehouse.raw(n)).count() == 1 for n in ("region", "nation"))
+
+
+def test_versions_switch_at_once_and_survive_an_interruption(spark, tmp_path):
+    path = str(tmp_path / "tables")
+
+    def tables(n, stop=False):
+        def write(folder):
+            spark.range(n).write.mode("overwrite").parquet(f"{folder}/a")
+            if stop:
+                raise OSError("stopped")
+            spark.range(n).write.mode("overwrite").parquet(f"{folder}/b")
+        return write
+
+    assert newest_version(spark, path) is None
+    first = publish_version(spark, path, tables(1))
+    with pytest.raises(OSError):
+        publish_version(spark, path, tables(5, stop=True))
+    assert newest_version(spark, path) == first
+    second = publish_version(spark, path, tables(2))
+    assert newest_version(spark, path) == second
+    assert [read_table(spark, f"{v}/{t}").count() for v in (first, second) for t in "ab"] == [1, 1, 2, 2]
+
+
+def test_delivery_loads_once(spark, sf001):
+    warehouse = Warehouse(new_run_root(spark, "delivery"))
+    staged = changes.redelivered(spark, sf001)
+    assert changes.load_delivery(spark, staged, sf001, warehouse, ["region", "customer"])
+    count = lambda: (read_table(spark, warehouse.raw("customer")).count(), read_table(spark, warehouse.core("customer")).count())
+    once = count()
+    assert changes.load_delivery(spark, staged, sf001, warehouse, ["region", "customer"]) == {}
+    assert count() == once and once[0] > 0

@@ -90,15 +90,20 @@ def empty_dim_part(spark: SparkSession, warehouse: Warehouse) -> None:
     truncate_table(spark, path, read_table(spark, path).schema)
 
 
-def refresh_mart(spark: SparkSession, core: dict[str, DataFrame], warehouse: Warehouse) -> str:
+def refresh_mart(spark: SparkSession, core: dict[str, DataFrame], warehouse: Warehouse,
+                 tables: tuple[str, ...] = MART_TABLES) -> str:
     """The mart refresh: five merges, then ``dim_part`` is emptied,
     ``dim_lineitem`` merged and ``dim_part`` reloaded.  Each table commits on
-    its own.  Returns the completion message."""
+    its own; only those in ``tables`` are touched.  Returns the completion message."""
     for name in ("fact", "dim_nation", "dim_orders", "dim_customer", "dim_supplier"):
-        refresh_table(spark, name, core, warehouse)
-    empty_dim_part(spark, warehouse)
-    refresh_table(spark, "dim_lineitem", core, warehouse)
-    reload_dim_part(spark, core, warehouse)
+        if name in tables:
+            refresh_table(spark, name, core, warehouse)
+    if "dim_part" in tables:
+        empty_dim_part(spark, warehouse)
+    if "dim_lineitem" in tables:
+        refresh_table(spark, "dim_lineitem", core, warehouse)
+    if "dim_part" in tables:
+        reload_dim_part(spark, core, warehouse)
     return REFRESH_MESSAGE
 
 

@@ -26,16 +26,18 @@ from warestar.operators.versions import (
     version_history,
 )
 from warestar.plans.core import core_tables, materialize_core
+from warestar.sources.ledger import enter_landed, load_new_versions, new_load
 from warestar.sources.raw import raw_table_path, read_all_raw, read_raw
-from warestar.sources.staged import load_staged
 from warestar.sources.tables import (
     Warehouse,
-    append_rows,
     join_path,
     new_run_root,
+    path_exists,
+    publish,
+    publish_version,
     read_table,
     row_count,
-    table_exists,
+    subfolders,
     write_table,
 )
 from warestar.specs import CUSTOMER, ENTITIES, Entity
@@ -98,21 +100,38 @@ def apply_deletes(spark: SparkSession, raw_dir: str) -> DataFrame:
                                  "entity string, core_before long, core_after long, unmatched_deletes long")
 
 
-def load_delivery(spark: SparkSession, staged: DataFrame, raws: dict[str, DataFrame], warehouse: Warehouse,
-                  keep: list[str] | None = None) -> dict[str, DataFrame]:
-    """Load a later delivery of the entities in ``raws`` into RAW, then append its
-    valid rows to CORE and the others, with the reason, to quarantine.
+def load_delivery(spark: SparkSession, staged: DataFrame, raw_dir: str, warehouse: Warehouse,
+                  entities: list[str] | None = None, keep: list[str] | None = None) -> dict[str, DataFrame]:
+    """Load a later delivery into RAW, then append its valid rows to CORE and the
+    others, with the reason, to quarantine.
 
-    Returns the RAW rows just loaded, for entities that have any.
+    Returns the RAW rows just loaded, for entities that have any.  A delivery that
+    comes again loads nothing.
     """
-    load_staged(spark, staged, raws, {n: warehouse.raw(n) for n in raws},
-                warehouse.path("delivery_status"), entities=list(raws))
-    new = {n: read_raw(spark, warehouse.raw(n), ENTITIES[n]) for n in raws if table_exists(spark, warehouse.raw(n))}
-    run_concurrently(
-        {f"core {n}": (lambda n=n: append_rows(cleanse(new[n], ENTITIES[n], keep), warehouse.core(n))) for n in new}
-        | {f"quarantine {n}": (lambda n=n: append_rows(quarantined(new[n], ENTITIES[n]), warehouse.quarantine(n)))
-           for n in new})
-    return new
+    names = entities or list(ENTITIES)
+    enter_landed(spark, raw_dir, warehouse, names)
+    load = new_load("delivery")
+    load_new_versions(spark, staged, warehouse, load, "redelivered", entities=names)
+    cleanse_loads(spark, warehouse, names, keep)
+    return {n: read_raw(spark, join_path(warehouse.raw(n), load), ENTITIES[n])
+            for n in names if load in subfolders(spark, warehouse.raw(n))}
+
+
+def cleanse_loads(spark: SparkSession, warehouse: Warehouse, entities: list[str], keep: list[str] | None = None) -> None:
+    """Cleanse every load that CORE and quarantine lack, also one that an interrupted
+    job left in RAW.  For warehouses whose RAW tables no change stream drains."""
+    def cleansed(name: str, load: str, rows: DataFrame, table: str):
+        return lambda: publish(spark, join_path(table, load), lambda hidden: write_table(rows, hidden))
+
+    tasks = {}
+    for name in entities:
+        entity = ENTITIES[name]
+        for load in (n for n in subfolders(spark, warehouse.raw(name)) if not n.startswith("landed-")):
+            raw = read_raw(spark, join_path(warehouse.raw(name), load), entity)
+            for table, rows in ((warehouse.core(name), cleanse(raw, entity, keep)), (warehouse.quarantine(name), quarantined(raw, entity))):
+                if not path_exists(spark, join_path(table, load)):
+                    tasks[f"{table} {load}"] = cleansed(name, load, rows, table)
+    run_concurrently(tasks)
 
 
 def redelivered(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -120,34 +139,40 @@ def redelivered(spark: SparkSession, raw_dir: str) -> DataFrame:
     return read_table(spark, join_path(raw_dir, "redelivered_lines.parquet"))
 
 
-def update_dimension(spark: SparkSession, table: str, warehouse: Warehouse) -> tuple[str, int, int, int, int]:
-    """Replace a dimension by the newest CORE version of each of its keys.
+def build_dimensions(core: dict[str, DataFrame], folder: str) -> None:
+    """Write the changing dimensions as tables of one folder."""
+    run_concurrently({t: (lambda t=t: write_table(build_table(t, core), join_path(folder, t))) for t in CHANGING_DIMENSIONS})
 
-    CORE rows carry ``src_modified``.  The new table is written beside the old
-    one and compared with it before it takes its place; as it derives from CORE
-    alone, an interrupted update is simply run again.
+
+def update_dimensions(spark: SparkSession, warehouse: Warehouse) -> str:
+    """Publish new dimensions with the newest CORE version of each of their keys.
+
+    CORE rows carry ``src_modified``.  Readers of the earlier version keep it, and an
+    interrupted update leaves it as it was and is simply run again.
     """
-    entity = ENTITIES[CHANGING_DIMENSIONS[table]]
-    newest = newest_rows(read_table(spark, warehouse.core(entity.name)), entity.keys, "src_modified")
-    beside = warehouse.path("updates", table)
-    write_table(build_table(table, {entity.name: newest}), beside)
-    old, new = read_table(spark, warehouse.mart(table)), read_table(spark, beside)
-    before, after = old.count(), new.count()
-    effect = update_effect(old, new, entity.keys[0]).first()
-    write_table(new, warehouse.mart(table))
-    return table, before, after, effect.added_keys, effect.changed_keys
+    newest = {n: newest_rows(read_table(spark, warehouse.core(n)), ENTITIES[n].keys, "src_modified")
+              for n in CHANGING_DIMENSIONS.values()}
+    return publish_version(spark, warehouse.path("dimensions"), lambda folder: build_dimensions(newest, folder))
+
+
+def dimension_changes(spark: SparkSession, before: str, after: str, table: str) -> tuple[str, int, int, int, int]:
+    """Rows of a dimension in two versions, and the keys added and changed between them."""
+    old, new = read_table(spark, join_path(before, table)), read_table(spark, join_path(after, table))
+    effect = update_effect(old, new, ENTITIES[CHANGING_DIMENSIONS[table]].keys[0]).first()
+    return table, old.count(), new.count(), effect.added_keys, effect.changed_keys
 
 
 def update_changed_dimensions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Load a delivery with changed orders, customers and suppliers, and bring
     their dimensions up to date; what the update did to each."""
     warehouse = Warehouse(new_run_root(spark, "update_changed_dimensions"))
-    raws = {n: read_raw(spark, raw_table_path(raw_dir, n), ENTITIES[n]) for n in CHANGING_DIMENSIONS.values()}
+    names = list(CHANGING_DIMENSIONS.values())
+    raws = {n: read_raw(spark, raw_table_path(raw_dir, n), ENTITIES[n]) for n in names}
     core = materialize_core(spark, raws, warehouse, keep="src_modified")
-    run_concurrently({t: (lambda t=t: write_table(build_table(t, core), warehouse.mart(t)))
-                      for t in CHANGING_DIMENSIONS})
-    load_delivery(spark, redelivered(spark, raw_dir), raws, warehouse, keep=["src_modified"])
-    done = run_concurrently({t: (lambda t=t: update_dimension(spark, t, warehouse)) for t in CHANGING_DIMENSIONS})
+    before = publish_version(spark, warehouse.path("dimensions"), lambda folder: build_dimensions(core, folder))
+    load_delivery(spark, redelivered(spark, raw_dir), raw_dir, warehouse, names, keep=["src_modified"])
+    after = update_dimensions(spark, warehouse)
+    done = run_concurrently({t: (lambda t=t: dimension_changes(spark, before, after, t)) for t in CHANGING_DIMENSIONS})
     return spark.createDataFrame(
         list(done.values()),
         "table_name string, rows_before long, rows_after long, added_keys long, changed_keys long")
@@ -164,7 +189,7 @@ def quarantine_redelivery_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     fails again, or did not come."""
     warehouse = Warehouse(new_run_root(spark, "quarantine_redelivery_check"))
     raws = read_all_raw(spark, raw_dir)
-    new = load_delivery(spark, redelivered(spark, raw_dir), raws, warehouse)
+    new = load_delivery(spark, redelivered(spark, raw_dir), raw_dir, warehouse)
     key = ["entity", "src_file", "key_1", "key_2"]
     failed = reduce(DataFrame.unionByName, [
         quarantined(raw, ENTITIES[n]).select(*_by_file_and_key(ENTITIES[n])) for n, raw in raws.items()])

@@ -18,7 +18,8 @@ from warestar.operators.cleanse import inserts
 from warestar.operators.dashboard import register_dashboard
 from warestar.operators.merge import build_mart, mart_row_counts, refresh_mart
 from warestar.sources.raw import raw_table_path, read_raw
-from warestar.sources.staged import load_staged, malformed_lines
+from warestar.sources.ledger import enter_landed, load_new_versions, new_load
+from warestar.sources.staged import malformed_lines
 from warestar.sources.tables import (
     Warehouse,
     join_path,
@@ -35,7 +36,7 @@ from warestar.streaming.change_stream import (
     read_quarantine,
     start_cleanse,
 )
-from warestar.streaming.stage_watch import read_status, start_stage_watch
+from warestar.streaming.stage_watch import start_stage_watch, watch_status
 
 
 def staged_lines_path(raw_dir: str) -> str:
@@ -66,13 +67,9 @@ def load_stage(spark: SparkSession, raw_dir: str, warehouse: Warehouse,
                loaded_at: dt.datetime | None = None) -> DataFrame:
     """Load every new, well-formed staged file version into RAW; returns the
     status of every version seen."""
-    names = entities or list(ENTITIES)
-    raws = read_raw_tables(spark, raw_dir, warehouse, names)
-    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return load_staged(spark, read_staged(spark, raw_dir), raws,
-                       {n: warehouse.raw(n) for n in names},
-                       status_path=warehouse.path("load_status", run),
-                       loaded_at=loaded_at, entities=entities)
+    enter_landed(spark, raw_dir, warehouse, entities)
+    return load_new_versions(spark, read_staged(spark, raw_dir), warehouse, new_load(),
+                             loaded_at=loaded_at, entities=entities)
 
 
 def cleanse_streams(spark: SparkSession, raw_dir: str, warehouse: Warehouse,
@@ -253,18 +250,17 @@ def ingest_lineitem(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def daily_cycle(spark: SparkSession, raw_dir: str, warehouse: Warehouse) -> DataFrame:
-    """One daily cycle: load staged files, drain all eight cleanse streams,
-    build the mart tables that are absent or were left incomplete, refresh the
-    mart if it had any, and register and return the dashboard view.  The refresh starts only after every stream
-    has finished."""
+    """One daily cycle: load staged files, drain all eight cleanse streams, build
+    the mart tables that are absent or were left incomplete and refresh the others,
+    and register and return the dashboard view.  The mart is touched only after
+    every stream has finished."""
     load_stage(spark, raw_dir, warehouse)
     cleanse_streams(spark, raw_dir, warehouse)
     core = core_of(spark, warehouse)
     missing = tuple(t for t in MART_TABLES if not is_complete(spark, warehouse.mart(t)))
     if missing:
         build_mart(spark, core, warehouse, missing, replace=True)
-    if len(missing) < len(MART_TABLES):
-        refresh_mart(spark, core, warehouse)
+    refresh_mart(spark, core, warehouse, tuple(t for t in MART_TABLES if t not in missing))
     return register_dashboard(read_table(spark, warehouse.mart("fact")),
                               read_table(spark, warehouse.mart("dim_nation")))
 
@@ -295,10 +291,6 @@ def watch_stage_and_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Watch the stage as a stream and load each new file version into RAW;
     one row per version seen with its status and rows loaded."""
     warehouse = Warehouse(new_run_root(spark, "watch_stage_and_load"))
-    landed = {n: read_raw(spark, raw_table_path(raw_dir, n), e) for n, e in ENTITIES.items()}
-    status_path = warehouse.path("stage_watch_status")
-    query = start_stage_watch(spark, stream_glob(staged_lines_path(raw_dir)), landed,
-                              {n: warehouse.raw(n) for n in ENTITIES}, status_path,
-                              warehouse.checkpoint("stage_watch"))
-    query.awaitTermination()
-    return read_status(spark, status_path)
+    enter_landed(spark, raw_dir, warehouse)
+    start_stage_watch(spark, stream_glob(staged_lines_path(raw_dir)), warehouse).awaitTermination()
+    return watch_status(spark, warehouse)

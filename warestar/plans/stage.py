@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warestar.sources.ledger import load_new_versions, new_load
 from warestar.sources.raw import read_raw
 from warestar.sources.stage_folder import read_stage_folder
-from warestar.sources.staged import load_staged
 from warestar.sources.tables import Warehouse, create_table, table_exists
 from warestar.specs import ENTITIES
 
@@ -26,11 +25,9 @@ def load_folder(spark: SparkSession, folder: str, warehouse: Warehouse) -> DataF
     for name, entity in ENTITIES.items():
         if not table_exists(spark, warehouse.raw(name)):
             create_table(spark, warehouse.raw(name), entity.raw_schema)
-    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    staged = read_stage_folder(spark, folder, warehouse.path("stage_lines", run))
-    raws = {n: read_raw(spark, warehouse.raw(n), e) for n, e in ENTITIES.items()}
-    status = load_staged(spark, staged, raws, {n: warehouse.raw(n) for n in ENTITIES},
-                         warehouse.path("load_status", run))
+    load = new_load("folder")
+    staged = read_stage_folder(spark, folder, warehouse.path("loads", load, "read"))
+    status = load_new_versions(spark, staged, warehouse, load, origin="folder")
     version = ["file_path", "file_modified"]
     sizes = staged.select(*version, "file_size").distinct()
     added = reduce(DataFrame.unionByName, [_measured(read_raw(spark, warehouse.raw(n), e), e)

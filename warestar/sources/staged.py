@@ -3,9 +3,8 @@
 A staged file version is one (``file_path``, ``file_modified``).  Its entity
 comes from the file's base name.  Line 1 is a header; every other line is split
 at the entity's delimiter with no quoting rule, so quotes are data and an empty
-field is NULL.  A version loads at most once: it is skipped when some RAW row
-already carries its path and modification time, and rejected as a whole when
-any of its lines is malformed.
+field is NULL.  A version loads at most once: it is skipped when the ledger of
+loaded versions has it, and rejected as a whole when any of its lines is malformed.
 
 Input is a DataFrame of staged lines with ``file_path``, ``file_modified``,
 ``file_size``, ``line_no`` (from 1) and ``line``: one row per line of every
@@ -21,14 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warestar.functions.text import integer_text, nullif_empty
-from warestar.concurrency import run_concurrently
-from warestar.sources.tables import append_rows, read_table, write_table
 from warestar.specs import ENTITIES, Entity
 
 FIELD_COUNT = "field_count"
 BAD_INTEGER = "bad_integer"
 MISSING_REQUIRED = "missing_required"
 
+STAGED_COLUMNS = "file_path string, file_modified timestamp, file_size long, line_no long, line string"
+
 LOADED = "loaded"
 SKIPPED = "skipped"
 REJECTED = "rejected"
@@ -57,12 +56,15 @@ def _entity_reason(fields: Column, e: Entity) -> Column:
             .when(any_of(missing), F.lit(MISSING_REQUIRED)))
 
 
-def split_by_entity(spark: SparkSession, staged: DataFrame, path: str) -> DataFrame:
+def split_by_entity(staged: DataFrame, path: str) -> None:
     """Write staged lines into one partition per entity, so that each entity's
     checks and loads read its own lines only."""
     staged.withColumn("entity", entity_of_path(F.col("file_path"))).write.mode("overwrite").partitionBy("entity").parquet(path)
-    schema = staged.schema.add("entity", "string")
-    return spark.read.schema(schema).parquet(path)
+
+
+def read_split_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Staged lines as ``split_by_entity`` wrote them."""
+    return spark.read.schema(f"{STAGED_COLUMNS}, entity string").parquet(path)
 
 
 def _of_file(staged: DataFrame, e: Entity) -> Column:
@@ -122,18 +124,12 @@ def file_versions(staged: DataFrame) -> DataFrame:
                     F.coalesce("malformed", F.lit(0)).alias("malformed")))
 
 
-def loaded_versions(raw_tables: dict[str, DataFrame]) -> DataFrame:
-    """Distinct (file_path, file_modified) already present in any RAW table."""
-    return reduce(DataFrame.unionByName, [
-        df.select(F.col("src_file").alias("file_path"), F.col("src_modified").alias("file_modified"))
-        for df in raw_tables.values()]).distinct()
-
-
-def version_status(staged: DataFrame, raw_tables: dict[str, DataFrame]) -> DataFrame:
-    """Status of each staged version: ``skipped``, ``rejected`` or ``loaded``,
-    with ``rows_loaded`` (its data lines when loaded, else 0)."""
+def version_status(staged: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Status of each staged version: ``skipped`` if ``loaded`` has its path and
+    modification time, else ``rejected`` or ``loaded``, with ``rows_loaded`` (its data
+    lines when loaded, else 0)."""
     versions = file_versions(staged)
-    done = loaded_versions(raw_tables).withColumn("_done", F.lit(True))
+    done = loaded.select("file_path", "file_modified").distinct().withColumn("_done", F.lit(True))
     status = (F.when(F.col("_done"), F.lit(SKIPPED))
               .when(F.col("malformed") > 0, F.lit(REJECTED))
               .when(F.col("entity").isNull(), F.lit(REJECTED))
@@ -157,46 +153,3 @@ def typed_raw_rows(lines: DataFrame, entity: Entity, loaded_at: dt.datetime) ->
         F.col("file_modified").alias("src_modified"),
         F.lit(loaded_at).alias("loaded_at"),
         F.lit("INSERT").alias("change_action"))
-
-
-def load_versions(spark: SparkSession, staged: DataFrame, status: DataFrame,
-                  raw_targets: dict[str, str], loaded_at: dt.datetime | None = None,
-                  entities: list[str] | None = None) -> None:
-    """Append the lines of every ``loaded`` version to its entity's RAW table.
-
-    ``raw_targets`` maps entity names to the RAW directories receiving loads.
-    All lines of one run share one ``loaded_at``.
-    """
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
-    to_load = status.filter(F.col("status") == F.lit(LOADED)).select("file_path", "file_modified")
-    lines = parse_lines(staged).join(to_load, ["file_path", "file_modified"], "left_semi")
-    has_lines = {r.entity for r in status.filter(F.col("status") == F.lit(LOADED))
-                 .select("entity").distinct().collect()}
-
-    def append(name: str):
-        rows = typed_raw_rows(lines.filter(F.col("entity") == F.lit(name)), ENTITIES[name],
-                              loaded_at)
-        return lambda: append_rows(rows, raw_targets[name])
-
-    run_concurrently({n: append(n) for n in (entities or list(ENTITIES)) if n in has_lines})
-
-
-def load_staged(spark: SparkSession, staged: DataFrame, raw_tables: dict[str, DataFrame],
-                raw_targets: dict[str, str], status_path: str,
-                loaded_at: dt.datetime | None = None,
-                entities: list[str] | None = None) -> DataFrame:
-    """Load every new, well-formed staged version into RAW.
-
-    The status of every version is written to ``status_path`` before any RAW
-    append, so the report and the load agree even when tasks are retried, and
-    the report still describes this run after the load.  The lines are first
-    written by entity beside it, which spares each entity the others' lines.
-    """
-    staged = split_by_entity(spark, staged, f"{status_path}-lines")
-    status = version_status(staged, raw_tables)
-    if entities is not None:
-        status = status.filter(F.col("entity").isin(entities))
-    write_table(status, status_path)
-    status = read_table(spark, status_path)
-    load_versions(spark, staged, status, raw_targets, loaded_at, entities)
-    return status

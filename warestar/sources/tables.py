@@ -8,7 +8,7 @@ exactly-once).
 
 Layout under the root::
 
-    raw/<entity>          loads appended from staged files
+    raw/<entity>/<load>   rows loaded from staged files, with the file versions they came from
     core/<entity>         cleansed rows written by the change streams
     quarantine/<entity>   rows that cleansing rejected, with the reason
     mart/<table>          the star schema
@@ -18,6 +18,7 @@ Layout under the root::
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -142,8 +143,64 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     Spark leaves a marker once all files are in place; a folder that an
     interrupted write left behind has none.
     """
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(join_path(path, "_SUCCESS"))
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    return path_exists(spark, join_path(path, "_SUCCESS"))
+
+
+def _located(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path in its terms."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, located = _located(spark, path)
+    return files.exists(located)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible folders in ``path``, in order; none if it is missing."""
+    files, located = _located(spark, path)
+    if not files.exists(located):
+        return []
+    names = [s.getPath().getName() for s in files.listStatus(located) if s.isDirectory()]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> bool:
+    """Make a folder appear whole or not at all; returns whether this call did it.
+
+    ``write`` fills a hidden folder beside ``path``, which readers and streams skip,
+    and one rename makes it visible.  What an interrupted attempt left is
+    overwritten by the next one.  A folder that exists is left alone.
+    """
+    if path_exists(spark, path):
+        return False
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    hidden = join_path(parent, f"_{name}")
+    write(hidden)
+    files, source = _located(spark, hidden)
+    if not files.rename(source, _located(spark, path)[1]):
+        raise OSError(f"could not publish {path}")
+    return True
+
+
+def publish_version(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
+    """Publish the next version of what ``path`` holds and return its folder.
+
+    A version may hold many tables: readers of ``newest_version`` switch to all of
+    them at once, and earlier versions stay as they are.
+    """
+    latest = subfolders(spark, path)
+    folder = join_path(path, f"v{int(latest[-1][1:]) + 1 if latest else 1:06d}")
+    if not publish(spark, folder, write):
+        raise FileExistsError(f"{folder} was published by another job")
+    return folder
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest published version, if there is one."""
+    latest = subfolders(spark, path)
+    return join_path(path, latest[-1]) if latest else None
 
 
 class Warehouse:

@@ -1,28 +1,22 @@
 """Watch the stage and load each new file version into RAW as it appears.
 
-The stage is read as a stream of staged lines (``file_path``,
-``file_modified``, ``file_size``, ``line_no``, ``line``).  The lines of one file
-version may arrive in several batches: the batch that completes it, by size,
-takes all its lines from the stage.  Each batch decides the status of these
-versions against the landed RAW tables and every version seen by earlier
-batches, records that status, and only then loads the ``loaded`` versions.
-Status and loads are written to per-batch locations that a replayed batch
-reuses or overwrites, so a restart loads nothing twice.
+The stage is read as a stream of staged lines (``file_path``, ``file_modified``,
+``file_size``, ``line_no``, ``line``).  The lines of one file version may arrive in
+several batches: they wait until the version is whole, by its size, and are then
+loaded under the ledger that all loaders share.  Each batch is a load of its own
+name, so a batch that is replayed after a stop loads nothing twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from warestar.sources.staged import LOADED, SKIPPED, file_versions, loaded_versions
-from warestar.sources.staged import parse_lines, typed_raw_rows
-from warestar.sources.tables import is_complete, join_path, read_table, write_batch
-from warestar.specs import ENTITIES
+from warestar.sources.ledger import load_new_versions
+from warestar.sources.tables import Warehouse, join_path, publish, read_table, subfolders, write_table
 from warestar.streaming.change_stream import MAX_FILE_AGE
 
 STAGED_SCHEMA = T.StructType([
@@ -32,76 +26,47 @@ STAGED_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType(), True),
     T.StructField("line", T.StringType(), True),
 ])
+VERSION = ["file_path", "file_modified"]
 
-STATUS_SCHEMA = T.StructType([
-    T.StructField("file_path", T.StringType(), True),
-    T.StructField("file_modified", T.TimestampType(), True),
-    T.StructField("entity", T.StringType(), True),
-    T.StructField("status", T.StringType(), True),
-    T.StructField("rows_loaded", T.LongType(), True),
-    T.StructField("batch_id", T.LongType(), True),
-    T.StructField("loaded_at", T.TimestampType(), True),
-])
-
-
-def _batch_name(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
 
-
-def watch_batch(spark: SparkSession, stage_path: str, landed_raw: dict[str, DataFrame],
-                raw_targets: dict[str, str], status_path: str):
+def watch_batch(spark: SparkSession, warehouse: Warehouse):
     """The ``foreachBatch`` function of the stage watch."""
-    version = ["file_path", "file_modified"]
+    waiting = warehouse.path("stage_watch", "waiting")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        name = _batch_name(batch_id)
-        here = join_path(status_path, name)
-        staged = spark.read.schema(STAGED_SCHEMA).parquet(stage_path)
-        if not is_complete(spark, here):
-            earlier = (read_table(spark, status_path, STATUS_SCHEMA)
-                       .filter(F.col("batch_id") < F.lit(batch_id)).select(*version))
-            arrived = batch.select(*version).distinct().join(earlier, version, "left_anti")
-            lines = staged.join(arrived, version, "left_semi")
+        load = f"watch-{batch_id:012d}"
+        lines = batch
+        for before in [b for b in subfolders(spark, waiting) if b < load][-1:]:
+            lines = lines.unionByName(read_table(spark, join_path(waiting, before), STAGED_SCHEMA))
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
             # Each line counts with its line end, which the last one may lack.
-            whole = (lines.groupBy(*version)
+            whole = (lines.groupBy(*VERSION)
                      .agg(F.sum(F.octet_length("line") + 1).alias("bytes"), F.max("file_size").alias("size"))
-                     .filter(F.col("bytes") + 1 >= F.col("size")).select(*version))
-            loaded = loaded_versions(landed_raw).withColumn("_seen", F.lit(True))
-            status = (F.when(F.col("_seen"), F.lit(SKIPPED))
-                      .when((F.col("malformed") > 0) | F.col("entity").isNull(), F.lit("rejected"))
-                      .otherwise(F.lit(LOADED)))
-            report = (file_versions(lines.join(whole, version, "left_semi")).join(loaded, version, "left")
-                      .select(*version, "entity", status.alias("status"),
-                              F.when(status == F.lit(LOADED), F.col("data_lines"))
-                              .otherwise(F.lit(0)).cast("long").alias("rows_loaded"),
-                              F.lit(batch_id).cast("long").alias("batch_id"),
-                              F.lit(dt.datetime.now(dt.timezone.utc)).alias("loaded_at")))
-            write_batch(report, status_path, name)
-        to_load = read_table(spark, here, STATUS_SCHEMA).filter(F.col("status") == F.lit(LOADED))
-        lines = parse_lines(staged).join(to_load.select(*version), version, "left_semi")
-        # At most one row per entity; the recorded load time is reused by a replayed batch.
-        for entity, loaded_at in to_load.groupBy("entity").agg(F.max("loaded_at")).collect():
-            rows = typed_raw_rows(lines.filter(F.col("entity") == F.lit(entity)), ENTITIES[entity], loaded_at)
-            write_batch(rows, raw_targets[entity], f"watch-{name}")
+                     .filter(F.col("bytes") + 1 >= F.col("size")).select(*VERSION))
+            load_new_versions(spark, lines.join(whole, VERSION, "left_semi").select(*STAGED_SCHEMA.names), warehouse, load, origin="watch")
+            rest = lines.join(whole, VERSION, "left_anti").select(*STAGED_SCHEMA.names)
+            publish(spark, join_path(waiting, load), lambda hidden: write_table(rest, hidden))
+        finally:
+            lines.unpersist()
 
     return write
 
 
-def start_stage_watch(spark: SparkSession, stage_path: str, landed_raw: dict[str, DataFrame],
-                      raw_targets: dict[str, str], status_path: str, checkpoint: str,
-                      available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
+def start_stage_watch(spark: SparkSession, stage_path: str, warehouse: Warehouse, available_now: bool = True,
+                      files_per_trigger: int = 1) -> StreamingQuery:
     """Start watching ``stage_path`` (a directory or glob of staged-line files)."""
-    write_batch(spark.createDataFrame([], STATUS_SCHEMA), status_path, "created")
     stream = (spark.readStream.schema(STAGED_SCHEMA)
               .option("maxFilesPerTrigger", files_per_trigger)
               .option("maxFileAge", MAX_FILE_AGE)
               .parquet(stage_path))
-    writer = (stream.writeStream
-              .foreachBatch(watch_batch(spark, stage_path, landed_raw, raw_targets, status_path))
-              .option("checkpointLocation", checkpoint))
+    writer = (stream.writeStream.foreachBatch(watch_batch(spark, warehouse))
+              .option("checkpointLocation", warehouse.checkpoint("stage_watch")))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def read_status(spark: SparkSession, status_path: str) -> DataFrame:
-    return read_table(spark, status_path, STATUS_SCHEMA).drop("batch_id", "loaded_at")
-
+def watch_status(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """One row per version the watch has seen whole, with what came of it at first."""
+    seen = read_table(spark, warehouse.path("loads", "watch-*", "status"))
+    first = F.min_by(F.struct("entity", "status", "rows_loaded"), "loaded_at").alias("first")
+    return seen.groupBy(*VERSION).agg(first).select(*VERSION, "first.*")

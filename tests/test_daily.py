@@ -1,5 +1,7 @@
 """Staged loads, change streams and the daily cycle."""
 
+import datetime as dt
+
 import pytest
 
 from tests.helpers import assert_same_bag, bag, duck
@@ -8,6 +10,7 @@ from warestar.plans import reference_sql as R
 from warestar.sources.tables import Warehouse, new_run_root, read_table
 from warestar.specs import ENTITIES
 from warestar.streaming.change_stream import read_core, read_quarantine
+from warestar.streaming.stage_watch import STAGED_SCHEMA
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -22,7 +25,6 @@ def raw_dir(request, data_dir):
     (daily.cleanse_customer, R.CORE_CUSTOMER_SQL),
     (daily.ingest_orders, R.INGEST_ORDERS_SQL),
     (daily.ingest_nation, R.INGEST_NATION_SQL),
-    (daily.run_daily_cycle, R.RUN_DAILY_CYCLE_SQL),
 ])
 def test_daily_jobs_match_reference(spark, raw_dir, job, sql):
     assert_same_bag(job(spark, raw_dir), duck(raw_dir), sql)
@@ -85,3 +87,22 @@ def test_command_line_cycle_builds_then_refreshes(spark, sf001, capsys):
     fact_rows = read_table(spark, Warehouse(root).mart("fact")).count()
     second = {r[0]: r[2] for r in duck(sf001).execute(R.RERUN_DAILY_CYCLE_EMPTY_SQL).fetchall()}
     assert fact_rows == second["fact"]
+
+
+def test_daily_cycle_serves_counted_customers(spark, tmp_path):
+    """A made-up landing folder small enough to count by hand: customers 1 and 2 of
+    nation 5 buy, customer 3 of nation 6 buys in a staged file, customer 4 never does,
+    and one order has an unknown customer."""
+    day = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+    given = {"nation": [(5, '"EAST "', 1, None), (6, '"WEST "', 1, None)],
+             "customer": [(k, None, None, 5 if k < 3 else 6, None, "1,5", None, None) for k in (1, 2, 3, 4)],
+             "orders": [(10 * c, c, '"F"', "9,0", "01.02.96", None, None, 0, None) for c in (1, 2, 3, 9)],
+             "lineitem": [(o, 7, 8, n, 1, "5,0", ",1", "0", '"N"', '"O"', *["01.02.96"] * 3, None, None, None)
+                          for o, n in ((10, 1), (10, 2), (20, 1), (90, 1))]}
+    for name, entity in ENTITIES.items():
+        rows = [(*r, f"@stage/{entity.file_name}", day, day, "INSERT") for r in given.get(name, [])]
+        spark.createDataFrame(rows, entity.raw_schema).write.parquet(str(tmp_path / f"raw_{name}.parquet"))
+    lines = ["header", '30|7|8|1|1|5,0|,1|0|"N"|"O"|01.02.96|01.02.96|01.02.96|||']
+    spark.createDataFrame([("@stage/new/h_lineitem.dsv", day, 99, n, line) for n, line in enumerate(lines, 1)],
+                          STAGED_SCHEMA).write.parquet(str(tmp_path / "staged_lines.parquet"))
+    assert [tuple(r) for r in daily.run_daily_cycle(spark, str(tmp_path)).collect()] == [(2, "EAST"), (1, "WEST"), (0, None)]

@@ -16,6 +16,7 @@ from warestar.streaming.fact_stream import (
     start_dashboard_counts,
     start_micro_batch_fact,
 )
+from warestar.streaming.late_parents import KEYS, late_fact_rows, settle, start_arrivals
 
 
 def written_parents(spark: SparkSession, raw_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -49,6 +50,17 @@ def stream_fact_micro_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
     return read_table(spark, sink)
 
 
+def stream_fact_late_parents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fact rows of lines that were loaded before their order, customer or nation,
+    appended once the missing parent was loaded."""
+    warehouse = Warehouse(new_run_root(spark, "stream_fact_late_parents"))
+    folder = warehouse.path("stream", "late_parents")
+    start_arrivals(spark, {n: [raw_table_path(raw_dir, n)] for n in KEYS}, folder,
+                   warehouse.checkpoint("late_parents")).awaitTermination()
+    settle(spark, folder)
+    return late_fact_rows(spark, folder)
+
+
 def stream_customers_by_nation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The dashboard kept current by a stateful stream over the line items."""
     warehouse = Warehouse(new_run_root(spark, "stream_customers_by_nation"))

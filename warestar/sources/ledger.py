@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from warestar.concurrency import run_concurrently
 from warestar.sources.raw import raw_table_path, read_raw
-from warestar.sources.staged import LOADED, parse_lines, read_split_lines, split_by_entity, typed_raw_rows, version_status
+from warestar.sources.staged import LOADED, entity_lines, read_split_lines, split_by_entity, typed_raw_rows, version_status
 from warestar.sources.tables import Warehouse, is_complete, join_path, publish, read_table, write_table
 from warestar.specs import ENTITIES
 
@@ -89,7 +89,7 @@ def load_new_versions(spark: SparkSession, staged: DataFrame, warehouse: Warehou
     def publish_entity(name: str, when: dt.datetime):
         versions = taken.where(F.col("entity") == name)
         version = ["file_path", "file_modified"]
-        rows = typed_raw_rows(parse_lines(lines).where(F.col("entity") == name).join(versions.select(*version), version, "left_semi"),
+        rows = typed_raw_rows(entity_lines(lines, ENTITIES[name]).join(versions.select(*version), version, "left_semi"),
                               ENTITIES[name], when)
         entries = versions.select("entity", *version, F.lit(origin).alias("origin"), F.col("rows_loaded").alias("insert_rows"))
 

@@ -75,6 +75,15 @@ def _of_file(staged: DataFrame, e: Entity) -> Column:
     return path.endswith("/" + e.file_name) | (path == F.lit(e.file_name))
 
 
+def entity_lines(staged: DataFrame, e: Entity) -> DataFrame:
+    """The part of ``parse_lines`` with the files of one entity."""
+    delim = "," if e.delimiter == "," else r"\|"
+    split = (staged.filter((F.col("line_no") > F.lit(1)) & _of_file(staged, e))
+             .select(*[F.col(c) for c in staged.columns if c != "entity"], F.lit(e.name).alias("entity"),
+                     F.split(F.col("line"), delim, -1).alias("fields")))
+    return split.withColumn("reason", _entity_reason(F.col("fields"), e))
+
+
 def parse_lines(staged: DataFrame) -> DataFrame:
     """Staged data lines with ``entity``, split ``fields`` and the ``reason``
     a line is malformed (NULL when it is fine).  Header lines are dropped.
@@ -86,18 +95,10 @@ def parse_lines(staged: DataFrame) -> DataFrame:
     Each entity's files are parsed by their own branch, so every branch
     compiles only its entity's checks.
     """
-    data = staged.filter(F.col("line_no") > F.lit(1))
-    cols = [F.col(c) for c in staged.columns if c != "entity"]
-    parts = []
-    for e in ENTITIES.values():
-        delim = "," if e.delimiter == "," else r"\|"
-        split = (data.filter(_of_file(staged, e))
-                 .select(*cols, F.lit(e.name).alias("entity"),
-                         F.split(F.col("line"), delim, -1).alias("fields")))
-        parts.append(split.withColumn("reason", _entity_reason(F.col("fields"), e)))
+    parts = [entity_lines(staged, e) for e in ENTITIES.values()]
     known = reduce(lambda a, b: a | b, [_of_file(staged, e) for e in ENTITIES.values()])
-    parts.append(data.filter(~known).select(
-        *cols, F.lit(None).cast("string").alias("entity"),
+    parts.append(staged.filter((F.col("line_no") > F.lit(1)) & ~known).select(
+        *[F.col(c) for c in staged.columns if c != "entity"], F.lit(None).cast("string").alias("entity"),
         F.split(F.col("line"), r"\|", -1).alias("fields"),
         F.lit(FIELD_COUNT).alias("reason")))
     return reduce(DataFrame.unionByName, parts)

@@ -33,12 +33,12 @@ def test_encoding_equals_the_library(library):
 def test_documents_round_trip(spark, library):
     texts = ["", None, "plain text", "a" * 100_000, "word " * 20_000, "é\n\n  x"]
     docs = spark.createDataFrame([(k, t, [1]) for k, t in enumerate(texts + texts[2:3])], "doc_id long, text string, ids array<int>")
-    encoded = encode_documents(spark, docs, read_vocabulary())
+    encoded = encode_documents(spark, docs, read_vocabulary(), with_decoded=True)
     rows = encoded.withColumn("back", decoded(spark, F.col("ids"), read_vocabulary())).collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(7))
     for r in rows:
         text = (texts + texts[2:3])[r["doc_id"]] or ""
-        assert r["back"] == text and r["ids"] == library.encode(text, add_special_tokens=False).ids
+        assert r["back"] == r["decoded"] == text and r["ids"] == library.encode(text, add_special_tokens=False).ids
     assert encode_documents(spark, docs.limit(0), read_vocabulary()).collect() == []
 
 

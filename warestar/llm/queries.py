@@ -19,7 +19,7 @@ from warestar.llm.nearest import nearest_neighbours
 from warestar.llm.ngram_join import near_duplicates
 from warestar.llm.personal_data import find_personal_data
 from warestar.llm.source_mix import mix_sources
-from warestar.llm.tokenized import decoded, encode_documents, read_vocabulary
+from warestar.llm.tokenized import encode_documents, read_vocabulary
 from warestar.llm.toxicity import fit_toxicity, score_toxicity
 from warestar.llm.url_filter import judge_urls
 from warestar.sources.tables import join_path
@@ -100,12 +100,11 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text."""
-    vocabulary = read_vocabulary()
-    encoded = encode_documents(spark, _table(spark, folder, "documents"), vocabulary)
+    encoded = encode_documents(spark, _table(spark, folder, "documents"), read_vocabulary(), with_decoded=True)
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decoded(spark, F.col("ids"), vocabulary).cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,10 +28,11 @@ def _made_once(kind: type[BytePairDecoder], vocabulary: str) -> BytePairDecoder:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
+                     text_col: str = "text", with_decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every whole text.
 
-    NULL and empty texts have no ids.  One row per input row; other columns of
+    With ``with_decoded`` also ``decoded``, the text that the ids stand for, made in
+    the same pass by the same tables.  NULL and empty texts have no ids.  One row per input row; other columns of
     ``docs`` play no part.
     """
     shared = spark.sparkContext.broadcast(vocabulary)
@@ -41,10 +42,13 @@ def encode_documents(spark: SparkSession, docs: DataFrame, vocabulary: str, id_c
         for batch in batches:
             for part in (batch.slice(k, 500) for k in range(0, len(batch), 500)):
                 ids = [codec.encode(text.as_py() or "") for text in part.column("text")]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+                columns = {"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32()))}
+                if with_decoded:
+                    columns["decoded"] = pa.array(map(codec.decode, ids), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInArrow(encode, f"doc_id {dict(docs.dtypes)[id_col]}, ids array<int>"))
+            .mapInArrow(encode, f"doc_id {dict(docs.dtypes)[id_col]}, ids array<int>" + ", decoded string" * with_decoded))
 
 
 def decoded(spark: SparkSession, ids: Column, vocabulary: str) -> Column:

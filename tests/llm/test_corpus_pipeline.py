@@ -37,3 +37,11 @@ def test_documents_without_an_id_stay(spark):
     left = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert sorted(r["text"] for r in left.collect()) == ["other words", "some words", long + " end"]
     assert {r["text"] for r in corpus_pipeline.mix_to_weights(spark, left, "").collect()} >= {"other words", "some words"}
+
+
+def test_mix_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(k, "a b c", "s", k, k, k, k) for k in range(4)],
+                                 "doc_id long, text string, source string, size int, slot int, first_word int, copy int")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    rows = mixed.collect()
+    assert mixed.columns == docs.columns and rows and all(r["size"] == r["slot"] == r["first_word"] == r["copy"] == r["doc_id"] for r in rows)

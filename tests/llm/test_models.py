@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from warestar.llm.language_id import fit_language_filter, identify_language
+from warestar.llm.language_id import HASH_PARTS, fit_language_filter, identify_language, sampled_part
 from warestar.llm.toxicity import fit_toxicity, score_toxicity
 
 SYLLABLES = {"aa": ["the", "ing", "tion", "wh", "and"], "bb": ["sch", "ung", "keit", "der", "ein"], "cc": ["ção", "lha", "que", "ões", "dos"]}
@@ -78,3 +78,9 @@ def test_more_languages_than_bits_in_a_mask(spark):
                                  "doc_id long, text string, lang string")
     found = {r["doc_id"]: r["lang_pred"] for r in identify_language(docs, fit_language_filter(docs)).collect()}
     assert all(found[r["doc_id"]] == r["lang"] for r in docs.collect())
+
+
+def test_language_sample_reaches_every_language():
+    assert sampled_part(5_000_000_000, 2000) > 0
+    assert sampled_part(10, 2000) == sampled_part(2000, 2000) == HASH_PARTS
+    assert abs(sampled_part(40_000_000, 2000) / HASH_PARTS * 40_000_000 - 2000) < 1

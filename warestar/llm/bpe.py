@@ -20,7 +20,7 @@ import regex
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: How many encoded runs of each kind are remembered, and how long they may be.
 #: Common words come early, so the first ones are the ones to keep.
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 40
+REMEMBERED, LONGEST_REMEMBERED = 200_000, 40
 #: A blank followed by more white space or nothing: not a place to cut.
 BLANK_IN_RUN = re.compile(r" (?:\s|\Z)")
 
@@ -86,7 +86,7 @@ class BytePairCodec(BytePairDecoder):
             if whole not in self.made:
                 self.made[whole], self.parts[whole] = k, pair
         self.never = never
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.fits = lru_cache(1 << 16)(self._fits)
         self.tokens = ahocorasick.Automaton()
         for token, i in ids.items():
             if i not in self.parts or self._fits(*self.parts[i], self.made[i]):

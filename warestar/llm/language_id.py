@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from warestar.llm.words import text_blocks
 
+#: Texts are chosen by their hash modulo this: fine enough for a few of very many.
+HASH_PARTS = 1 << 48
 UNDETERMINED = "und"
 N = 4
 SLOTS_LOG2 = 19
@@ -59,6 +61,11 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
     return [grams * np.uint32(h) >> np.uint32(32 - SLOTS_LOG2) for h in HASHES]
 
 
+def sampled_part(rows: int, wanted: int) -> int:
+    """How many of ``HASH_PARTS`` hash values choose about ``wanted`` of ``rows``."""
+    return min(HASH_PARTS, -(-HASH_PARTS * wanted // rows))
+
+
 def fit_language_filter(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                         rows_per_language: int = 2000) -> LanguageFilter:
     """Learn the n-grams of each language from labelled texts.
@@ -75,8 +82,8 @@ def fit_language_filter(labelled: DataFrame, text_col: str = "text", lang_col: s
     if not languages:
         return LanguageFilter([], masks, np.zeros(0))
 
-    parts = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1_000_000, round(1_000_000 * rows_per_language / n)))])
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < parts[F.col("lang")]
+    parts = F.create_map(*[x for lang, n in counts.items() for x in (F.lit(lang), F.lit(sampled_part(n, rows_per_language)).cast("long"))])
+    chosen = F.pmod(F.xxhash64("text"), F.lit(HASH_PARTS)) < parts[F.col("lang")]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -81,12 +81,16 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     texts = _once(Workspace(spark, "mixed-texts"), keyed, "_row", sized.where("copy = 1").select("doc_id"))
     taken = (mix.groupBy("doc_id", "copy", "epoch").agg(F.min("slot").alias("slot"), F.min("first_word").alias("first_word"),
                                                 F.max("end_word").alias("end_word"))
-             .join(sized.select("doc_id", "copy", "size"), ["doc_id", "copy"]).drop("copy", "epoch").withColumnRenamed("doc_id", "mixed_row"))
-    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("first_word") + 1, F.col("end_word") - F.col("first_word"))
-    whole = (F.col("first_word") == 0) & (F.col("end_word") == F.col("size"))
-    text = F.when(whole, F.col("text")).otherwise(F.array_join(words, " "))
-    return (texts.join(taken, F.col("_row") == F.col("mixed_row")).withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])).orderBy("slot", "doc_id").select(*docs.columns))
+             .join(sized.select("doc_id", "copy", "size"), ["doc_id", "copy"]))
+    # The documents may have columns of the same names.
+    taken = taken.select(*[F.col(c).alias(f"_mix_{c}") for c in ("doc_id", "slot", "first_word", "end_word", "size")])
+    first, end = F.col("_mix_first_word"), F.col("_mix_end_word")
+    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), first + 1, end - first)
+    text = F.when((first == 0) & (end == F.col("_mix_size")), F.col("text")).otherwise(F.array_join(words, " "))
+    mixed = texts.join(taken, F.col("_row") == F.col("_mix_doc_id")).withColumn("text", text)
+    if "n_chars" in docs.columns:
+        mixed = mixed.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
+    return mixed.orderBy("_mix_slot", "doc_id").select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

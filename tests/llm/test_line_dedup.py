@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from warestar.llm.line_dedup import remove_repeated_chunks, without_lines
+from warestar.llm.line_dedup import remove_repeated_chunks, repeated_lines, without_lines
 
 
 def by_hand(docs, least_words):
@@ -77,3 +77,9 @@ def test_repeated_rows_and_ids_keep_their_texts(spark):
 def test_runs_under_the_least_words_stay():
     assert without_lines("a b\nc\nd e f", [{"first": 0, "lines": 2}], 4) == ("a b\nc\nd e f", 0)
     assert without_lines("a b\nc\nd e f", [{"first": np.int32(0), "lines": 2}], 3) == ("d e f", 2)
+
+
+def test_lines_that_share_a_hash_by_chance_stay(spark):
+    rows = [(1, 1, 0, 2, 7, b"a\nb"), (2, 2, 3, 2, 7, b"a\nb"), (3, 3, 0, 2, 8, b"a\nb"), (4, 4, 0, 2, 8, b"other")]
+    lines = spark.createDataFrame(rows, "doc_id long, row long, first int, size int, digest long, chunk binary")
+    assert [tuple(r) for r in repeated_lines(lines).collect()] == [(2, 3, 2)]

@@ -16,7 +16,6 @@ The first copy of a passage stays.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,35 +25,42 @@ from pyspark.sql import functions as F
 
 from warestar.llm.bitmap import bloom_filter
 from warestar.llm.stored import Workspace
-from warestar.llm.source_mix import WORD
-from warestar.llm.words import IS_SPACE, mix, run_hashes, span_hashes, text_blocks, word_spans
+from warestar.llm.words import byte_sums, equal_run_hashes, mix, run_hashes, span_hashes, text_blocks, word_spans
 
 NEWLINE = 10
 #: Fewer words than this of a line at a passage's edge may be equal by chance and stay with their line.
 LEAST_OF_LINE = 5
+#: Bits of the map of repeated hashes that every task holds: four million bytes.
+FILTER_BITS = 1 << 25
+#: Texts are hashed in blocks of about this size, whose arrays fit a processor's cache.
+HASHED_BYTES = 1 << 18
 
 
-def rolling_hashes(data: np.ndarray, bounds: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
+class _Block:
+    """The words and lines of a block of texts, with the sums that all their hashes share."""
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+        self.data, self.bounds, self.sums = data, bounds, byte_sums(data)
+        self.starts, self.ends = word_spans(data, bounds)
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return span_hashes(self.data, starts, ends, self.sums)
+
+
+def rolling_hashes(block: _Block, least_words: int) -> tuple[np.ndarray, ...]:
     """Hashes over two neighbouring lines that hold a word, and over single lines
     of ``least_words``.
 
     Per hash: its text, first line, number of lines, start and end byte, and the
     hash itself.
     """
-    breaks = np.flatnonzero(data == NEWLINE)
+    bounds, breaks = block.bounds, np.flatnonzero(block.data == NEWLINE)
     starts, ends = np.sort(np.concatenate([bounds[:-1], breaks + 1])), np.sort(np.concatenate([breaks, bounds[1:]]))
     per_text = 1 + np.diff(np.searchsorted(breaks, bounds))
     of = np.repeat(np.arange(len(per_text)), per_text)
     number = np.arange(len(of)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    own = span_hashes(data, starts, ends)
-
-    inside = ~IS_SPACE[data]
-    word_ends = inside.copy()
-    word_ends[:-1] &= ~inside[1:]
-    text_ends = bounds[1:][np.diff(bounds) > 0] - 1
-    word_ends[text_ends] = inside[text_ends]
-    before = np.concatenate([[0], np.cumsum(word_ends)])
-    words = before[ends] - before[starts]
+    own = block.hashes(starts, ends)
+    words = np.searchsorted(block.starts, ends) - np.searchsorted(block.starts, starts)
     pair = np.flatnonzero((of[1:] == of[:-1]) & (words[1:] + words[:-1] > 0))
     long = np.flatnonzero(words >= least_words)
     at, last = np.concatenate([pair, long]), np.concatenate([pair + 1, long])
@@ -71,26 +77,26 @@ def _sliding(choose: Callable, values: np.ndarray, size: int) -> np.ndarray:
     return choose(values[:-rest], values[rest:]) if rest else values
 
 
-def word_pieces(data: np.ndarray, bounds: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
+def word_pieces(block: _Block, least_words: int) -> tuple[np.ndarray, ...]:
     """Pieces of neighbouring runs of ``least_words`` words that have one name.
 
-    Per piece: its text, first word, number of runs, name, and two hashes of all
-    its words.  A run is in exactly one piece.
+    Per piece: its text, first word, number of runs and name, and last the place
+    of its first word in the block.  A run is in exactly one piece.  The hashes
+    of the block's words come with them.
     """
-    starts, ends = word_spans(data, bounds)
-    if len(starts) < least_words:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, np.uint64))
-    words, firsts = span_hashes(data, starts, ends), np.searchsorted(starts, bounds)
-    of = np.repeat(np.arange(len(bounds) - 1), np.diff(firsts))
+    words = block.hashes(block.starts, block.ends)
+    if len(words) < least_words:
+        return *[np.empty(0, np.int64)] * 3, np.empty(0, np.uint64), np.empty(0, np.int64), words
+    firsts = np.searchsorted(block.starts, block.bounds)
+    of = np.repeat(np.arange(len(block.bounds) - 1), np.diff(firsts))
     short = (least_words + 1) // 2
-    at = np.arange(len(words) - short + 1)
-    names = _sliding(np.minimum, run_hashes(words, at, at + short)[0], least_words - short + 1)
+    names = _sliding(np.minimum, equal_run_hashes(words, short), least_words - short + 1)
     at = np.flatnonzero(of[: len(names)] == of[least_words - 1:])
     names, of = names[at], of[at]
     new = np.flatnonzero(np.concatenate([[True], (names[1:] != names[:-1]) | (of[1:] != of[:-1])])[: len(at)])
     runs = np.diff(np.append(new, len(at)))
     first = at[new]
-    return of[new], first - firsts[of[new]], runs, names[new], *run_hashes(words, first, first + runs + least_words - 1)
+    return of[new], first - firsts[of[new]], runs, names[new], first, words
 
 
 def without_lines(text: str, runs: list[dict], least_words: int, spans: list[dict] = ()) -> tuple[str, int]:
@@ -100,9 +106,11 @@ def without_lines(text: str, runs: list[dict], least_words: int, spans: list[dic
     ``runs`` have the passages' lines and ``spans`` their words, overlapping.  Of
     the white space on both sides of a passage, the side with more line breaks stays.
     """
-    words = [m.span() for m in re.finditer(WORD, text)]
-    breaks = np.array([m.start() for m in re.finditer("\n", text)], int)
-    line = np.searchsorted(breaks, [start for start, _ in words])
+    characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    inside = np.concatenate([[False], (characters != 32) & ((characters < 9) | (characters > 13)), [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    words, breaks = edges.reshape(-1, 2), np.flatnonzero(characters == NEWLINE)
+    line = np.searchsorted(breaks, words[:, 0])
     gone = np.zeros(len(words) + 2, bool)
     for run in runs:
         first, end = np.searchsorted(line, [run["first"], run["first"] + run["lines"]])
@@ -132,30 +140,43 @@ def without_lines(text: str, runs: list[dict], least_words: int, spans: list[dic
     return left, len(breaks) - left.count("\n") + (left == "" != text)
 
 
-def repeated_words(work: Workspace, texts: DataFrame, least_words: int) -> DataFrame:
-    """Words that stand in an earlier place too, in runs of ``least_words`` or more.
+def _may_repeat(repeated: DataFrame) -> np.ndarray:
+    """One bit for each hash in ``repeated``: a map of fixed size, whatever the corpus."""
+    at = F.col("digest").bitwiseAND(F.lit(FILTER_BITS - 1))
+    words = (repeated.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(digest & 63))")).alias("bits"))
+             .toPandas())
+    held = np.zeros(FILTER_BITS // 64, np.int64)
+    held[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return held.view(np.uint64)
+
+
+def _passes(held: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    at = digests & np.uint64(FILTER_BITS - 1)
+    return np.flatnonzero(held[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1))
 
-    ``texts`` has ``doc_id``, ``text`` and ``row``.  Returns ``row``, ``first``
-    (word) and ``words``; the spans of a text overlap.
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """Neighbouring or long lines that stand in an earlier place too.
+
+    ``lines`` has ``doc_id``, ``row``, ``first``, ``size``, ``digest`` and
+    ``chunk``, the bytes.  These are compared where they lie: a hash counts only
+    if the smallest and the largest chunk under it are equal, so lines that share
+    a hash by chance all stay.  Then only places are joined, not bytes.
     """
-    id_type = dict(texts.dtypes)["doc_id"]
-    longest = least_words - (least_words + 1) // 2 + 1
+    place = F.struct("doc_id", "first")
+    kept = (lines.groupBy("digest").agg(F.min(place).alias("kept"), F.min("chunk").alias("least"), F.max("chunk").alias("most"), F.count("*").alias("n"))
+            .where("n > 1 and least = most").select("digest", "kept"))
+    return lines.select("digest", "row", "doc_id", "first", "size").join(kept, "digest").where(~place.eqNullSafe(F.col("kept"))).select("row", "first", "size")
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, bounds in text_blocks(batch.column("text")):
-                _, _, runs, names, *_ = word_pieces(data, bounds, least_words)
-                # A name that lasts longer than one place can give it stands twice in the piece.
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([names, names[runs > longest]]).view(np.int64))], ["name"])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, bounds in text_blocks(batch.column("text")):
-                of, first, runs, *hashes = word_pieces(data, bounds, least_words)
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).take(pa.array(of + row)) for c in ("doc_id", "row")), pa.array(first.astype(np.int32)),
-                     pa.array(runs.astype(np.int32)), *(pa.array(h.view(np.int64)) for h in hashes)],
-                    ["doc_id", "row", "first", "runs", "name", "digest", "check"])
+def repeated_words(work: Workspace, texts: DataFrame, pieces: DataFrame, least_words: int) -> DataFrame:
+    """Words that stand in an earlier place too, in runs of ``least_words`` or more.
+
+    ``texts`` has ``doc_id``, ``text`` and ``row``; ``pieces`` those pieces of them
+    whose name repeats.  Returns ``row``, ``first`` (word) and ``words``; the spans
+    of a text overlap.
+    """
+    id_type = dict(texts.dtypes)["doc_id"]
 
     def single_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,12 +195,7 @@ def repeated_words(work: Workspace, texts: DataFrame, least_words: int) -> DataF
         stays = (F.col("row") == F.col("kept.row")) & (F.col("first") < F.col("kept.first") + least_words)
         return places.join(kept, ["digest", "check"]).withColumn("stays", stays)
 
-    repeated = work.store(texts.select("text").mapInArrow(name, "name long").groupBy("name").count().where("count > 1").select("name"))
-    pieces = work.store(
-        texts.mapInArrow(cut, f"doc_id {id_type}, row long, first int, runs int, name long, digest long, check long")
-        .where(bloom_filter(work, repeated)(F.col("name"))).join(repeated, "name", "left_semi").drop("name"))
-    pieces = work.store(with_first(pieces).select("row", "first", "runs", "stays"))
-
+    pieces = work.store(with_first(pieces).select("row", "first", F.col("size").alias("runs"), "stays"))
     first_copies = work.store(pieces.where("stays").groupBy(F.col("row").alias("held")).agg(F.collect_set(F.struct("first", "runs")).alias("pieces")))
     singles = work.store(
         texts.where(bloom_filter(work, first_copies.select("held"))(F.col("row"))).join(first_copies, F.col("row") == F.col("held"))
@@ -207,31 +223,46 @@ def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "
     id_type = dict(docs.dtypes)[id_col]
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
 
-    def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    longest = least_words - (least_words + 1) // 2 + 1
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, bounds in text_blocks(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([pa.array(rolling_hashes(data, bounds, least_words)[-1].view(np.int64))], ["digest"])
+            for _, data, bounds in text_blocks(batch.column("text"), HASHED_BYTES):
+                block = _Block(data, bounds)
+                _, _, runs, names, *_ = word_pieces(block, least_words)
+                # A name that lasts longer than one place can give it stands twice in the piece.
+                found = np.concatenate([rolling_hashes(block, least_words)[-1], names, names[runs > longest]])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["digest"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = may_repeat.value
         for batch in batches:
-            for row, data, bounds in text_blocks(batch.column("text")):
-                of, first, lines, starts, ends, digest = rolling_hashes(data, bounds, least_words)
-                raw = data.tobytes()
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).take(pa.array(of + row)) for c in ("doc_id", "row")), pa.array(first.astype(np.int32)),
-                     pa.array(lines.astype(np.int32)), pa.array(digest.view(np.int64)),
-                     pa.array([raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())],
-                    ["doc_id", "row", "first", "lines", "digest", "chunk"])
-
-    repeated = work.store(texts.select("text").mapInArrow(roll, "digest long").groupBy("digest").count()
-                          .where("count > 1").select("digest"))
-    copies = work.store(texts.mapInArrow(cut, f"doc_id {id_type}, row long, first int, lines int, digest long, chunk binary")
-                        .where(bloom_filter(work, repeated)(F.col("digest"))).join(repeated, "digest", "left_semi"))
-    kept = copies.groupBy("digest").agg(F.min(F.struct("doc_id", "first", "chunk")).alias("kept"))
-    lines = (copies.join(kept, "digest")
-             .where((F.col("chunk") == F.col("kept.chunk")) & ~F.struct("doc_id", "first").eqNullSafe(F.struct("kept.doc_id", "kept.first")))
-             .select("row", F.struct("first", "lines").alias("run"), F.lit(None).cast("struct<first:int,words:int>").alias("span")))
-    spans = repeated_words(work, texts, least_words).select(
+            for row, data, bounds in text_blocks(batch.column("text"), HASHED_BYTES):
+                block = _Block(data, bounds)
+                of, first, lines, starts, ends, digest = rolling_hashes(block, least_words)
+                passed = _passes(held, digest)
+                chunks = [data[start:end].tobytes() for start, end in zip(starts[passed].tolist(), ends[passed].tolist())]
+                yield found(batch, row + of[passed], first[passed], lines[passed], digest[passed], digest[passed], digest[passed], chunks)
+                of, first, runs, names, at, words = word_pieces(block, least_words)
+                passed = _passes(held, names)
+                hashes = run_hashes(words, at[passed], at[passed] + runs[passed] + least_words - 1)
+                yield found(batch, row + of[passed], first[passed], runs[passed], names[passed], *hashes, [None] * len(passed))
+
+    def found(batch: pa.RecordBatch, rows: np.ndarray, first: np.ndarray, size: np.ndarray, name: np.ndarray,
+              digest: np.ndarray, check: np.ndarray, chunks: list[bytes | None]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [*(batch.column(c).take(pa.array(rows)) for c in ("doc_id", "row")), pa.array(first.astype(np.int32)), pa.array(size.astype(np.int32)),
+             *(pa.array(h.view(np.int64)) for h in (name, digest, check)), pa.array(chunks, pa.binary())],
+            ["doc_id", "row", "first", "size", "name", "digest", "check", "chunk"])
+
+    repeated = work.store(texts.select("text").mapInArrow(name, "digest long").groupBy("digest").count().where("count > 1").select("digest"))
+    may_repeat = spark.sparkContext.broadcast(_may_repeat(repeated))
+    places = work.store(texts.mapInArrow(
+        cut, f"doc_id {id_type}, row long, first int, size int, name long, digest long, check long, chunk binary"))
+    lines = repeated_lines(places.where("chunk is not null")).select(
+        "row", F.struct("first", F.col("size").alias("lines")).alias("run"), F.lit(None).cast("struct<first:int,words:int>").alias("span"))
+    pieces = places.where("chunk is null").drop("chunk").join(repeated.toDF("name"), "name", "left_semi")
+    spans = repeated_words(work, texts, pieces, least_words).select(
         "row", F.lit(None).cast("struct<first:int,lines:int>").alias("run"), F.struct("first", "words").alias("span"))
     removed = work.store(lines.unionByName(spans).groupBy(F.col("row").alias("changed"))
                          .agg(F.collect_set("run").alias("runs"), F.collect_set("span").alias("spans")))

@@ -61,12 +61,17 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
         row = end
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of the bytes from each start to its end, in their own case."""
-    up, down = _power_table(len(data) + 1)
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which ``span_hashes`` takes the hash of any run of bytes."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], dtype=np.uint64, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(len(data) + 1)[0][: len(data)], dtype=np.uint64, out=sums[1:])
+    return sums
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
+    """Hash of the bytes from each start to its end, in their own case."""
+    sums = byte_sums(data) if sums is None else sums
+    return mix((sums[ends] - sums[starts]) * _power_table(len(data) + 1)[1][starts])
 
 
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +93,13 @@ def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
     return found[0], found[1]
 
 
+def equal_run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """The first of ``run_hashes`` for every run of ``size`` words."""
+    up, down = _power_table(len(words) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)], dtype=np.uint64)])
+    return mix((sums[size:] - sums[:-size]) * down[: len(words) - size + 1])
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray, *stems: int) -> tuple[np.ndarray, ...]:
     """Hash of every word, and per text the index of its first word.
 

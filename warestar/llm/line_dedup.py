@@ -8,8 +8,9 @@ wherever it stands.  Lines that share a hash are compared byte by byte.
 Within lines: every run of the least number of words is named by the smallest
 hash of the shorter runs inside it, so equal runs have equal names wherever they
 stand.  Neighbouring runs of one name make a piece.  Pieces that repeat as a
-whole are found first; only the first copy of each is then compared run by run,
-which finds the true ends of every passage without comparing pairs of texts.
+whole are found first.  Where different pieces of one name are left, the first copy
+of each is compared run by run, which finds the true ends of every passage without
+comparing pairs of texts.
 
 The first copy of a passage stays.
 """
@@ -77,6 +78,11 @@ def _sliding(choose: Callable, values: np.ndarray, size: int) -> np.ndarray:
     return choose(values[:-rest], values[rest:]) if rest else values
 
 
+def longest_piece(least_words: int) -> int:
+    """How many neighbouring runs can take their name from one place."""
+    return least_words - (least_words + 1) // 2 + 1
+
+
 def word_pieces(block: _Block, least_words: int) -> tuple[np.ndarray, ...]:
     """Pieces of neighbouring runs of ``least_words`` words that have one name.
 
@@ -195,8 +201,11 @@ def repeated_words(work: Workspace, texts: DataFrame, pieces: DataFrame, least_w
         stays = (F.col("row") == F.col("kept.row")) & (F.col("first") < F.col("kept.first") + least_words)
         return places.join(kept, ["digest", "check"]).withColumn("stays", stays)
 
-    pieces = work.store(with_first(pieces).select("row", "first", F.col("size").alias("runs"), "stays"))
-    first_copies = work.store(pieces.where("stays").groupBy(F.col("row").alias("held")).agg(F.collect_set(F.struct("first", "runs")).alias("pieces")))
+    pieces = work.store(with_first(pieces).select("row", "first", F.col("size").alias("runs"), "name", "stays"))
+    # Equal runs have one name: they can only stand in pieces of the same name, or twice in a long piece.
+    partly = (pieces.where("stays").groupBy("name").agg(F.count("*").alias("n"), F.max("runs").alias("runs"))
+              .where((F.col("n") > 1) | (F.col("runs") > longest_piece(least_words))).select("name"))
+    first_copies = work.store(pieces.where("stays").join(partly, "name", "left_semi").groupBy(F.col("row").alias("held")).agg(F.collect_set(F.struct("first", "runs")).alias("pieces")))
     singles = work.store(
         texts.where(bloom_filter(work, first_copies.select("held"))(F.col("row"))).join(first_copies, F.col("row") == F.col("held"))
         .select("doc_id", "row", "text", "pieces").mapInArrow(single_runs, f"doc_id {id_type}, row long, first int, digest long, check long"))
@@ -223,7 +232,7 @@ def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "
     id_type = dict(docs.dtypes)[id_col]
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
 
-    longest = least_words - (least_words + 1) // 2 + 1
+    longest = longest_piece(least_words)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

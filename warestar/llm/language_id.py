@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from warestar.llm.words import text_blocks
 
@@ -114,18 +115,22 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def identify_language(docs: DataFrame, known: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify_language(docs: DataFrame, known: LanguageFilter, id_col: str = "doc_id", text_col: str = "text",
+                      with_text: bool = False) -> DataFrame:
     """The language of every whole text.
 
     Returns ``doc_id``, ``lang_pred`` and ``score``, the share of the text's
     n-grams that the language contains (0 to 1).  A text that is NULL or has no
     letter is ``und`` with score 0; one of fewer than four bytes gets the most
     frequent language with score 0.  One row per input row; other columns of
-    ``docs`` play no part.
+    ``docs`` play no part.  With ``with_text`` the text comes along as ``text``, so
+    that a filter by language needs no join; ``id_col`` may be a struct.
     """
     masks, chance = docs.sparkSession.sparkContext.broadcast(known.masks), known.by_chance
     languages = known.languages
-    id_type = dict(docs.dtypes)[id_col]
+    schema = (StructType().add("doc_id", docs.schema[id_col].dataType).add("lang_pred", "string").add("score", "double"))
+    if with_text:
+        schema = schema.add("text", "string")
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = masks.value
@@ -149,9 +154,8 @@ def identify_language(docs: DataFrame, known: LanguageFilter, id_col: str = "doc
                 best[part], score[part] = share.argmax(0), share.max(0)
             letters = batch.column("has_letter").to_numpy(zero_copy_only=False)
             names = [languages[b] if known and languages else UNDETERMINED for b, known in zip(best, letters)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(np.where(letters, score, 0.0))],
-                ["doc_id", "lang_pred", "score"])
+            columns = {"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names, pa.string()), "score": pa.array(np.where(letters, score, 0.0))}
+            yield pa.RecordBatch.from_pydict(columns | ({"text": batch.column("text")} if with_text else {}))
 
     return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), has_letter(F.col(text_col)).alias("has_letter"))
-            .mapInArrow(identify, f"doc_id {id_type}, lang_pred string, score double"))
+            .mapInArrow(identify, schema))

@@ -7,6 +7,8 @@ again as the next step's documents.  ``run`` applies them all.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,18 +39,23 @@ def _once(work: Workspace, docs: DataFrame, key: str, repeated: DataFrame) -> Da
     return docs.where(~may_repeat).unionByName(docs.where(may_repeat).dropDuplicates([key]))
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language: those that are NULL or have no letter.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, wanted: Collection[str] | None = None) -> DataFrame:
+    """Keep documents in one of the ``wanted`` languages, by default in any that is known.
 
-    Where no document is labelled there is no language to tell apart, and every
-    text with a letter stays.
+    The language is told from the text alone.  Where ``lang`` is NULL it is filled
+    in.  Texts that are NULL or have no letter have no language and go.  Where no
+    document is labelled there is no language to tell apart, and every text with a
+    letter stays.
     """
     known = fit_language_filter(docs)
     if not known.languages:
         return docs.where(has_letter(F.col("text")))
-    keyed = docs.withColumn("_row", _row())
-    found = identify_language(keyed, known, id_col="_row")
-    return _kept(keyed, found.where(F.col("lang_pred") != UNDETERMINED).select("doc_id")).select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    found = identify_language(docs.select(others.alias("_others"), "text"), known, id_col="_others", with_text=True)
+    fits = F.col("lang_pred").isin(*wanted) if wanted is not None else F.col("lang_pred") != UNDETERMINED
+    columns = {c: F.col("doc_id")[c] for c in docs.columns if c != "text"}
+    columns |= {"text": F.col("text"), "lang": F.coalesce(columns["lang"], F.col("lang_pred"))}
+    return found.where(fits).select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

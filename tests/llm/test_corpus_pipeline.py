@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from warestar.llm.queries import document_mix
 
@@ -28,6 +30,21 @@ def test_unlabelled_documents_with_letters_stay(spark):
     assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
 
 
+def test_only_wanted_languages_stay_and_missing_labels_are_filled_in(spark):
+    english, german = "the quick brown fox and the lazy dog ", "der schnelle braune Fuchs und der faule Hund "
+    docs = table(spark, [(k, english * (k + 1), "en") for k in range(5)] + [(k, german * k, "de") for k in range(5, 10)]
+                 + [(10, english, None), (11, german + "und", None), (12, "12 34", "en"), (13, None, "de"), (14, german, "en")])
+    docs = docs.withColumns({"lang_pred": F.lit(1), "score": F.lit(2), "odd name": F.lit(3)})
+    found = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert found.columns == docs.columns
+    rows = {r["doc_id"]: r for r in found.collect()}
+    assert sorted(rows) == [*range(12), 14] and (rows[10]["lang"], rows[11]["lang"], rows[14]["lang"]) == ("en", "de", "en")
+    assert all((r["lang_pred"], r["score"], r["odd name"]) == (1, 2, 3) for r in rows.values())
+    german_only = corpus_pipeline.keep_known_languages(spark, docs, "", wanted=["de"]).collect()
+    assert sorted(r["doc_id"] for r in german_only) == [*range(5, 10), 11, 14]
+    assert corpus_pipeline.keep_known_languages(spark, docs, "", wanted=[]).collect() == []
+
+
 def test_documents_without_an_id_stay(spark):
     long = " ".join(f"w{k}" for k in range(100))
     docs = table(spark, [(None, "some words", "en"), (None, "other words", "en"), (None, long, "en"), (7, long + " end", "en"), (8, long + " fin", "en")])

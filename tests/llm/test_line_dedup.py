@@ -20,8 +20,8 @@ def by_hand(docs, least_words):
     for d, k, passage in passages:
         first.setdefault(passage, (d, k))
     for d, text in docs:
-        runs = [{"first": k, "lines": n} for own, k, n, chunk in places if own == d and seen[chunk] != (d, k)]
-        spans = [{"first": k, "words": least_words} for own, k, passage in passages
+        runs = [(k, n) for own, k, n, chunk in places if own == d and seen[chunk] != (d, k)]
+        spans = [(k, least_words) for own, k, passage in passages
                  if own == d and (first[passage][0] != d or k - first[passage][1] >= least_words)]
         left[d] = without_lines(text, runs, least_words, spans) if text else (text, 0)
     return left
@@ -75,8 +75,8 @@ def test_repeated_rows_and_ids_keep_their_texts(spark):
 
 
 def test_runs_under_the_least_words_stay():
-    assert without_lines("a b\nc\nd e f", [{"first": 0, "lines": 2}], 4) == ("a b\nc\nd e f", 0)
-    assert without_lines("a b\nc\nd e f", [{"first": np.int32(0), "lines": 2}], 3) == ("d e f", 2)
+    assert without_lines("a b\nc\nd e f", [(0, 2)], 4) == ("a b\nc\nd e f", 0)
+    assert without_lines("a b\nc\nd e f", np.array([(0, 2)], np.int32), 3) == ("d e f", 2)
 
 
 def test_lines_that_share_a_hash_by_chance_stay(spark):

@@ -105,11 +105,19 @@ def word_pieces(block: _Block, least_words: int) -> tuple[np.ndarray, ...]:
     return of[new], first - firsts[of[new]], runs, names[new], first, words
 
 
-def without_lines(text: str, runs: list[dict], least_words: int, spans: list[dict] = ()) -> tuple[str, int]:
+def _pairs(column: pa.ListArray, first: str, size: str) -> list[np.ndarray]:
+    """Per row, the two fields of its structs as an array with two columns."""
+    flat = column.flatten()
+    both = np.stack([flat.field(name).to_numpy(zero_copy_only=False) for name in (first, size)], axis=1)
+    return np.split(both, np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))[:-1])
+
+
+def without_lines(text: str, runs: np.ndarray, least_words: int, spans: np.ndarray = ()) -> tuple[str, int]:
     """The text without its passages of at least ``least_words`` words, and the
     number of lines that went.
 
-    ``runs`` have the passages' lines and ``spans`` their words, overlapping.  Of
+    ``runs`` have the first line and the number of lines of each passage, ``spans``
+    the first word and the number of words; they overlap.  Of
     the white space on both sides of a passage, the side with more line breaks stays.
     """
     characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -117,12 +125,11 @@ def without_lines(text: str, runs: list[dict], least_words: int, spans: list[dic
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     words, breaks = edges.reshape(-1, 2), np.flatnonzero(characters == NEWLINE)
     line = np.searchsorted(breaks, words[:, 0])
-    gone = np.zeros(len(words) + 2, bool)
-    for run in runs:
-        first, end = np.searchsorted(line, [run["first"], run["first"] + run["lines"]])
-        gone[first + 1: end + 1] = True
-    for span in spans:
-        gone[span["first"] + 1: span["first"] + span["words"] + 1] = True
+    runs, spans = (np.array(x, np.int64).reshape(-1, 2) for x in (runs, spans))
+    first = np.concatenate([np.searchsorted(line, runs[:, 0]), spans[:, 0]])
+    end = np.concatenate([np.searchsorted(line, runs.sum(1)), spans.sum(1)])
+    opened, closed = (np.bincount(at, minlength=len(words) + 1) for at in (first, end))
+    gone = np.concatenate([[False], np.cumsum(opened - closed) > 0])
     edges = np.flatnonzero(gone[1:] != gone[:-1])
     left, at = "", 0
     for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
@@ -279,8 +286,8 @@ def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, id_col: str = "
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, 100) for k in range(0, len(batch), 100)):
-                left = [without_lines(text.as_py(), runs.as_py(), least_words, spans.as_py())
-                        for text, runs, spans in zip(*map(part.column, ("text", "runs", "spans")))]
+                found = zip(part.column("text"), _pairs(part.column("runs"), "first", "lines"), _pairs(part.column("spans"), "first", "words"))
+                left = [without_lines(text.as_py(), runs, least_words, spans) for text, runs, spans in found]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([n for _, n in left], pa.int32()), pa.array([text for text, _ in left], pa.string())],
                     ["doc_id", "removed_lines", "text"])

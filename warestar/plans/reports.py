@@ -81,13 +81,17 @@ def _key_columns(entity: str) -> tuple[str, str | None]:
 
 def duplicate_keys_of(core: DataFrame, entity: str) -> DataFrame:
     """Keys of one CORE table found in two or more rows: copies and distinct
-    versions (NULLs equal).  Identical rows are combined before the per-key
-    count, so a key with many copies is not gathered row by row."""
+    versions (NULLs equal).  Rows are told apart by a digest, so only keys and
+    digests are shuffled, and identical rows are combined before they are."""
     k1, k2 = _key_columns(entity)
     key2 = F.col(k2) if k2 else F.lit(None).cast("long")
     present = F.col(k1).isNotNull() & (F.col(k2).isNotNull() if k2 else F.lit(True))
-    versions = core.filter(present).groupBy(*core.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (versions.groupBy(F.col(k1).alias("key1"), key2.alias("key2"))
+    # Adding zero makes -0.0 and 0.0 the same text.
+    values = [(F.col(c) + F.lit(0.0)).alias(c) if kind == "double" else F.col(c) for c, kind in core.dtypes]
+    digest = F.sha2(F.to_json(F.struct(*values)), 256)
+    versions = (core.filter(present).select(F.col(k1).alias("key1"), key2.alias("key2"), digest.alias("_row"))
+                .groupBy("key1", "key2", "_row").agg(F.count(F.lit(1)).alias("_n")))
+    return (versions.groupBy("key1", "key2")
             .agg(F.sum("_n").cast("long").alias("copies"),
                  F.count(F.lit(1)).cast("long").alias("versions"))
             .filter(F.col("copies") >= 2)

@@ -65,11 +65,11 @@ def stream_customers_by_nation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The dashboard kept current by a stateful stream over the line items."""
     warehouse = Warehouse(new_run_root(spark, "stream_customers_by_nation"))
     core = written_parents(spark, raw_dir, warehouse)
-    snapshot = warehouse.path("stream", "customers_by_nation")
+    counts_path = warehouse.path("stream", "customers_by_nation")
     query = start_dashboard_counts(spark, [raw_table_path(raw_dir, "lineitem")], core,
-                                   snapshot, warehouse.checkpoint("customers_by_nation"))
+                                   counts_path, warehouse.checkpoint("customers_by_nation"))
     query.awaitTermination()
-    counts = latest_counts(spark, snapshot).select(
+    counts = latest_counts(spark, counts_path).select(
         "n_nationkey", F.col("customer_number").cast("long"))
     return label_with_nation(counts, build_dim_nation(core["nation"], core["region"]),
                              "customer_number")

@@ -9,14 +9,16 @@ Three forms:
 * ``start_micro_batch_fact`` joins each micro-batch to the parent tables as
   they are when the batch runs.
 * ``start_dashboard_counts`` keeps distinct buying customers per nation as
-  streaming state: the state store holds each (nation, customer) pair once, and
-  pairs are counted per nation, so counts survive restarts.
+  streaming state: one operator remembers each (nation, customer) pair and lets
+  only new ones pass, the next one adds them up per nation.  A batch costs what
+  its own lines cost, however many pairs are known, and restarts lose nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -87,35 +89,40 @@ def start_micro_batch_fact(spark: SparkSession, raw_paths: list[str],
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _once_per_arrow_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
+
+
 def start_dashboard_counts(spark: SparkSession, raw_paths: list[str],
-                           parents: dict[str, DataFrame], snapshot_path: str,
+                           parents: dict[str, DataFrame], counts_path: str,
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep distinct buying customers per fact nation key current.
 
     Each line is resolved through the order-sized parent relation.  Streaming
-    state holds one row per (nation, customer) pair; lines are combined per pair
-    before they are shuffled, so a pair with very many lines is no hot key.
-    Every batch writes the complete counts as a snapshot of its own under
-    ``snapshot_path``; ``latest_counts`` reads the newest one.
+    deduplication moves every row by its pair, so repeated pairs are first dropped
+    where they are read: a pair with very many lines is no hot key.  Every batch
+    writes the new counts of the nations that changed under ``counts_path``;
+    ``latest_counts`` reads the newest one of each nation.
     """
     keys = order_parents(parents["orders"], parents["customer"], parents["nation"])
     pairs = (cleansed_line_stream(spark, raw_paths).select("l_orderkey")
              .join(keys, F.col("l_orderkey") == F.col("o_orderkey"), "left")
-             .groupBy("n_nationkey", "c_custkey").count())
+             .select("n_nationkey", "c_custkey"))
+    counts = (pairs.mapInArrow(_once_per_arrow_batch, pairs.schema)
+              .dropDuplicates(["n_nationkey", "c_custkey"])
+              .groupBy("n_nationkey").agg(F.count("c_custkey").alias("customer_number")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("n_nationkey").agg(F.count("c_custkey").alias("customer_number"))
-        # One row per nation: a single file, which readers see whole or not at all.
-        write_batch(counts.withColumn("batch", F.lit(batch_id)).coalesce(1), snapshot_path, f"batch-{batch_id:012d}")
+        # At most one row per nation: a single file, which readers see whole or not at all.
+        write_batch(batch.withColumn("batch", F.lit(batch_id)).coalesce(1), counts_path, f"batch-{batch_id:012d}")
 
-    writer = (pairs.writeStream.outputMode("complete").foreachBatch(write)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def latest_counts(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    """The counts of the newest finished snapshot: ``n_nationkey`` and
-    ``customer_number``.  Earlier snapshots stay, so a reader always finds one."""
-    snapshots = read_table(spark, snapshot_path)
-    newest = snapshots.agg(F.max("batch").alias("newest"))
-    return snapshots.join(newest, F.col("batch") == F.col("newest")).select("n_nationkey", "customer_number")
+def latest_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The newest count of every nation: ``n_nationkey`` and ``customer_number``."""
+    return (read_table(spark, counts_path).groupBy("n_nationkey")
+            .agg(F.max_by("customer_number", "batch").alias("customer_number")))

@@ -27,9 +27,10 @@ from warestar.operators.merge import (
 )
 from warestar.concurrency import run_concurrently
 from warestar.plans.core import as_of, materialize_core, raw_tables
+from warestar.sources.buckets import create_buckets, merge_into_buckets
 from warestar.sources.raw import utc_date, utc_instant
 from warestar.sources.tables import Warehouse, join_path, new_run_root, read_table, write_batch, write_table
-from warestar.specs import MART_TABLES, sources_of
+from warestar.specs import MART_TABLES, MERGE_KEYS, sources_of
 
 # Load time that splits the replayed history into its two waves.
 WAVE_CUTOFF = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
@@ -79,6 +80,19 @@ def merged_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _merged(spark, raw_dir, "fact")
 
 
+def merged_fact_in_buckets(spark: SparkSession, raw_dir: str, buckets: int = 64) -> DataFrame:
+    """The fact table after a refresh, stored in buckets by its merge key: the same
+    rows as ``merged_fact``, but the refresh shuffles only the rows it brings.
+
+    A bucket should hold some hundred MB once the table is large.
+    """
+    replay = Replay(spark, raw_dir, "merge_fact_in_buckets", tables=("fact",))
+    path = replay.warehouse.mart("fact")
+    create_buckets(build_table("fact", replay.first_wave), path, MERGE_KEYS["fact"], buckets)
+    merge_into_buckets(build_table("fact", replay.full), path)
+    return replay.table("fact")
+
+
 def merged_dim_nation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """dim_nation after a refresh; the first version of a nation wins."""
     return _merged(spark, raw_dir, "dim_nation")

@@ -9,7 +9,7 @@ from warestar.llm import url_filter
 from warestar.llm.nearest import nearest_neighbours
 from warestar.llm.source_mix import mix_sources
 from warestar.llm.stored import Workspace
-from warestar.llm.url_filter import exact_filter, judge_urls
+from warestar.llm.url_filter import FEW, exact_filter, hashes_for, judge_urls
 
 
 def judged(url, rules, default):
@@ -56,6 +56,18 @@ def test_filter_cascade_is_exact(spark):
     assert listed.where(~test(listed["key"])).isEmpty()
 
 
+def test_filter_in_many_small_parts_is_exact(spark):
+    keys = spark.range(20_000).selectExpr("string(id) as key")
+    listed = keys.where("int(key) % 7 = 0")
+    test = exact_filter(Workspace(spark, "test"), listed, keys, most_bits=6400)
+    assert keys.where(test(keys["key"]) != (keys["key"].cast("int") % 7 == 0)).isEmpty()
+
+
+def test_later_filters_do_not_grow_with_the_keys_asked_for():
+    for inside, outside in [(10, 100), (1_000_000, 10**11), (100_000_000, 10**12), (5, 10**13)]:
+        assert outside * 0.2213 ** hashes_for(inside, outside) <= max(inside, FEW)
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(9)
     docs = [(k, rng.choice([" ", "\n"]).join(["w"] * rng.choice([0, 1, 5, 300, 4000])), rng.choice(["a", "b", "c", None, "b", "b", "b"])) for k in range(400)]

@@ -18,24 +18,56 @@ from pyspark.sql import functions as F
 from warestar.llm.bitmap import bloom_filter
 from warestar.llm.stored import Workspace
 
-BITS_PER_KEY, HASHES = 10, 3
-#: A level's filter is at most this large (32 MB).
+#: With so many bits for each hash of a key, each hash lets less than a quarter of
+#: the other keys pass.
+BITS_PER_HASH, LEAST_HASHES, MOST_HASHES = 4, 3, 16
+#: So many keys that pass by mistake are no burden to the next level.
+FEW = 1 << 20
+#: Larger filters are split into arrays of this size (32 MB).
 MOST_BITS = 1 << 28
 ALLOW, BLOCK = "allow", "block"
 
 
-def exact_filter(work: Workspace, listed: DataFrame, asked: DataFrame, salt: int = 0) -> Callable[[Column], Column]:
+def hashes_for(inside: int, outside: int) -> int:
+    """How many hashes a level needs so that no more of the other keys pass by
+    mistake than it holds keys itself, or than ``FEW``."""
+    hashes = LEAST_HASHES
+    while outside / 4 ** hashes > max(inside, FEW) and hashes < MOST_HASHES:
+        hashes += 1
+    return hashes
+
+
+def split_filter(work: Workspace, keys: DataFrame, n: int, hashes: int, salt: int, most_bits: int) -> Callable[[Column], Column]:
+    """A Bloom filter of ``n`` keys, in parts of at most ``most_bits`` bits."""
+    key, needed = F.col(keys.columns[0]), max(n, 100) * hashes * BITS_PER_HASH
+    parts = -(-needed // most_bits)
+    bits = 64 * -(-needed // parts // 64)
+    if parts == 1:
+        return bloom_filter(work, keys, bits, hashes, salt)
+
+    def part(value: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(-1 - salt), value), F.lit(parts))
+
+    tests = [bloom_filter(work, keys.where(part(key) == p), bits, hashes, salt) for p in range(parts)]
+    return lambda value: reduce(lambda rest, p: F.when(part(value) == p, tests[p](value)).otherwise(rest), range(parts), F.lit(False))
+
+
+def exact_filter(work: Workspace, listed: DataFrame, asked: DataFrame, salt: int = 0,
+                 most_bits: int = MOST_BITS) -> Callable[[Column], Column]:
     """A test whether a key of ``asked`` is in ``listed``; both have one column
-    of distinct keys.  Other keys may get either answer."""
+    of distinct keys.  Other keys may get either answer.
+
+    Its size, which every task holds, is set by the list: 12 to 64 bits for each
+    listed key in the first level and fewer in all later ones, whatever the
+    number of keys asked for.
+    """
     key = asked.columns[0]
     inside = work.store(listed.toDF(key))
     outside = work.store(asked.join(inside, key, "left_anti"))
     levels = []
     while n := inside.count():
-        bits = 64 * -(-max(n, 100) * BITS_PER_KEY // 64)
-        if bits > MOST_BITS:
-            raise ValueError(f"{n} listed keys need a filter of more than {MOST_BITS} bits")
-        levels.append(bloom_filter(work, inside, bits, HASHES, salt + len(levels)))
+        hashes = hashes_for(n, outside.count())
+        levels.append(split_filter(work, inside, n, hashes, salt + len(levels), most_bits))
         inside, outside = work.store(outside.where(levels[-1](F.col(key)))), inside
 
     def is_listed(value: Column) -> Column:

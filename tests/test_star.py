@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from warestar.operators.dashboard import customers_by_nation, orders_by_nation, suppliers_by_customer_nation
-from warestar.operators.merge import build_mart, mart_row_counts, refresh_mart, refresh_table
-from warestar.sources.tables import Warehouse, new_run_root, read_table
+from warestar.operators.merge import Arrivals, build_mart, mart_row_counts, refresh_mart, refresh_table
+from warestar.sources.tables import Warehouse, join_path, new_run_root, read_table
 from warestar.specs import ENTITIES
 
 
@@ -121,3 +121,24 @@ def test_refresh_cases(spark, built, extra, fact, dim_lineitem):
         assert read_table(spark, warehouse.mart("dim_part")).filter("p_partkey = 7").count() == 2
     if extra.get("orders") == [{"o_orderkey": 6, "o_custkey": 104}]:
         assert (1, "N30") in _dashboard(spark, warehouse)
+
+
+def test_refresh_from_arrivals_equals_a_full_merge(spark):
+    """Late parents, a known order's new line, a customer's second nation and a nation
+    that appears; then a refresh with nothing new."""
+    more = {"nation": [{"n_nationkey": 99, "n_regionkey": 1}], "customer": [{"c_custkey": 999, "c_nationkey": 77}, {"c_custkey": 100, "c_nationkey": 20}],
+            "orders": [{"o_orderkey": 6, "o_custkey": 104}, {"o_orderkey": 7, "o_custkey": 1}],
+            "lineitem": [{"l_orderkey": o, "l_linenumber": 3, "l_partkey": 7, "l_suppkey": 70} for o in (1, 7, 7, 8)]}
+    before, core = _core(spark), _core(spark, more)
+    new = {e: _rows(spark, e, more.get(e, [])) for e in ENTITIES}
+    full, by_arrivals = (Warehouse(new_run_root(spark, "star")) for _ in range(2))
+    fact_rows = by_arrivals.mart("fact")
+    for warehouse in (full, by_arrivals):
+        build_mart(spark, before, warehouse)
+    for n, arrivals in enumerate((Arrivals(before, new), Arrivals(core, {e: df.limit(0) for e, df in new.items()}))):
+        refresh_mart(spark, core, full)
+        refresh_mart(spark, core, by_arrivals, batch_name=f"refresh-{n}", arrivals=Arrivals(arrivals.before, arrivals.new, fact_rows))
+        fact_rows = join_path(by_arrivals.mart("fact"), f"refresh-{n}")
+        for table in ("fact", "dim_nation", "dim_orders", "dim_customer", "dim_lineitem", "dim_part"):
+            want, got = (sorted(map(str, read_table(spark, w.mart(table)).collect())) for w in (full, by_arrivals))
+            assert got == want, table

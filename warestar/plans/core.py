@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from warestar.concurrency import run_concurrently
 from warestar.operators.cleanse import cleanse
-from warestar.sources.raw import loaded_before, read_all_raw, utc_instant
+from warestar.sources.raw import loaded_before, read_all_raw, utc_date, utc_instant
 from warestar.sources.tables import Warehouse, read_table, write_table
 from warestar.specs import ENTITIES
 
@@ -53,6 +53,22 @@ def materialize_core(spark: SparkSession, raws: dict[str, DataFrame],
     return {name: read_table(spark, warehouse.core(name)) for name in raws}
 
 
+def materialize_core_by_day(spark: SparkSession, raws: dict[str, DataFrame],
+                            warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Write CORE of every entity in one partition per ``load_date``, the UTC date of
+    each RAW row's load: a day is then read, and its size known, by its files alone."""
+    days = {name: cleanse(raw.withColumn("load_date", utc_date(F.col("loaded_at"))), ENTITIES[name], keep=["load_date"])
+            for name, raw in raws.items()}
+    run_concurrently({name: lambda rows=rows, path=warehouse.core(name): rows.write.partitionBy("load_date").parquet(path)
+                      for name, rows in days.items()})
+    return {name: spark.read.schema(rows.schema).parquet(warehouse.core(name)) for name, rows in days.items()}
+
+
 def as_of(core: dict[str, DataFrame], cutoff: str | dt.datetime) -> dict[str, DataFrame]:
     """CORE rows whose RAW row was loaded before ``cutoff``."""
     return {k: v.filter(F.col("loaded_at") < utc_instant(cutoff)) for k, v in core.items()}
+
+
+def since(core: dict[str, DataFrame], cutoff: str | dt.datetime) -> dict[str, DataFrame]:
+    """The CORE rows that ``as_of`` leaves out."""
+    return {k: v.filter(~F.coalesce(F.col("loaded_at") < utc_instant(cutoff), F.lit(False))) for k, v in core.items()}

@@ -7,6 +7,7 @@ from warestar.operators.joins import unmatched
 from warestar.operators.mart import build_table
 from warestar.operators.merge import build_mart
 from warestar.plans.core import core_tables
+from warestar.plans.refresh import bag_difference
 from warestar.sources.tables import Warehouse, new_run_root, read_table
 from warestar.specs import MART_TABLES
 
@@ -45,3 +46,12 @@ def test_unmatched_null_keys(spark):
     assert plain == [(0, "c"), (2, "b")]
     safe = sorted((r.k or 0, r.v) for r in unmatched(source, target, ["k"], null_safe=True).collect())
     assert safe == [(2, "b")]
+
+
+def test_bag_difference_shuffles_digests(spark):
+    left = spark.createDataFrame([(1, None), (1, None), (2, "a"), (None, "b")], "k long, text string")
+    right = spark.createDataFrame([(1, None), (2, "b"), (None, "b")], "k long, text string")
+    diff = bag_difference(left, right)
+    assert tuple(diff.first()) == (2, 1)
+    shuffles = [line for line in _plan(diff).splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("text" in line for line in shuffles)

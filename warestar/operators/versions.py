@@ -9,10 +9,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """Half a SHA-256 of a whole row, equal for equal rows (NULLs too), to group wide
+    rows by."""
+    # Adding zero makes -0.0 and 0.0 the same text.
+    values = [(F.col(c) + F.lit(0.0)).alias(c) if kind == "double" else F.col(c) for c, kind in rows.dtypes]
+    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*values)), 256), 1, 32))
+
+
 def newest_rows(rows: DataFrame, keys: list[str] | tuple[str, ...], arrived: str) -> DataFrame:
     """One row per key: the version with the latest ``arrived``.
 

@@ -13,7 +13,7 @@ import pytest
 from warestar.plans import changes, daily
 from warestar.sources import ledger
 from warestar.sources.ledger import read_ledger
-from warestar.sources.tables import Warehouse, new_run_root, newest_version, publish_version, read_table
+from warestar.sources.tables import Warehouse, new_run_root, newest_version, publish_version, read_table, subfolders
 from warestar.specs import ENTITIES, MART_TABLES
 from warestar.streaming.change_stream import drain, read_core, read_quarantine
 from warestar.streaming.stage_watch import STAGED_SCHEMA, start_stage_watch, watch_batch, watch_status
@@ -71,6 +71,15 @@ def test_watch_loads_a_version_whole_or_not_at_all(spark, tmp_path):
     assert sorted(r.r_regionkey for r in read_table(spark, warehouse.raw("region")).collect()) == [1, 3, 9000000000000000001]
 
 
+def test_watch_takes_a_backlog_of_small_files_as_one_load(spark, tmp_path):
+    stage, warehouse = str(tmp_path / "stage"), Warehouse(str(tmp_path / "warehouse"))
+    for day in range(3):
+        _stage_file(spark, stage, [(1, "key,name,comment"), (2, '1,"A","a. "')], 28, f"@stage/d{day}/h_region.csv")
+    start_stage_watch(spark, stage, warehouse).awaitTermination()
+    assert [r.status for r in watch_status(spark, warehouse).collect()] == ["loaded"] * 3
+    assert len(subfolders(spark, warehouse.path("loads"))) == 1
+
+
 def test_cycle_recovers_from_an_interrupted_first_build(spark, sf001):
     warehouse = Warehouse(new_run_root(spark, "interrupted"))
     daily.daily_cycle(spark, sf001, warehouse)

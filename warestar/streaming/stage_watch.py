@@ -54,10 +54,14 @@ def watch_batch(spark: SparkSession, warehouse: Warehouse):
 
 
 def start_stage_watch(spark: SparkSession, stage_path: str, warehouse: Warehouse, available_now: bool = True,
-                      files_per_trigger: int = 1) -> StreamingQuery:
-    """Start watching ``stage_path`` (a directory or glob of staged-line files)."""
+                      bytes_per_trigger: int = 1 << 30) -> StreamingQuery:
+    """Start watching ``stage_path`` (a directory or glob of staged-line files).
+
+    A batch takes files up to ``bytes_per_trigger``, at least one: a backlog of many
+    small files is a few loads, and a large one does not come at once.
+    """
     stream = (spark.readStream.schema(STAGED_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_trigger)
+              .option("maxBytesPerTrigger", bytes_per_trigger)
               .option("maxFileAge", MAX_FILE_AGE)
               .parquet(stage_path))
     writer = (stream.writeStream.foreachBatch(watch_batch(spark, warehouse))

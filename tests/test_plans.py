@@ -2,14 +2,16 @@
 
 import pytest
 
+from warestar.operators.cleanse import cleanse
 from warestar.operators.dashboard import customers_by_nation
 from warestar.operators.joins import unmatched
 from warestar.operators.mart import build_table
 from warestar.operators.merge import build_mart
 from warestar.plans.core import core_tables
 from warestar.plans.refresh import bag_difference
+from warestar.sources.raw import read_all_raw
 from warestar.sources.tables import Warehouse, new_run_root, read_table
-from warestar.specs import MART_TABLES
+from warestar.specs import ENTITIES, MART_TABLES
 
 
 def _plan(df) -> str:
@@ -55,3 +57,9 @@ def test_bag_difference_shuffles_digests(spark):
     assert tuple(diff.first()) == (2, 1)
     shuffles = [line for line in _plan(diff).splitlines() if "hashpartitioning" in line]
     assert shuffles and not any("text" in line for line in shuffles)
+
+
+def test_cleansing_parses_each_text_once(spark, sf001):
+    plan = _plan(cleanse(read_all_raw(spark, sf001)["orders"], ENTITIES["orders"]))
+    assert plan.count("RLIKE(o_orderdate") == 1
+    assert plan.count("RLIKE(replace(o_totalprice") == 1

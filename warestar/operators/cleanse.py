@@ -27,32 +27,30 @@ def inserts(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("change_action") == F.lit("INSERT"))
 
 
-def _value_and_fault(entity: Entity, name: str) -> tuple[Column, Column]:
-    """The cleansed value of one column and its fault (a reason, or NULL).
-
-    Parsing faults are read off the value itself (text that arrived but gave
-    no value), so each value is parsed once per row.
-    """
+def _value(entity: Entity, name: str) -> Column:
+    """The cleansed value of one column; NULL for money or date text that does not parse."""
     col = entity.column(name)
-    raw = F.col(name)
-    missing = raw.isNull() if col.required else F.lit(False)
     if col.rule == "M":
-        value, _ = decimal_comma_number(raw)
-        fault = (F.when(missing, F.lit(MISSING_REQUIRED))
-                 .when(raw.isNotNull() & value.isNull(), F.lit(INVALID_NUMBER)))
-    elif col.rule == "D":
-        value, _ = short_date(raw)
-        fault = (F.when(missing, F.lit(MISSING_REQUIRED))
-                 .when(raw.isNotNull() & value.isNull(), F.lit(INVALID_DATE)))
-    elif col.rule in ("Q", "QB", "QBD"):
-        value = rule_value(raw, col.rule)
-        fault = F.when(missing, F.lit(MISSING_REQUIRED))
-        if col.width is not None:
-            fault = fault.when(F.length(value) > col.width, F.lit(TOO_LONG))
-    else:
-        value = raw
-        fault = F.when(missing, F.lit(MISSING_REQUIRED))
-    return value, fault
+        return decimal_comma_number(F.col(name))[0]
+    if col.rule == "D":
+        return short_date(F.col(name))[0]
+    return rule_value(F.col(name), col.rule) if col.rule else F.col(name)
+
+
+def _fault(entity: Entity, name: str) -> Column:
+    """The fault of one column (a reason, or NULL), read off its value and RAW text."""
+    col = entity.column(name)
+    value, raw = F.col(name), F.col(_raw_col(name))
+    fault = F.when(raw.isNull() if col.required else F.lit(False), F.lit(MISSING_REQUIRED))
+    if col.rule in ("M", "D"):
+        return fault.when(raw.isNotNull() & value.isNull(), F.lit(INVALID_NUMBER if col.rule == "M" else INVALID_DATE))
+    if col.rule and col.width is not None:
+        return fault.when(F.length(value) > col.width, F.lit(TOO_LONG))
+    return fault
+
+
+def _raw_col(name: str) -> str:
+    return f"_raw_{name}"
 
 
 def _fault_col(name: str) -> str:
@@ -67,19 +65,18 @@ def with_faults(raw: DataFrame, entity: Entity, keep: list[str] | None = None,
 
     ``keep`` names extra input columns carried through unchanged, such as the
     load lineage.  With ``keep_raw`` the RAW values are kept as ``_raw_<name>``
-    so a quarantine row can show what arrived.  Everything is one projection
-    of built-in expressions, so it compiles into the scan's code-generated
-    stage.
+    so a quarantine row can show what arrived.
+
+    The values pass through ``inline`` before anything looks at them.  Without it,
+    Spark copies each value's expression into its fault and into the filters on
+    faults, and parses every text up to four times.
     """
-    values, faults = [], []
-    for name in entity.column_names:
-        value, fault = _value_and_fault(entity, name)
-        values.append(value.cast(entity.column(name).core_type).alias(name))
-        faults.append(fault.alias(_fault_col(name)))
+    values = [_value(entity, n).cast(entity.column(n).core_type).alias(n) for n in entity.column_names]
+    raws = [F.col(n).alias(_raw_col(n)) for n in entity.column_names]
     extra = [F.col(c) for c in (keep or [])]
-    if keep_raw:
-        extra += [F.col(c).alias(f"_raw_{c}") for c in entity.column_names]
-    return raw.select(*values, *extra, *faults)
+    parsed = raw.select(F.inline(F.array(F.struct(*values, *extra, *raws))))
+    kept = [*entity.column_names, *(keep or []), *([_raw_col(n) for n in entity.column_names] if keep_raw else [])]
+    return parsed.select(*kept, *[_fault(entity, n).alias(_fault_col(n)) for n in entity.column_names])
 
 
 def is_valid(entity: Entity) -> Column:
@@ -110,7 +107,7 @@ def quarantine_rows(faulted: DataFrame, entity: Entity) -> DataFrame:
     Needs ``with_faults(..., keep=lineage, keep_raw=True)``.
     """
     first = first_fault(entity)
-    raw_cols = [F.col(f"_raw_{c}").alias(c) for c in entity.column_names]
+    raw_cols = [F.col(_raw_col(c)).alias(c) for c in entity.column_names]
     return (faulted.filter(~is_valid(entity))
             .select(*raw_cols, *[F.col(c) for c in entity.lineage],
                     first["column_name"].alias("column_name"),

@@ -41,12 +41,15 @@ def core_tables(spark: SparkSession, raw_dir: str, cutoff: str | dt.datetime | N
 
 
 def materialize_core(spark: SparkSession, raws: dict[str, DataFrame],
-                     warehouse: Warehouse, keep: str = "loaded_at") -> dict[str, DataFrame]:
+                     warehouse: Warehouse, keep: str = "loaded_at", ordered: bool = True) -> dict[str, DataFrame]:
     """Write CORE of every entity under ``warehouse`` with the time column
-    ``keep`` of each RAW row, sorted by it within files so filters on it skip
-    row groups, and return reads of the written tables."""
+    ``keep`` of each RAW row, and return reads of the written tables.
+
+    ``ordered`` sorts rows by it within files, so filters on it skip row groups; a job
+    that always reads all of CORE does without."""
     def write(name: str, raw: DataFrame):
-        rows = cleanse(raw, ENTITIES[name], keep=[keep]).sortWithinPartitions(keep)
+        rows = cleanse(raw, ENTITIES[name], keep=[keep])
+        rows = rows.sortWithinPartitions(keep) if ordered else rows
         return lambda: write_table(rows, warehouse.core(name))
 
     run_concurrently({name: write(name, raw) for name, raw in raws.items()})

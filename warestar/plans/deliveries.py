@@ -47,7 +47,7 @@ def publish_mart_version(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Replace the published mart by a new build after two deliveries; buying
     customers per nation key before and after."""
     warehouse = Warehouse(new_run_root(spark, "publish_mart_version"))
-    before = publish_mart(spark, materialize_core(spark, raw_tables(spark, raw_dir), warehouse), warehouse)
+    before = publish_mart(spark, materialize_core(spark, raw_tables(spark, raw_dir), warehouse, ordered=False), warehouse)
     load_deliveries(spark, raw_dir, warehouse)
     cleanse_loads(spark, warehouse, list(ENTITIES), keep=["loaded_at"])
     after = publish_mart(spark, {n: read_table(spark, warehouse.core(n)) for n in ENTITIES}, warehouse)

@@ -12,6 +12,7 @@ from warestar.plans.refresh import bag_difference
 from warestar.sources.raw import read_all_raw
 from warestar.sources.tables import Warehouse, new_run_root, read_table
 from warestar.specs import ENTITIES, MART_TABLES
+from warestar.streaming.change_stream import cleanse_batch, read_core, read_quarantine
 
 
 def _plan(df) -> str:
@@ -63,3 +64,13 @@ def test_cleansing_parses_each_text_once(spark, sf001):
     plan = _plan(cleanse(read_all_raw(spark, sf001)["orders"], ENTITIES["orders"]))
     assert plan.count("RLIKE(o_orderdate") == 1
     assert plan.count("RLIKE(replace(o_totalprice") == 1
+
+
+def test_stream_batches_are_not_kept(spark, sf001, monkeypatch):
+    warehouse, nation = Warehouse(new_run_root(spark, "batch_test")), ENTITIES["nation"]
+    batch, kept = read_all_raw(spark, sf001)["nation"], []
+    monkeypatch.setattr(type(batch), "persist", lambda rows, *level: kept.append(rows) or rows)
+    cleanse_batch(nation, warehouse.core("nation"), warehouse.quarantine("nation"))(batch, 0)
+    inserted = batch.where("change_action = 'INSERT'").count()
+    assert read_core(spark, warehouse, nation).count() + read_quarantine(spark, warehouse, nation).count() == inserted
+    assert not kept

@@ -2,7 +2,7 @@
 
 A RAW table is append-only, so its change stream is a file stream over its
 locations: the checkpoint records which files were consumed, and a restart
-resumes after them.  Each micro-batch is cleansed once and written as its own
+resumes after them.  Each micro-batch is cleansed and written as its own
 subdirectory of the CORE and quarantine tables; a batch that is replayed after
 a failure overwrites its earlier attempt, so every RAW row lands exactly once.
 """
@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from warestar.operators.cleanse import inserts, quarantine_rows, valid_rows, with_faults
+from warestar.operators.cleanse import cleanse, quarantined
 from warestar.sources.tables import (
     Warehouse,
     read_table,
@@ -68,17 +67,11 @@ def cleanse_batch(entity: Entity, core_path: str, quarantine_path: str):
     """The ``foreachBatch`` function that cleanses one micro-batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Two sinks read one cleansed batch: persist it for the two writes.  A
-        # lost block is recomputed from the batch's own files, so a retry
-        # gives the same rows.
-        faulted = with_faults(inserts(batch), entity, keep=list(entity.lineage),
-                              keep_raw=True).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            name = f"batch-{batch_id:012d}"
-            write_batch(valid_rows(faulted, entity), core_path, name)
-            write_batch(quarantine_rows(faulted, entity), quarantine_path, name)
-        finally:
-            faulted.unpersist()
+        # Each sink cleanses the batch's files itself: parsing them again costs less
+        # than keeping every cleansed row, with its RAW text, for the second write.
+        name = f"batch-{batch_id:012d}"
+        write_batch(cleanse(batch, entity), core_path, name)
+        write_batch(quarantined(batch, entity), quarantine_path, name)
 
     return write
 

@@ -77,3 +77,13 @@ def test_enforce_contract_fails_on_bad_rows(spark):
         df = spark.createDataFrame([bad], CUSTOMER.core_schema)
         with pytest.raises(PySparkException):
             enforce_contract(df, CUSTOMER).collect()
+
+
+def test_short_date_reads_every_day_of_the_century(spark):
+    days = [dt.date(1970, 1, 1) + dt.timedelta(n) for n in range(36525)]
+    real = {f"{d.day}.{d.month}.{d:%y}": d for d in days} | {f"{d:%d.%m.%y}": d for d in days}
+    texts = {f"{d}.{m}.{y:02d}" for d in range(33) for m in range(14) for y in range(100)} | set(real)
+    parsed = spark.createDataFrame([(t,) for t in texts], "t string").select("t", short_date(F.col("t"))[0].alias("day"))
+    assert {r.t: r.day for r in parsed.collect() if r.day} == real
+    # Parsing by a date pattern takes about twice as long as a cast.
+    assert "gettimestamp" not in parsed._jdf.queryExecution().optimizedPlan().toString()
